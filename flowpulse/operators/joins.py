@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (devices, looked-up hosts) are broadcast when they hold at
+# most this many rows; larger ones fall back to a shuffled join.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df``.
+
+    The bound is proven by counting at most ``max_rows + 1`` rows, a small job
+    over a dimension table.  Above the bound the plain DataFrame is returned and
+    Spark plans a shuffled (sort-merge) join, with AQE handling skew.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
