@@ -43,8 +43,9 @@ DEVICE_VENDOR = "Ubiquiti"
 CLIENT_DEFAULT_TYPE = "client"
 DEVICE_DEFAULT_TYPE = "unifi-device"
 
-ITEM_FIELDS = sorted({a for chain in list(CLIENT_ALIASES.values()) + list(DEVICE_ALIASES.values()) for a in chain})
-ITEM_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ITEM_FIELDS])
+# Items are parsed as a map so that aliases differing only in case (hostname,
+# hostName) stay distinct; nested values keep their JSON text.
+ITEM_SCHEMA = T.MapType(T.StringType(), T.StringType())
 
 
 def usable(col: F.Column) -> F.Column:
@@ -102,16 +103,16 @@ def parse_last_seen(text: F.Column) -> F.Column:
 
 def _normalize(items: DataFrame, aliases: dict, source: str) -> DataFrame:
     f = F.col("_i")
-    pick = {k: first_usable(*[f[a] for a in chain]) for k, chain in aliases.items()}
+    pick = {k: first_usable(*[f.getItem(a) for a in chain]) for k, chain in aliases.items()}
     out = items.withColumn("_i", F.from_json(F.col("item"), ITEM_SCHEMA))
     out = out.withColumn("ip", pick["ip"]).withColumn("mac", pick["mac"])
-    name = F.coalesce(*[usable(f[a]) for a in aliases["name"]], usable(F.col("mac")), usable(F.col("ip")), F.lit(""))
+    name = F.coalesce(*[usable(f.getItem(a)) for a in aliases["name"]], usable(F.col("mac")), usable(F.col("ip")), F.lit(""))
     if source == "unifi-client":
         vendor = pick["vendor"]
-        device_type = F.coalesce(*[usable(f[a]) for a in aliases["device_type"]], F.lit(CLIENT_DEFAULT_TYPE))
+        device_type = F.coalesce(*[usable(f.getItem(a)) for a in aliases["device_type"]], F.lit(CLIENT_DEFAULT_TYPE))
     else:
         vendor = F.lit(DEVICE_VENDOR)
-        device_type = F.coalesce(*[usable(f[a]) for a in aliases["device_type"]], F.lit(DEVICE_DEFAULT_TYPE))
+        device_type = F.coalesce(*[usable(f.getItem(a)) for a in aliases["device_type"]], F.lit(DEVICE_DEFAULT_TYPE))
     out = out.withColumn("last_seen_text", pick["last_seen"])
     return out.select(
         "ip", "mac", name.alias("name"), pick["hostname"].alias("hostname"), vendor.alias("vendor"),

@@ -99,3 +99,12 @@ def restrict_arrivals(df: DataFrame, since=None, until=None, until_exclusive: bo
 
 def with_received_date(flows: DataFrame) -> DataFrame:
     return flows.withColumn("received_date", utc_date(F.col("received_at")))
+
+
+def stream_source(path: str) -> tuple[str, dict]:
+    """(folder, reader options) to stream a dataset: a single landed file is read
+    through its folder with a file-name filter."""
+    if "://" not in path and os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return folder, {"pathGlobFilter": name}
+    return path, {}
