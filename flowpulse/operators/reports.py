@@ -19,7 +19,9 @@ STANDARD_PORTS = [80, 443, 53, 123, 22]
 LARGE_TRANSFER_BYTES = 524_288_000
 STALE_LAG_SECONDS = 300
 
-TOTALS = [F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"), F.count(F.lit(1)).alias("flows")]
+def totals() -> list:
+    """sum(bytes), sum(packets) and count(*) AS flows."""
+    return [F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"), F.count(F.lit(1)).alias("flows")]
 
 
 def in_range(flows: DataFrame, since, until) -> DataFrame:
@@ -28,7 +30,7 @@ def in_range(flows: DataFrame, since, until) -> DataFrame:
 
 
 def _top(df: DataFrame, keys: list[str], order: list, n: int, aggs=None) -> DataFrame:
-    return df.groupBy(*keys).agg(*(aggs or TOTALS)).orderBy(*order).limit(n)
+    return df.groupBy(*keys).agg(*(aggs or totals())).orderBy(*order).limit(n)
 
 
 def top_talkers(flows: DataFrame, inv_current: DataFrame, since, until, n: int = 10) -> DataFrame:
@@ -46,12 +48,13 @@ def top_destinations(flows: DataFrame, inv_current: DataFrame, ext_current: Data
     ).orderBy(F.col("bytes").desc(), "dst_addr")
 
 
-CONVERSATION_ORDER = [F.col("bytes").desc(), "src_addr", "dst_addr", "proto", "dst_port"]
+def conversation_order() -> list:
+    return [F.col("bytes").desc(), "src_addr", "dst_addr", "proto", "dst_port"]
 
 
 def _conversations(rows: DataFrame, inv_current, ext_current, n: int, with_packets: bool = True) -> DataFrame:
     key = ["src_addr", "dst_addr", "proto", "dst_port"]
-    top = _top(rows, key, CONVERSATION_ORDER, n)
+    top = _top(rows, key, conversation_order(), n)
     out = label_addresses(top, "src_addr", "src", inv_current)
     out = label_addresses(out, "dst_addr", "dst", inv_current, ext_current)
     cols = ["src_name", "src_addr", "dst_org_or_name", "dst_addr", "proto", "dst_port"]
@@ -59,7 +62,7 @@ def _conversations(rows: DataFrame, inv_current, ext_current, n: int, with_packe
         cols += ["dst_asn", "dst_country_code", "bytes", "packets", "flows"]
     else:
         cols += ["bytes", "flows"]
-    return out.select(*cols).orderBy(*CONVERSATION_ORDER)
+    return out.select(*cols).orderBy(*conversation_order())
 
 
 def top_conversations(flows, inv_current, ext_current, since, until, n: int = 10, device: str | None = None) -> DataFrame:
@@ -100,7 +103,7 @@ def top_ports(flows: DataFrame, since, until, n: int = 10, device: str | None =
     rows = in_range(flows, since, until)
     if device is not None:
         rows = rows.where(F.col("src_addr") == device)
-    aggs = TOTALS + [F.count_distinct("src_addr").alias("unique_sources"), F.count_distinct("dst_addr").alias("unique_destinations")]
+    aggs = totals() + [F.count_distinct("src_addr").alias("unique_sources"), F.count_distinct("dst_addr").alias("unique_destinations")]
     return _top(rows, ["proto", "dst_port"], [F.col("bytes").desc(), "proto", "dst_port"], n, aggs).select(
         "proto", "dst_port", "bytes", "packets", "flows", "unique_sources", "unique_destinations"
     )
@@ -151,13 +154,13 @@ def _last_minutes(flows: DataFrame, as_of, minutes: int) -> DataFrame:
 
 
 def top_talkers_15m(flows, inv_current, as_of) -> DataFrame:
-    grouped = _last_minutes(flows, as_of, 15).groupBy("src_addr").agg(*TOTALS)
+    grouped = _last_minutes(flows, as_of, 15).groupBy("src_addr").agg(*totals())
     return label_addresses(grouped, "src_addr", "src", inv_current).select(
         "src_name", "src_addr", "bytes", "packets", "flows").orderBy(F.col("bytes").desc(), "src_addr")
 
 
 def top_destinations_15m(flows, inv_current, as_of) -> DataFrame:
-    grouped = _last_minutes(flows, as_of, 15).groupBy("dst_addr").agg(*TOTALS)
+    grouped = _last_minutes(flows, as_of, 15).groupBy("dst_addr").agg(*totals())
     return label_addresses(grouped, "dst_addr", "dst", inv_current).select(
         "dst_name", "dst_addr", "bytes", "packets", "flows").orderBy(F.col("bytes").desc(), "dst_addr")
 
