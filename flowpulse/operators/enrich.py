@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowpulse.operators.joins import bounded_broadcast
+from flowpulse.operators.joins import is_bounded
 
 DEVICE_FIELDS = ["name", "mac", "vendor", "device_type", "network"]
 EXTERNAL_FIELDS = ["asn", "as_name", "bgp_prefix", "country_code", "reverse_dns"]
@@ -33,7 +33,7 @@ def attach_device(df: DataFrame, addr: str, labels: DataFrame, prefix: str, broa
     """
     dim = labels.select("_ip", *[F.col(c).alias(f"_{prefix}_{c}") for c in DEVICE_FIELDS]).withColumnRenamed("_ip", f"_{prefix}_ip")
     if broadcast_dim:
-        dim = bounded_broadcast(dim)
+        dim = F.broadcast(dim)
     joined = df.join(dim, df[addr] == dim[f"_{prefix}_ip"], "left")
     name = F.col(f"_{prefix}_name")
     cols = [F.when(F.coalesce(name, F.lit("")) != "", name).otherwise(F.col(addr)).alias(f"{prefix}_name")]
@@ -45,7 +45,7 @@ def attach_external(df: DataFrame, addr: str, labels: DataFrame, prefix: str, br
     """Left-join current AS data of column ``addr``: asn 0 and '' when unknown."""
     dim = labels.select("_ip", *[F.col(c).alias(f"_{prefix}_{c}") for c in EXTERNAL_FIELDS]).withColumnRenamed("_ip", f"_{prefix}_xip")
     if broadcast_dim:
-        dim = bounded_broadcast(dim)
+        dim = F.broadcast(dim)
     joined = df.join(dim, df[addr] == dim[f"_{prefix}_xip"], "left")
     cols = [F.coalesce(F.col(f"_{prefix}_asn"), F.lit(0).cast("long")).alias(f"{prefix}_asn")]
     cols += [F.coalesce(F.col(f"_{prefix}_{c}"), F.lit("")).alias(f"{prefix}_{c}") for c in EXTERNAL_FIELDS[1:]]
@@ -59,17 +59,23 @@ def org_or_name(prefix: str) -> F.Column:
 
 
 def flows_enriched(flows: DataFrame, inv_current: DataFrame) -> DataFrame:
-    """Every flow row with name, mac, vendor, device type and network of both ends."""
+    """Every flow row with name, mac, vendor, device type and network of both ends.
+
+    The inventory is broadcast when its size is proven small (checked once for
+    both joins); otherwise both joins are shuffled joins.
+    """
     labels = device_labels(inv_current)
-    out = attach_device(flows, "src_addr", labels, "src", broadcast_dim=True)
-    return attach_device(out, "dst_addr", labels, "dst", broadcast_dim=True)
+    small = is_bounded(labels)
+    out = attach_device(flows, "src_addr", labels, "src", broadcast_dim=small)
+    return attach_device(out, "dst_addr", labels, "dst", broadcast_dim=small)
 
 
 def flows_enriched_external(fe: DataFrame, ext_current: DataFrame) -> DataFrame:
     """Enriched flows plus AS number, AS name, prefix, country and PTR of both ends."""
     labels = external_labels(ext_current)
-    out = attach_external(fe, "src_addr", labels, "src", broadcast_dim=True)
-    out = attach_external(out, "dst_addr", labels, "dst", broadcast_dim=True)
+    small = is_bounded(labels)
+    out = attach_external(fe, "src_addr", labels, "src", broadcast_dim=small)
+    out = attach_external(out, "dst_addr", labels, "dst", broadcast_dim=small)
     return out.withColumn("src_org_or_name", org_or_name("src")).withColumn("dst_org_or_name", org_or_name("dst"))
 
 

@@ -13,7 +13,6 @@ partition overwrite, which leaves every other date untouched.
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import timedelta
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowpulse.functions.timeparts import epoch_micros, parse_instant, ts_lit, utc_date
+from flowpulse.functions.timeparts import epoch_micros, ts_lit
 from flowpulse.operators import health, rollups
 from flowpulse.operators.rollups import BucketWindow
 from flowpulse.plans.settings import (
@@ -67,7 +66,8 @@ def replace_buckets(spark: SparkSession, path: str, name: str, fresh: DataFrame,
     fresh = fresh.select(*columns)
     existing = read_rollup(spark, path, name)
     if existing is None:
-        merged = fresh
+        write_rollup(fresh, path)
+        return
     else:
         dates = scope.select(bucket_date(scope).alias("bucket_date")).distinct()
         kept = (
@@ -80,7 +80,7 @@ def replace_buckets(spark: SparkSession, path: str, name: str, fresh: DataFrame,
     write_rollup(merged, staging)
     staged = spark.read.parquet(staging).select(*columns)
     out = staged.withColumn("bucket_date", bucket_date(staged))
-    (out.repartition("bucket_date").sortWithinPartitions("bucket_start")
+    (out.sortWithinPartitions("bucket_date", "bucket_start")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket_date").parquet(path))
 
 

@@ -17,11 +17,14 @@ def bucket_date(df: DataFrame) -> F.Column:
 
 
 def write_rollup(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a rollup partitioned by ``bucket_date``; rows are clustered by date so
-    each task writes few files, and sorted by bucket for data skipping."""
+    """Write a rollup partitioned by ``bucket_date``.
+
+    No shuffle is added: the aggregation's hash partitioning is kept and each task
+    writes one file per date it holds, sorted by bucket for data skipping.  (A
+    repartition by date would send a whole day to a single task.)
+    """
     out = df.withColumn("bucket_date", bucket_date(df))
-    (out.repartition("bucket_date").sortWithinPartitions("bucket_start")
-        .write.mode(mode).partitionBy("bucket_date").parquet(path))
+    out.sortWithinPartitions("bucket_date", "bucket_start").write.mode(mode).partitionBy("bucket_date").parquet(path)
 
 
 def write_flow_table(flows: DataFrame, path: str, mode: str = "append") -> None:

@@ -9,7 +9,11 @@ TABLES = ["flows", "flow_messages", "device_inventory", "inventory_pages", "ip_e
 
 
 def data_root(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """A table folder under TEST_DATA_DIR; 'odd' is its sibling folder of irregular rows."""
+    base = os.environ["TEST_DATA_DIR"]
+    if scale == "odd":
+        return os.path.join(base, "odd") if os.path.isdir(os.path.join(base, "odd")) else os.path.join(os.path.dirname(base.rstrip("/")), "odd")
+    return os.path.join(base, scale)
 
 
 @pytest.fixture(scope="session")
