@@ -23,13 +23,13 @@ def classify_addresses(flows: DataFrame) -> DataFrame:
 def enrichment_candidates(flows: DataFrame, limit: int = 500) -> DataFrame:
     """Public addresses by bytes over both flow ends, busiest first, ``limit`` of them.
 
-    Each end is pre-aggregated before the union so the shuffle carries one row
-    per (task, address) instead of one per flow end; the public filter runs on
-    distinct addresses before the limit, so the list is never under-filled.
+    Both ends are exploded into one column and summed in a single aggregation
+    (map-side partial sums, one shuffle); a flow whose ends are equal credits the
+    address twice.  The public filter runs on the distinct addresses before the
+    limit, so the list is never under-filled.
     """
-    per_src = flows.groupBy(F.col("src_addr").alias("ip")).agg(F.sum("bytes").alias("bytes"))
-    per_dst = flows.groupBy(F.col("dst_addr").alias("ip")).agg(F.sum("bytes").alias("bytes"))
-    totals = per_src.unionByName(per_dst).groupBy("ip").agg(F.sum("bytes").alias("bytes"))
+    ends = flows.select(F.explode(F.array(F.col("src_addr"), F.col("dst_addr"))).alias("ip"), "bytes")
+    totals = ends.groupBy("ip").agg(F.sum("bytes").alias("bytes"))
     public = with_public_flag(totals, "ip", "_public").where(F.col("_public")).drop("_public")
     from pyspark.sql import Window
 

@@ -42,6 +42,14 @@ class BucketWindow:
     start: object = None
     end: object = None
 
+    def narrowed(self, start=None, end=None) -> "BucketWindow":
+        """The intersection with [start, end)."""
+        from flowpulse.functions.timeparts import epoch_micros as us
+
+        new_start = self.start if start is None or (self.start is not None and us(self.start) >= us(start)) else start
+        new_end = self.end if end is None or (self.end is not None and us(self.end) <= us(end)) else end
+        return BucketWindow(new_start, new_end)
+
     def bounds_seconds(self, size: int) -> tuple[int | None, int | None]:
         lo = None if self.start is None else -(-epoch_micros(self.start) // (size * 1_000_000)) * size
         hi = None if self.end is None else (-(-epoch_micros(self.end) // (size * 1_000_000)) - 1) * size
@@ -72,7 +80,16 @@ def spread_flows(flows: DataFrame, window: BucketWindow = BucketWindow(), size:
     and ``interval_end`` to the flow's columns.
     """
     lo_bound, hi_bound = window.bounds_seconds(size)
-    df = flow_interval(flows)
+    df = flows
+    # Exact pre-filters on stored columns (pushed down to the scan): a flow reaches
+    # a bucket b only if its interval ends after b, and starts before b + size.
+    if lo_bound is not None:
+        lo_ts = F.timestamp_seconds(F.lit(lo_bound))
+        df = df.where((F.col("flow_end") > lo_ts) | (F.col("received_at") > lo_ts - F.expr("INTERVAL 1 SECOND")))
+    if hi_bound is not None:
+        hi_ts = F.timestamp_seconds(F.lit(hi_bound + size))
+        df = df.where((F.col("flow_start") < hi_ts) | (F.col("received_at") < hi_ts))
+    df = flow_interval(df)
     first_bucket = F.col("_s") - F.pmod(F.col("_s"), F.lit(size))
     last_bucket = F.col("_e") - F.pmod(F.col("_e"), F.lit(size))
     lo = first_bucket if lo_bound is None else F.greatest(first_bucket, F.lit(lo_bound))

@@ -54,6 +54,14 @@ class FlowTables:
     def r5(self) -> DataFrame:
         return rollups.rollup_5m(self.flows, self.inv_current, self.window)
 
+    def r5_between(self, start, end) -> DataFrame:
+        """The five-minute rollup restricted to buckets in [start, end): only flows
+        that can reach those buckets are read and spread."""
+        return rollups.rollup_5m(self.flows, self.inv_current, self.window.narrowed(start, end))
+
+    def c5_between(self, start, end) -> DataFrame:
+        return rollups.conversation_5m(self.flows, self.inv_current, self.window.narrowed(start, end))
+
     @cached_property
     def c5(self) -> DataFrame:
         return rollups.conversation_5m(self.flows, self.inv_current, self.window)

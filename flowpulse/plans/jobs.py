@@ -169,6 +169,16 @@ def conversations_bidirectional(spark: SparkSession, root: str, period: ReportPe
 
 # --- baselines ------------------------------------------------------------
 
+def _last_hour_r5(t: FlowTables, as_of) -> DataFrame:
+    """Five-minute rollup rows of buckets in [as_of - 1 h, as_of] only."""
+    from datetime import timedelta
+
+    from flowpulse.functions.timeparts import parse_instant
+
+    now = parse_instant(as_of)
+    return t.r5_between(now - timedelta(hours=1), now + timedelta(microseconds=1))
+
+
 def hourly_baseline(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Per internal device and hour of day: statistics of sent bytes and flows."""
     p = _period(spark, period)
@@ -208,14 +218,14 @@ def new_dst_ports(spark: SparkSession, root: str, period: ReportPeriod | None =
     """Protocol/port pairs internal sources used in the last hour but not in 14 days."""
     p = _period(spark, period)
     t = _baseline_tables(spark, root, p)
-    return baselines.new_dst_ports(t.r5, t.r1h, p.baseline_as_of)
+    return baselines.new_dst_ports(_last_hour_r5(t, p.baseline_as_of), t.r1h, p.baseline_as_of)
 
 
 def new_external_destinations(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """External destinations internal sources reached in the last hour but not in 14 days."""
     p = _period(spark, period)
     t = _baseline_tables(spark, root, p)
-    return baselines.new_external_destinations(t.r5, t.r1h, t.ext_current, p.baseline_as_of)
+    return baselines.new_external_destinations(_last_hour_r5(t, p.baseline_as_of), t.r1h, t.ext_current, p.baseline_as_of)
 
 
 def significant_new_ports(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
@@ -239,7 +249,8 @@ def baseline_risk(spark: SparkSession, root: str, period: ReportPeriod | None =
 def recent_top_devices(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """The ten internal devices that sent the most in the last hour."""
     p = _period(spark, period)
-    return baselines.recent_top_devices(_baseline_tables(spark, root, p).device_5m, p.baseline_as_of)
+    t = _baseline_tables(spark, root, p)
+    return baselines.recent_top_devices(rollups.device_rollup(_last_hour_r5(t, p.baseline_as_of)), p.baseline_as_of)
 
 
 # --- reports --------------------------------------------------------------
@@ -373,13 +384,13 @@ def flow_risk(spark: SparkSession, root: str, period: ReportPeriod | None = None
 def throughput_series(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Bit rate per five-minute bucket of the last day for the drill-down device."""
     p, t = _rt(spark, root, period)
-    return series.throughput_series(t.r5, p.day_since, p.until, p.device)
+    return series.throughput_series(t.r5_between(p.day_since, p.until), p.day_since, p.until, p.device)
 
 
 def source_throughput_series(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Sent bit rate per five-minute bucket of the last day for the drill-down device."""
     p, t = _rt(spark, root, period)
-    return series.source_throughput_series(t.device_5m, p.day_since, p.until, p.device)
+    return series.source_throughput_series(rollups.device_rollup(t.r5_between(p.day_since, p.until)), p.day_since, p.until, p.device)
 
 
 def packet_rate_series(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
@@ -415,31 +426,31 @@ def latest_bucket_stats(spark: SparkSession, root: str, period: ReportPeriod | N
 def direction_mix(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Share of bytes per direction over the last day."""
     p, t = _rt(spark, root, period)
-    return series.direction_mix(t.r5, p.day_since, p.until)
+    return series.direction_mix(t.r5_between(p.day_since, p.until), p.day_since, p.until)
 
 
 def protocol_mix(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Share of bytes of the six largest protocols over the last day."""
     p, t = _rt(spark, root, period)
-    return series.protocol_mix(t.r5, p.day_since, p.until)
+    return series.protocol_mix(t.r5_between(p.day_since, p.until), p.day_since, p.until)
 
 
 def service_mix(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Share of bytes of the six largest services over the last day."""
     p, t = _rt(spark, root, period)
-    return series.service_mix(t.c5, p.day_since, p.until)
+    return series.service_mix(t.c5_between(p.day_since, p.until), p.day_since, p.until)
 
 
 def top_talker_rates(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Wallboard: the eight busiest sources of the last six hours as bit rates."""
     p, t = _rt(spark, root, period)
-    return series.top_talker_rates(t.r5, p.wallboard_since, p.until)
+    return series.top_talker_rates(t.r5_between(p.wallboard_since, p.until), p.wallboard_since, p.until)
 
 
 def top_service_rates(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Wallboard: the eight busiest services of the last six hours as bit rates."""
     p, t = _rt(spark, root, period)
-    return series.top_service_rates(t.r5, p.wallboard_since, p.until)
+    return series.top_service_rates(t.r5_between(p.wallboard_since, p.until), p.wallboard_since, p.until)
 
 
 # --- health ---------------------------------------------------------------

@@ -119,7 +119,7 @@ def refresh_rollups(spark: SparkSession, flows: DataFrame, inv_current: DataFram
             window = BucketWindow(_iso(start_us), _iso(now_us + 1))
             # Exact overlap pre-filter: an interval ends at flow_end, or at
             # received_at + 1 s when it has no duration.
-            source = flows.where((F.col("flow_end") > start) | (F.col("received_at") + F.expr("INTERVAL 1 SECOND") > start))
+            source = flows.where((F.col("flow_end") > start) | (F.col("received_at") > start - F.expr("INTERVAL 1 SECOND")))
             fresh = (rollups.rollup_5m if name == "flow_rollup_5m" else rollups.conversation_5m)(source, inv_current, window)
         else:
             source = flows.where(F.col("received_at") >= start)

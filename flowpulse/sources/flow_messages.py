@@ -42,6 +42,7 @@ def _field_problem(name: str) -> F.Column:
     limit = str(MAX_PORT) if name in PORT_FIELDS else MAX_LONG
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(v.rlike("^-0+$"), F.lit(None).cast("string"))
         .when(v.startswith("-"), F.lit(f"{name}: negative"))
         .when(~v.rlike(r"^[0-9]+$"), F.lit(f"{name}: not an integer"))
         .when(~_digits_within(v, limit), F.lit(f"{name}: out of range"))

@@ -35,7 +35,21 @@ def touched_buckets(batch: DataFrame, window: BucketWindow) -> dict[str, DataFra
 
 
 def recompute(stored: DataFrame, inv: DataFrame, name: str, scope: DataFrame, window: BucketWindow) -> DataFrame:
-    """The rows of table ``name`` for the buckets in ``scope``, from all stored flows."""
+    """The rows of table ``name`` for the buckets in ``scope``, from all stored flows.
+
+    Stored flows are first narrowed with the earliest touched bucket (a pushed-down
+    range filter): a flow can only reach a bucket its interval end or its arrival
+    is not before.
+    """
+    if name == "flow_rollup_1d":
+        first_day = scope.agg(F.min(F.unix_date("bucket_start")).alias("m")).first()["m"]
+        first = F.timestamp_seconds(F.lit(int(first_day) * 86_400))
+    else:
+        first = F.timestamp_micros(F.lit(int(scope.agg(F.min(F.unix_micros("bucket_start")).alias("m")).first()["m"])))
+    if name in ("flow_rollup_5m", "flow_conversation_5m"):
+        stored = stored.where((F.col("flow_end") > first) | (F.col("received_at") > first - F.expr("INTERVAL 1 SECOND")))
+    else:
+        stored = stored.where(F.col("received_at") >= first)
     if name == "flow_rollup_5m":
         rows = rollups.rollup_5m(stored, inv, window)
     elif name == "flow_conversation_5m":
