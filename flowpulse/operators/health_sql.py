@@ -58,3 +58,15 @@ dns AS (SELECT event_time FROM dns_queries, LATERAL (SELECT unnest(CASE WHEN len
 SELECT (SELECT count(*) FROM ext_current) AS enriched_ips, (SELECT count(DISTINCT asn) FROM ext_current) AS distinct_asns,
        (SELECT count(*) FROM ext_current WHERE reverse_dns <> '') AS with_ptr, (SELECT count(*) FROM dns) AS dns_rows,
        (SELECT max(event_time) FROM dns) AS latest_dns_event"""
+
+
+# Refresh of empty tables at the report clock: 5m and conversation buckets from
+# as_of - 36 h (2026-03-09 12:00); hourly and daily windows start at the oldest
+# stored arrival, since their look-backs (14 and 60 days) reach before it.
+REFRESH_ROLLUPS = f"""WITH {_TABLES},
+r5w AS (SELECT * FROM r5 WHERE bucket_start >= TIMESTAMPTZ '2026-03-09 12:00:00+00'),
+c5w AS (SELECT * FROM c5 WHERE bucket_start >= TIMESTAMPTZ '2026-03-09 12:00:00+00')
+{_state('flow_rollup_5m', 'r5w')} UNION ALL {_state('flow_conversation_5m', 'c5w')} UNION ALL
+{_state('flow_rollup_1h', 'r1h')} UNION ALL {_state('flow_rollup_1d', 'r1d', True)}"""
+
+STREAM_ROLLUPS = ROLLUP_HEALTH

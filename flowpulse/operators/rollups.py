@@ -70,12 +70,16 @@ def flow_interval(flows: DataFrame) -> DataFrame:
     )
 
 
-def spread_flows(flows: DataFrame, window: BucketWindow = BucketWindow(), size: int = BUCKET_SECONDS) -> DataFrame:
+def spread_flows(flows: DataFrame, window: BucketWindow = BucketWindow(), size: int = BUCKET_SECONDS,
+                 keep_subsecond: bool = False) -> DataFrame:
     """One row per (flow, bucket) with a positive overlap, bucket starts inside ``window``.
 
     The bucket range is clipped to the window before ``sequence`` so a flow that
     claims to start at the epoch generates only the buckets that are kept.
     Slice bytes and packets are round_half_even(x * overlap / duration), exact.
+    Interval ends are floored to whole seconds, so by default a flow that starts
+    and ends inside one second has no overlap and yields no slice;
+    ``keep_subsecond=True`` counts such a flow as lasting one second instead.
     Adds ``bucket_start``, ``slice_bytes``, ``slice_packets``, ``interval_start``
     and ``interval_end`` to the flow's columns.
     """
@@ -90,6 +94,8 @@ def spread_flows(flows: DataFrame, window: BucketWindow = BucketWindow(), size:
         hi_ts = F.timestamp_seconds(F.lit(hi_bound + size))
         df = df.where((F.col("flow_start") < hi_ts) | (F.col("received_at") < hi_ts))
     df = flow_interval(df)
+    if keep_subsecond:
+        df = df.withColumn("_e", F.greatest(F.col("_e"), F.col("_s") + 1))
     first_bucket = F.col("_s") - F.pmod(F.col("_s"), F.lit(size))
     last_bucket = F.col("_e") - F.pmod(F.col("_e"), F.lit(size))
     lo = first_bucket if lo_bound is None else F.greatest(first_bucket, F.lit(lo_bound))

@@ -91,14 +91,15 @@ def _oldest_arrival_us(flows: DataFrame) -> int | None:
 
 def refresh_rollups(spark: SparkSession, flows: DataFrame, inv_current: DataFrame, table_root: str, as_of,
                     hours_5m: int = ROLLUP_LOOKBACK_5M_HOURS, days_1h: int = ROLLUP_LOOKBACK_1H_DAYS,
-                    days_1d: int = ROLLUP_LOOKBACK_1D_DAYS, skip_daily: bool = False) -> DataFrame:
+                    days_1d: int = ROLLUP_LOOKBACK_1D_DAYS, skip_daily: bool = False, bucket_end=None) -> DataFrame:
     """Recompute each table's buckets from its look-back window start through
     ``as_of`` and replace them; return each table's state.
 
     The window start is ``as_of`` minus the look-back, floored to the bucket size,
     but never before the bucket of the oldest stored arrival, so buckets whose
     raw flows have expired are kept.  Five-minute inputs are the flows whose
-    interval overlaps the window.
+    interval overlaps the window.  ``bucket_end`` (exclusive) optionally caps the
+    five-minute buckets, e.g. at the end of the period the tables describe.
     """
     now_us = epoch_micros(as_of)
     flows = flows.where(F.col("received_at") <= ts_lit(as_of))
@@ -116,7 +117,8 @@ def refresh_rollups(spark: SparkSession, flows: DataFrame, inv_current: DataFram
             start_us = max(start_us, oldest - oldest % size_us)
         start = ts_lit_us(start_us)
         if name in ("flow_rollup_5m", "flow_conversation_5m"):
-            window = BucketWindow(_iso(start_us), _iso(now_us + 1))
+            end_us = now_us + 1 if bucket_end is None else min(now_us + 1, epoch_micros(bucket_end))
+            window = BucketWindow(_iso(start_us), _iso(end_us))
             # Exact overlap pre-filter: an interval ends at flow_end, or at
             # received_at + 1 s when it has no duration.
             source = flows.where((F.col("flow_end") > start) | (F.col("received_at") > start - F.expr("INTERVAL 1 SECOND")))
@@ -162,4 +164,4 @@ def refresh_rollups_job(spark: SparkSession, root: str, period: ReportPeriod | N
     table_root = new_run_folder(spark, "rollups")
     flows = tables.read_flows(spark, root, until=p.as_of)
     inv = inventory_current(tables.read_table(spark, root, "device_inventory"))
-    return refresh_rollups(spark, flows, inv, table_root, p.as_of)
+    return refresh_rollups(spark, flows, inv, table_root, p.as_of, bucket_end=p.until)

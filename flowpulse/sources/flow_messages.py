@@ -1,7 +1,7 @@
 """Decoding raw flow-topic messages into typed flow records.
 
 Every field is first read as text (``from_json`` with a string schema keeps the
-literal text of numbers), so that a number sent as a JSON string of digits is
+literal text of numbers; a JSON number is re-serialised, so -0 reads as 0), so that a number sent as a JSON string of digits is
 accepted and non-integers, negatives and out-of-range values can be told apart
 from absent ones.  Invalid messages are kept, with a reason, instead of
 failing the job or silently becoming rows of defaults.
@@ -42,7 +42,6 @@ def _field_problem(name: str) -> F.Column:
     limit = str(MAX_PORT) if name in PORT_FIELDS else MAX_LONG
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(v.rlike("^-0+$"), F.lit(None).cast("string"))
         .when(v.startswith("-"), F.lit(f"{name}: negative"))
         .when(~v.rlike(r"^[0-9]+$"), F.lit(f"{name}: not an integer"))
         .when(~_digits_within(v, limit), F.lit(f"{name}: out of range"))

@@ -169,3 +169,17 @@ def test_dns_window_boundary_across_hour_periods(spark):
     """An answer in the previous hour period is still found (period copy)."""
     out = _dns_case(spark, [(t(11, 40), "10.0.0.2", "52.10.0.1", "prev.example", "s", "r")], flow_start=t(12, 20))
     assert out[0]["dns_query_name"] == "prev.example" and out[0]["dns_age_seconds"] == 2400
+
+
+def test_keep_subsecond_keeps_flows_inside_one_second(spark):
+    rows = [flow(t(0, 0, 0.9), t(0, 0, 0.1), t(0, 0, 0.9), b=100)]
+    out = rollups.spread_flows(flows_df(spark, rows), BucketWindow(), keep_subsecond=True).collect()
+    assert [(r["bucket_start"].strftime("%H:%M"), r["slice_bytes"]) for r in out] == [("00:00", 100)]
+
+
+def test_latest_version_picks_newest_row_per_key(spark):
+    from flowpulse.operators.dimensions import latest_version
+
+    df = spark.createDataFrame([("a", 1, "old"), ("a", 3, "new"), ("b", 2, "only"), ("a", 3, "new")], "k string, v int, x string")
+    out = {r["k"]: (r["v"], r["x"]) for r in latest_version(df, ["k"], ["v", "x"]).collect()}
+    assert out == {"a": (3, "new"), "b": (2, "only")}
