@@ -45,3 +45,27 @@ names AS (
 SELECT p.ip, p.asn, CASE WHEN p.asn = 0 THEN '' ELSE coalesce(n.as_name, '') END AS as_name,
        p.bgp_prefix, p.country_code, p.registry, p.allocated
 FROM parsed p LEFT JOIN names n ON n.lookup_key = 'AS' || p.asn::VARCHAR"""
+
+
+def _enrich() -> str:
+    from flowpulse.operators.addresses_sql import _CANDIDATES
+
+    return f"""WITH {_CANDIDATES},
+w AS ({PARSE_WHOIS_LINES}),
+t AS ({PARSE_ASN_TXT}),
+{_NEWEST},
+p AS (SELECT lookup_key AS ip, regexp_replace(answer, '\\.+$', '') AS reverse_dns FROM newest WHERE kind = 'ptr')
+SELECT c.ip,
+    CASE WHEN coalesce(w.asn, 0) <> 0 THEN w.asn ELSE coalesce(t.asn, 0) END AS asn,
+    CASE WHEN coalesce(w.asn, 0) <> 0 THEN w.as_name ELSE coalesce(t.as_name, '') END AS as_name,
+    CASE WHEN coalesce(w.asn, 0) <> 0 THEN w.bgp_prefix ELSE coalesce(t.bgp_prefix, '') END AS bgp_prefix,
+    CASE WHEN coalesce(w.asn, 0) <> 0 THEN w.country_code ELSE coalesce(t.country_code, '') END AS country_code,
+    CASE WHEN coalesce(w.asn, 0) <> 0 THEN w.registry ELSE coalesce(t.registry, '') END AS registry,
+    CASE WHEN coalesce(w.asn, 0) <> 0 THEN w.allocated ELSE coalesce(t.allocated, '') END AS allocated,
+    coalesce(p.reverse_dns, '') AS reverse_dns,
+    CASE WHEN coalesce(w.asn, 0) <> 0 THEN 'whois+ptr' WHEN coalesce(t.asn, 0) <> 0 THEN 'txt+ptr' ELSE 'ptr-only' END AS source,
+    TIMESTAMPTZ '2026-03-11 00:00:00+00' AS updated_at
+FROM cand c LEFT JOIN w ON w.ip = c.ip LEFT JOIN t ON t.ip = c.ip LEFT JOIN p ON p.ip = c.ip"""
+
+
+ENRICH_EXTERNAL_IPS = _enrich()
