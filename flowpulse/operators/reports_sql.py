@@ -113,3 +113,26 @@ FROM flows WHERE received_at >= TIMESTAMPTZ '2026-03-10 00:00:00+00' AND receive
   AND (src_addr = '10.250.0.15' OR dst_addr = '10.250.0.15')"""
 
 APPLY_FLOW_RETENTION = f"""SELECT * FROM flows WHERE received_at > {AS_OF} - INTERVAL 7 DAY AND received_at <= {AS_OF}"""
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+def _flow_risk() -> str:
+    from flowpulse.operators.health_sql import INGEST_HEALTH
+
+    large = f"(SELECT count(*) FROM (SELECT * FROM ({LARGE_OUTBOUND}) ORDER BY bytes DESC, src_addr, dst_addr, proto, dst_port LIMIT 5) WHERE bytes > 524288000)"
+    return f"""WITH ov AS ({FLOW_OVERVIEW}), ih AS ({INGEST_HEALTH}),
+s AS (
+    SELECT (SELECT flows = 0 FROM ov)::INTEGER AS no_flows, (SELECT stale FROM ih)::INTEGER AS stale,
+        (SELECT exporters_15m = 0 FROM ih)::INTEGER AS no_exporter, {large} AS large,
+        (SELECT coalesce(total_bytes > 0 AND udp443_bytes / total_bytes > 0.5, FALSE) FROM ov)::INTEGER
+            + ({_count(NONSTANDARD_EXTERNAL_PORTS)} > 0)::INTEGER + ({_count(SSH_ACTIVITY)} > 0)::INTEGER AS observations
+)
+SELECT least(100, 20 * no_flows + 25 * stale + 40 * no_exporter + 5 * large)::INTEGER AS risk_score,
+       (no_flows + stale + no_exporter + large)::BIGINT AS anomalies, observations::BIGINT AS observations
+FROM s"""
+
+
+FLOW_RISK = _flow_risk()
