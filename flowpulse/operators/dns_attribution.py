@@ -62,7 +62,23 @@ def flows_with_dns(fx: DataFrame, dns_events: DataFrame, max_age_seconds: int =
     cols = ["received_at", "flow_start", "src_addr", "dst_addr", "dst_port", "bytes", "dst_reverse_dns", "dst_as_name", "dst_org_or_name"]
     matched = _latest_answer(fx.select(*cols), dns_answers(dns_events), max_age_seconds)
     has = F.col("_dns").isNotNull()
-    name = F.coalesce(F.col("_dns.query_name"), F.lit(""))
+    out = matched.select(
+        "received_at", "flow_start", "src_addr", "dst_addr", "dst_port", "bytes", "dst_reverse_dns", "dst_as_name", "dst_org_or_name",
+        F.coalesce(F.col("_dns.query_name"), F.lit("")).alias("dns_query_name"),
+        F.col("_dns.time").alias("dns_event_time"),
+        F.when(has, seconds_between(F.col("flow_start"), F.col("_dns.time"))).alias("dns_age_seconds"),
+        F.coalesce(F.col("_dns.source"), F.lit("")).alias("dns_source"),
+    )
+    return label_destinations(out).select(
+        "received_at", "flow_start", "src_addr", "dst_addr", "dst_port", "bytes", "dns_query_name", "dns_event_time",
+        "dns_age_seconds", "dns_source", "dst_label_source", "dst_label",
+    )
+
+
+def label_destinations(flows_with_names: DataFrame) -> DataFrame:
+    """Adds ``dst_label`` (DNS name, else PTR, else AS organisation or device name,
+    else the address) and ``dst_label_source`` (dns-query, ptr, asn-org, raw-ip)."""
+    name = F.col("dns_query_name")
     label_source = (
         F.when(name != "", "dns-query")
         .when(F.col("dst_reverse_dns") != "", "ptr")
@@ -75,15 +91,7 @@ def flows_with_dns(fx: DataFrame, dns_events: DataFrame, max_age_seconds: int =
         .when(F.col("dst_org_or_name") != "", F.col("dst_org_or_name"))
         .otherwise(F.col("dst_addr"))
     )
-    return matched.select(
-        "received_at", "flow_start", "src_addr", "dst_addr", "dst_port", "bytes",
-        name.alias("dns_query_name"),
-        F.col("_dns.time").alias("dns_event_time"),
-        F.when(has, seconds_between(F.col("flow_start"), F.col("_dns.time"))).alias("dns_age_seconds"),
-        F.coalesce(F.col("_dns.source"), F.lit("")).alias("dns_source"),
-        label_source.alias("dst_label_source"),
-        label.alias("dst_label"),
-    )
+    return flows_with_names.withColumn("dst_label_source", label_source).withColumn("dst_label", label)
 
 
 def dns_match_summary(flows: DataFrame, dns_events: DataFrame, max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS) -> DataFrame:

@@ -177,10 +177,15 @@ def recent_flows(flows, inv_current, ext_current, since, until, n: int = 50) ->
     ).orderBy(*order)
 
 
-def direction_totals(flows: DataFrame) -> DataFrame:
+def tag_direction(flows: DataFrame) -> DataFrame:
+    """Adds ``direction``: OUTBOUND, INBOUND, INTERNAL or OTHER."""
     from flowpulse.functions.addresses import direction
 
-    return flows.groupBy(direction(F.col("src_addr"), F.col("dst_addr")).alias("direction")).agg(
+    return flows.withColumn("direction", direction(F.col("src_addr"), F.col("dst_addr")))
+
+
+def direction_totals(flows: DataFrame) -> DataFrame:
+    return tag_direction(flows).groupBy("direction").agg(
         F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets")
     )
 

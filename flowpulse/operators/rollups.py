@@ -146,6 +146,18 @@ def rollup_5m(flows: DataFrame, inv_current: DataFrame, window: BucketWindow = B
     return named.select(*ROLLUP_COLUMNS)
 
 
+def canonicalize_conversations(flows: DataFrame) -> DataFrame:
+    """Adds the undirected key: endpoint a is the smaller address compared as text
+    (so 10.0.0.10 precedes 10.0.0.9), b the other; ``service_port`` is the smaller
+    port (a port above 32767 facing one at or below it always loses, and
+    otherwise the smaller one is taken)."""
+    return (
+        flows.withColumn("endpoint_a_addr", F.least("src_addr", "dst_addr"))
+        .withColumn("endpoint_b_addr", F.greatest("src_addr", "dst_addr"))
+        .withColumn("service_port", F.least("src_port", "dst_port"))
+    )
+
+
 def conversation_5m(flows: DataFrame, inv_current: DataFrame, window: BucketWindow = BucketWindow()) -> DataFrame:
     """Undirected five-minute rollup: endpoint a is the smaller address as text,
     the service port is the smaller of the two ports, so both directions merge."""
@@ -153,12 +165,7 @@ def conversation_5m(flows: DataFrame, inv_current: DataFrame, window: BucketWind
         flows.select("received_at", "flow_start", "flow_end", "src_addr", "dst_addr", "proto", "src_port", "dst_port", "bytes", "packets"),
         window,
     )
-    slices = (
-        slices.withColumn("endpoint_a_addr", F.least("src_addr", "dst_addr"))
-        .withColumn("endpoint_b_addr", F.greatest("src_addr", "dst_addr"))
-        .withColumn("service_port", F.least("src_port", "dst_port"))
-    )
-    grouped = slices.groupBy(*CONVERSATION_KEY).agg(
+    grouped = canonicalize_conversations(slices).groupBy(*CONVERSATION_KEY).agg(
         F.sum("slice_bytes").alias("bytes"),
         F.sum("slice_packets").alias("packets"),
         F.count(F.lit(1)).alias("flows"),

@@ -93,9 +93,7 @@ def direction_totals(spark: SparkSession, root: str, period: ReportPeriod | None
 def scan_flows_range(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Raw flows of the last day touching the drill-down device at either end."""
     p = _period(spark, period)
-    flows = tables.read_flows(spark, root, since=p.day_since, until=p.until)
-    rows = reports.in_range(flows, p.day_since, p.until)
-    return rows.where((F.col("src_addr") == p.device) | (F.col("dst_addr") == p.device)).select(*FLOW_COLUMNS)
+    return tables.scan_flows(spark, root, p.day_since, p.until, p.device).select(*FLOW_COLUMNS)
 
 
 def spread_flows_5m(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def _ns_to_timestamp(name: str) -> F.Column:
     return F.timestamp_micros(F.expr(f"coalesce(CAST(_m.{name} AS BIGINT), 0) DIV 1000"))
 
 
-def decode_flows(parsed: DataFrame) -> DataFrame:
+def valid_records(parsed: DataFrame) -> DataFrame:
     """Typed flow records of the valid messages in ``parse_messages`` output."""
     valid = parsed.where(F.col("reason").isNull())
     cols = {
@@ -83,12 +83,22 @@ def decode_flows(parsed: DataFrame) -> DataFrame:
     return valid.select(*[cols[c].alias(c) for c in FLOW_COLUMNS])
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """Invalid messages with their position, original text and reason."""
+def rejected_messages(parsed: DataFrame) -> DataFrame:
+    """Invalid messages of ``parse_messages`` output with position, text and reason."""
     return parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
 
+def decode_flows(messages: DataFrame) -> DataFrame:
+    """Typed flow records of the valid messages of a topic DataFrame (column ``value``)."""
+    return valid_records(parse_messages(messages))
+
+
+def quarantine_flows(messages: DataFrame) -> DataFrame:
+    """The invalid messages of a topic DataFrame, each with the reason it was rejected."""
+    return rejected_messages(parse_messages(messages))
+
+
 def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid flow records, quarantined messages) of a topic DataFrame."""
+    """(valid flow records, quarantined messages) of a topic DataFrame, from one parse."""
     parsed = parse_messages(messages)
-    return decode_flows(parsed), quarantine(parsed)
+    return valid_records(parsed), rejected_messages(parsed)

@@ -108,3 +108,12 @@ def stream_source(path: str) -> tuple[str, dict]:
         folder, name = os.path.split(path)
         return folder, {"pathGlobFilter": name}
     return path, {}
+
+
+def scan_flows(spark: SparkSession, root: str, since, until, device: str | None = None) -> DataFrame:
+    """Flow records with ``since <= received_at < until`` (partition-pruned when the
+    table is day-partitioned), optionally only those with ``device`` at either end."""
+    df = restrict_arrivals(read_table(spark, root, "flows"), since=since, until=until, until_exclusive=True)
+    if device is not None:
+        df = df.where((F.col("src_addr") == device) | (F.col("dst_addr") == device))
+    return df

@@ -37,8 +37,8 @@ def landed_messages(spark: SparkSession, path: str, files_per_batch: int = 1) ->
 def start_ingest(messages: DataFrame, flow_table: str, quarantine_table: str, checkpoint: str, available_now: bool = True):
     """Start the two sink queries; returns them (call ``awaitTermination``)."""
     parsed = flow_messages.parse_messages(messages)
-    flows = flow_messages.decode_flows(parsed).withColumn("received_date", utc_date(F.col("received_at")))
-    rejects = flow_messages.quarantine(parsed)
+    flows = flow_messages.valid_records(parsed).withColumn("received_date", utc_date(F.col("received_at")))
+    rejects = flow_messages.rejected_messages(parsed)
 
     def sink(df: DataFrame, path: str, name: str, partition: str | None):
         w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{checkpoint}/{name}")
