@@ -68,14 +68,15 @@ def replace_buckets(spark: SparkSession, path: str, name: str, fresh: DataFrame,
     if existing is None:
         write_rollup(fresh, path)
         return
-    else:
-        dates = scope.select(bucket_date(scope).alias("bucket_date")).distinct()
-        kept = (
-            existing.join(F.broadcast(dates), "bucket_date", "left_semi")
-            .join(scope, "bucket_start", "left_anti")
-            .select(*columns)
-        )
-        merged = kept.unionByName(fresh)
+    # Dates touched by the scope are few (a look-back window or one batch), so
+    # they are broadcast; the semi join prunes the other date partitions.
+    dates = scope.select(bucket_date(scope).alias("bucket_date")).distinct()
+    kept = (
+        existing.join(F.broadcast(dates), "bucket_date", "left_semi")
+        .join(scope, "bucket_start", "left_anti")
+        .select(*columns)
+    )
+    merged = kept.unionByName(fresh)
     staging = f"{checkpoint_dir(spark).rstrip('/')}/flowpulse-staging/{name}-{uuid.uuid4().hex[:12]}"
     write_rollup(merged, staging)
     staged = spark.read.parquet(staging).select(*columns)
@@ -85,8 +86,9 @@ def replace_buckets(spark: SparkSession, path: str, name: str, fresh: DataFrame,
 
 
 def _oldest_arrival_us(flows: DataFrame) -> int | None:
-    row = flows.agg(F.min("received_at").alias("m")).first()
-    return None if row["m"] is None else epoch_micros(row["m"])
+    """Epoch microseconds of the oldest stored arrival (one aggregated number)."""
+    value = flows.agg(F.min(F.unix_micros("received_at")).alias("m")).first()["m"]
+    return None if value is None else int(value)
 
 
 def refresh_rollups(spark: SparkSession, flows: DataFrame, inv_current: DataFrame, table_root: str, as_of,

@@ -115,3 +115,25 @@ def test_plans_push_filters_and_avoid_python_and_cartesian(spark):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
         assert "PushedFilters: [IsNotNull(received_at)" in text or "received_at" not in text
+
+
+def _instants(df):
+    from pyspark.sql import types as T
+
+    cols = [F.unix_micros(F.col(c)).alias(c) if isinstance(f.dataType, T.TimestampType) else F.col(c)
+            for c, f in zip(df.columns, df.schema.fields)]
+    return sorted(tuple(r) for r in df.select(*cols).collect())
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    root = data_root("sf0.001")
+    names = ["rollup_1d", "hourly_baseline", "daily_baseline", "exporter_series", "rollup_freshness"]
+    utc = {n: _instants(getattr(jobs, n)(spark, root)) for n in names}
+    utc["refresh"] = _instants(refresh.refresh_rollups_job(spark, root))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = {n: _instants(getattr(jobs, n)(spark, root)) for n in names}
+        other["refresh"] = _instants(refresh.refresh_rollups_job(spark, root))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
