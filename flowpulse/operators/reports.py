@@ -25,12 +25,36 @@ def totals() -> list:
 
 
 def in_range(flows: DataFrame, since, until) -> DataFrame:
-    """Rows with ``since <= received_at < until``."""
+    """Rows with ``since <= received_at < until``; no filter when both are None
+    (input already restricted, e.g. :func:`conversation_totals`)."""
+    if since is None and until is None:
+        return flows
     return flows.where((F.col("received_at") >= ts_lit(since)) & (F.col("received_at") < ts_lit(until)))
 
 
+CONVERSATION_KEY = ["src_addr", "dst_addr", "proto", "dst_port"]
+
+
+def conversation_totals(flows: DataFrame, since, until) -> DataFrame:
+    """Bytes, packets and record count per directed (src, dst, proto, dst_port) in a
+    range: a shared, much smaller input from which the report's top lists are
+    derived (pass it with ``since=until=None``)."""
+    return in_range(flows, since, until).groupBy(*CONVERSATION_KEY).agg(*totals())
+
+
+def _is_totals(df: DataFrame) -> bool:
+    return "flows" in df.columns and "received_at" not in df.columns
+
+
+def _sums(df: DataFrame) -> list:
+    """Totals of raw flow rows, or re-aggregated totals of pre-aggregated rows."""
+    if _is_totals(df):
+        return [F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"), F.sum("flows").alias("flows")]
+    return totals()
+
+
 def _top(df: DataFrame, keys: list[str], order: list, n: int, aggs=None) -> DataFrame:
-    return df.groupBy(*keys).agg(*(aggs or totals())).orderBy(*order).limit(n)
+    return df.groupBy(*keys).agg(*(aggs or _sums(df))).orderBy(*order).limit(n)
 
 
 def top_talkers(flows: DataFrame, inv_current: DataFrame, since, until, n: int = 10) -> DataFrame:
@@ -103,7 +127,7 @@ def top_ports(flows: DataFrame, since, until, n: int = 10, device: str | None =
     rows = in_range(flows, since, until)
     if device is not None:
         rows = rows.where(F.col("src_addr") == device)
-    aggs = totals() + [F.count_distinct("src_addr").alias("unique_sources"), F.count_distinct("dst_addr").alias("unique_destinations")]
+    aggs = _sums(rows) + [F.count_distinct("src_addr").alias("unique_sources"), F.count_distinct("dst_addr").alias("unique_destinations")]
     return _top(rows, ["proto", "dst_port"], [F.col("bytes").desc(), "proto", "dst_port"], n, aggs).select(
         "proto", "dst_port", "bytes", "packets", "flows", "unique_sources", "unique_destinations"
     )

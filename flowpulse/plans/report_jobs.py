@@ -33,21 +33,39 @@ def _with_readable(df: DataFrame) -> DataFrame:
 
 
 def flow_report(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
-    """Overview, ingest health, top lists, signals and risk of the report range."""
+    """Overview, ingest health, top lists, signals and risk of the report range.
+
+    The fact table is scanned for the overview, the ingest check and the SSH list
+    (which needs source ports); every other list is derived from one
+    per-conversation totals table, checkpointed once to the shared checkpoint folder.
+    """
+    from flowpulse.operators import health, reports
+    from flowpulse.plans.context import FlowTables
+    from flowpulse.plans.storage import checkpoint_dir
+
     p = period or period_for(spark)
-    overview = jobs.flow_overview(spark, root, p)
+    checkpoint_dir(spark)
+    t = FlowTables(spark, root, p.as_of, p.bucket_window)
+    conv = reports.conversation_totals(t.flows, p.since, p.until).checkpoint(eager=True)
+    inv, ext = t.inv_current, t.ext_current
+    overview = reports.flow_overview(t.flows, p.since, p.until)
+    ingest = health.ingest_health(t.flows, p.as_of)
+    large = reports.large_outbound(conv, inv, ext, None, None)
+    odd_ports = reports.nonstandard_external_ports(conv, inv, ext, None, None)
+    ssh = reports.ssh_activity(t.flows, inv, ext, p.since, p.until)
+    signals = reports.flow_signals(overview, ingest, large, odd_ports, ssh)
     sections = {
         "overview": overview.withColumn("avg_rate_readable", readable_bits(F.col("avg_bits_per_sec"))),
-        "ingest_health": jobs.ingest_health(spark, root, p),
-        "top_talkers": _with_readable(jobs.top_talkers(spark, root, p)),
-        "top_destinations": _with_readable(jobs.top_destinations(spark, root, p)),
-        "top_conversations": _with_readable(jobs.top_conversations(spark, root, p)),
-        "top_ports": _with_readable(jobs.top_ports(spark, root, p)),
-        "large_outbound": _with_readable(jobs.large_outbound(spark, root, p)),
-        "nonstandard_external_ports": _with_readable(jobs.nonstandard_external_ports(spark, root, p)),
-        "ssh_activity": _with_readable(jobs.ssh_activity(spark, root, p)),
-        "signals": jobs.flow_signals(spark, root, p),
-        "risk": jobs.flow_risk(spark, root, p),
+        "ingest_health": ingest,
+        "top_talkers": _with_readable(reports.top_talkers(conv, inv, None, None)),
+        "top_destinations": _with_readable(reports.top_destinations(conv, inv, ext, None, None)),
+        "top_conversations": _with_readable(reports.top_conversations(conv, inv, ext, None, None)),
+        "top_ports": _with_readable(reports.top_ports(conv, None, None)),
+        "large_outbound": _with_readable(large),
+        "nonstandard_external_ports": _with_readable(odd_ports),
+        "ssh_activity": _with_readable(ssh),
+        "signals": signals,
+        "risk": reports.flow_risk(signals),
     }
     out = sections_as_json(sections)
     path = new_run_folder(spark, "flow_report")

@@ -137,3 +137,22 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_flow_report_sections_equal_the_individual_reports(spark):
+    import json
+
+    from flowpulse.plans import report_jobs
+
+    root = data_root("sf0.01")
+    report = report_jobs.flow_report(spark, root).collect()
+    by_section = {}
+    for r in report:
+        by_section.setdefault(r["section"], []).append(json.loads(r["row"]))
+    for section, job in [("top_talkers", jobs.top_talkers), ("top_destinations", jobs.top_destinations),
+                         ("top_conversations", jobs.top_conversations), ("top_ports", jobs.top_ports),
+                         ("large_outbound", jobs.large_outbound), ("nonstandard_external_ports", jobs.nonstandard_external_ports),
+                         ("ssh_activity", jobs.ssh_activity), ("risk", jobs.flow_risk)]:
+        want = sorted(json.dumps(r.asDict(), sort_keys=True, default=str) for r in job(spark, root).collect())
+        got = sorted(json.dumps({k: v for k, v in row.items() if k != "bytes_readable"}, sort_keys=True) for row in by_section[section])
+        assert got == want, section
