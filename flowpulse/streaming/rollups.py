@@ -26,26 +26,34 @@ from flowpulse.sources.tables import FLOW_SCHEMA
 
 
 def touched_buckets(batch: DataFrame, window: BucketWindow) -> dict[str, DataFrame]:
-    """Distinct bucket starts per rollup table that the batch's flows touch."""
+    """Distinct bucket starts per grain (5m, 1h, 1d) that the batch's flows touch."""
     slices = rollups.spread_flows(batch.select("received_at", "flow_start", "flow_end", "bytes", "packets"), window)
-    five = slices.select("bucket_start").distinct()
-    hours = batch.select(floor_to(F.col("received_at"), 3600).alias("bucket_start")).distinct()
-    days = batch.select(utc_date(F.col("received_at")).alias("bucket_start")).distinct()
-    return {"flow_rollup_5m": five, "flow_conversation_5m": five, "flow_rollup_1h": hours, "flow_rollup_1d": days}
+    return {
+        "5m": slices.select("bucket_start").distinct(),
+        "1h": batch.select(floor_to(F.col("received_at"), 3600).alias("bucket_start")).distinct(),
+        "1d": batch.select(utc_date(F.col("received_at")).alias("bucket_start")).distinct(),
+    }
 
 
-def recompute(stored: DataFrame, inv: DataFrame, name: str, scope: DataFrame, window: BucketWindow) -> DataFrame:
+GRAIN_TABLES = {"5m": ["flow_rollup_5m", "flow_conversation_5m"], "1h": ["flow_rollup_1h"], "1d": ["flow_rollup_1d"]}
+
+
+def _earliest(scope: DataFrame, grain: str):
+    """The earliest touched bucket as a timestamp literal, or None when nothing is touched."""
+    if grain == "1d":
+        day = scope.agg(F.min(F.unix_date("bucket_start")).alias("m")).first()["m"]
+        return None if day is None else F.timestamp_seconds(F.lit(int(day) * 86_400))
+    us = scope.agg(F.min(F.unix_micros("bucket_start")).alias("m")).first()["m"]
+    return None if us is None else F.timestamp_micros(F.lit(int(us)))
+
+
+def recompute(stored: DataFrame, inv: DataFrame, name: str, scope: DataFrame, first, window: BucketWindow) -> DataFrame:
     """The rows of table ``name`` for the buckets in ``scope``, from all stored flows.
 
-    Stored flows are first narrowed with the earliest touched bucket (a pushed-down
-    range filter): a flow can only reach a bucket its interval end or its arrival
-    is not before.
+    Stored flows are first narrowed with the earliest touched bucket ``first`` (a
+    pushed-down range filter): a flow can only reach a bucket that its interval
+    end, or its arrival, is not before.
     """
-    if name == "flow_rollup_1d":
-        first_day = scope.agg(F.min(F.unix_date("bucket_start")).alias("m")).first()["m"]
-        first = F.timestamp_seconds(F.lit(int(first_day) * 86_400))
-    else:
-        first = F.timestamp_micros(F.lit(int(scope.agg(F.min(F.unix_micros("bucket_start")).alias("m")).first()["m"])))
     if name in ("flow_rollup_5m", "flow_conversation_5m"):
         stored = stored.where((F.col("flow_end") > first) | (F.col("received_at") > first - F.expr("INTERVAL 1 SECOND")))
     else:
@@ -62,34 +70,44 @@ def recompute(stored: DataFrame, inv: DataFrame, name: str, scope: DataFrame, wi
 
 
 def make_batch_handler(spark: SparkSession, stored_flows, inv, table_root: str, window: BucketWindow, as_of):
+    """``foreachBatch`` function: replace, in each rollup table, the buckets the batch touches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("received_at") <= ts_lit(as_of))
-        for name, scope in touched_buckets(batch, window).items():
+        for grain, scope in touched_buckets(batch, window).items():
             # Cut the lineage back to the micro-batch: the scope is reused by
             # several jobs and must not be recomputed from the batch each time.
             kept_scope = scope.checkpoint(eager=True)
-            if kept_scope.isEmpty():
+            first = _earliest(kept_scope, grain)
+            if first is None:
                 continue
-            replace_buckets(spark, f"{table_root}/{name}", name, recompute(stored_flows(), inv, name, kept_scope, window), kept_scope)
+            for name in GRAIN_TABLES[grain]:
+                fresh = recompute(stored_flows(), inv, name, kept_scope, first, window)
+                replace_buckets(spark, f"{table_root}/{name}", name, fresh, kept_scope)
 
     return handle
 
 
+def run_stream_rollups(spark: SparkSession, flows_path: str, inv: DataFrame, table_root: str, checkpoint: str,
+                       window: BucketWindow, as_of, files_per_batch: int = 1, available_now: bool = True):
+    """Start the stream over the flow table at ``flows_path`` that keeps the rollup
+    tables under ``table_root`` current; returns the query."""
+    def stored():
+        return tables.restrict_arrivals(spark.read.schema(FLOW_SCHEMA).parquet(flows_path), until=as_of)
+
+    handler = make_batch_handler(spark, stored, inv, table_root, window, as_of)
+    folder, options = tables.stream_source(flows_path)
+    stream = spark.readStream.schema(FLOW_SCHEMA).options(**options).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
+    return writer.start()
+
+
 def stream_rollups(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Maintain four new rollup tables from the flow table read as a stream and
     return their state once the stream has caught up."""
     p = period or period_for(spark)
     run = new_run_folder(spark, "stream_rollups")
     checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/flowpulse-streams/{run.rsplit('/', 1)[-1]}"
-    source = tables.table_path(root, "flows")
     inv = inventory_current(tables.read_table(spark, root, "device_inventory"))
-
-    def stored():
-        return tables.read_flows(spark, root, until=p.as_of)
-
-    handler = make_batch_handler(spark, stored, inv, run, p.bucket_window, p.as_of)
-    folder, options = tables.stream_source(source)
-    stream = spark.readStream.schema(FLOW_SCHEMA).options(**options).option("maxFilesPerTrigger", 1).parquet(folder)
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    run_stream_rollups(spark, tables.table_path(root, "flows"), inv, run, checkpoint, p.bucket_window, p.as_of).awaitTermination()
     return table_states(spark, run, TABLES)

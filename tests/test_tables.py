@@ -156,3 +156,34 @@ def test_flow_report_sections_equal_the_individual_reports(spark):
         want = sorted(json.dumps(r.asDict(), sort_keys=True, default=str) for r in job(spark, root).collect())
         got = sorted(json.dumps({k: v for k, v in row.items() if k != "bytes_readable"}, sort_keys=True) for row in by_section[section])
         assert got == want, section
+
+
+def test_stream_rollups_over_batches_with_late_flows_and_a_restart(spark):
+    from flowpulse.operators.rollups import BucketWindow
+    from flowpulse.streaming import rollups as stream_rollups
+
+    work = tempfile.mkdtemp(prefix="stream-rollups-")
+    src, root, ckpt = f"{work}/flows", f"{work}/tables", f"{work}/ckpt"
+    flows, inv = made_up_flows(spark), inventory(spark)
+    rows = flows.collect()
+    late = [r.asDict() for r in rows[:15]]
+    for r in late:  # made-up late arrivals of flows that ended a day earlier
+        r["received_at"] = r["received_at"] + timedelta(hours=30)
+    parts = [rows[:90], rows[90:], [tuple(r.values()) for r in late]]
+    window = BucketWindow(datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 1, 6, tzinfo=UTC))
+
+    def add(part):
+        spark.createDataFrame(part, FLOW_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+
+    add(parts[0])
+    add(parts[1])
+    stream_rollups.run_stream_rollups(spark, src, inv, root, ckpt, window, AS_OF).awaitTermination()
+    add(parts[2])
+    stream_rollups.run_stream_rollups(spark, src, inv, root, ckpt, window, AS_OF).awaitTermination()
+    every = spark.read.schema(FLOW_SCHEMA).parquet(src).where(F.col("received_at") <= F.lit(AS_OF))
+    expected = {
+        "flow_rollup_5m": rollups.rollup_5m(every, inv, window), "flow_conversation_5m": rollups.conversation_5m(every, inv, window),
+        "flow_rollup_1h": rollups.rollup_1h(every, inv), "flow_rollup_1d": rollups.rollup_1d(every, inv),
+    }
+    for name, df in expected.items():
+        assert snapshot(spark, root, name) == sorted(tuple(r) for r in df.select(*refresh.COLUMNS[name]).collect()), name
