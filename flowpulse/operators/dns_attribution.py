@@ -8,10 +8,12 @@ and scanned with ``last(..., ignorenulls)`` over a window ordered by time.
 Scale: a window partitioned by the address pair alone would put a hot pair
 (one backup server talking to one host) into a single task.  Because only
 answers at most ``max_age`` old can match, the window is also partitioned by
-``max_age`` periods of flow_start, and every DNS row is copied into its own
-period and the next one.  A flow in period P then sees every answer from
-periods P-1 and P, which contains every answer that can still be fresh, so the
-result is exact while the work is spread over (pair, period) groups.
+periods of ``max_age / splits`` of flow_start, and every DNS row is copied into
+its own period and the ``splits`` following ones.  A flow in period P then sees
+every answer from periods P - splits .. P, which covers the whole ``max_age``
+before it, so the result is exact while the work is spread over (pair, period)
+groups.  More splits give smaller groups for pairs that are hot within a short
+time, at the price of more copies of each DNS row.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from flowpulse.functions.timeparts import seconds_between
 from flowpulse.operators.joins import bounded_broadcast
 
 DEFAULT_MAX_AGE_SECONDS = 3600
+DEFAULT_SPLITS = 2
 
 
 def dns_answers(dns_events: DataFrame) -> DataFrame:
@@ -30,10 +33,10 @@ def dns_answers(dns_events: DataFrame) -> DataFrame:
     return dns_events.where(F.col("answer_ip") != "")
 
 
-def _latest_answer(flows: DataFrame, answers: DataFrame, max_age_seconds: int) -> DataFrame:
+def _latest_answer(flows: DataFrame, answers: DataFrame, max_age_seconds: int, splits: int = DEFAULT_SPLITS) -> DataFrame:
     """Flow columns plus ``_dns`` (struct of time, query_name, source, resolver of
     the newest answer within ``max_age_seconds``, or NULL)."""
-    period_us = max_age_seconds * 1_000_000
+    period_us = -(-max_age_seconds * 1_000_000 // splits)
     f = (
         flows.withColumn("_t", F.col("flow_start"))
         .withColumn("_period", F.floor(F.unix_micros("flow_start") / period_us).cast("long"))
@@ -43,7 +46,8 @@ def _latest_answer(flows: DataFrame, answers: DataFrame, max_age_seconds: int) -
         F.col("client_ip").alias("src_addr"), F.col("answer_ip").alias("dst_addr"), F.col("event_time").alias("_t"),
         F.struct(F.col("event_time").alias("time"), "query_name", "source", "resolver").alias("_ans"),
     ).withColumn("_p0", F.floor(F.unix_micros("_t") / period_us).cast("long"))
-    d = d.withColumn("_period", F.explode(F.array(F.col("_p0"), F.col("_p0") + 1))).drop("_p0").withColumn("_kind", F.lit(0))
+    copies = F.sequence(F.col("_p0"), F.col("_p0") + splits)
+    d = d.withColumn("_period", F.explode(copies)).drop("_p0").withColumn("_kind", F.lit(0))
     unioned = f.unionByName(d, allowMissingColumns=True)
     w = (
         Window.partitionBy("src_addr", "dst_addr", "_period")
@@ -55,12 +59,13 @@ def _latest_answer(flows: DataFrame, answers: DataFrame, max_age_seconds: int) -
     return scanned.withColumn("_dns", F.when(fresh, F.col("_dns"))).drop("_t", "_period", "_kind", "_ans")
 
 
-def flows_with_dns(fx: DataFrame, dns_events: DataFrame, max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS) -> DataFrame:
+def flows_with_dns(fx: DataFrame, dns_events: DataFrame, max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS,
+                   splits: int = DEFAULT_SPLITS) -> DataFrame:
     """Every enriched flow with the DNS name its source looked up for its
     destination within ``max_age_seconds`` before it started, and a destination
     label: DNS name, else PTR, else AS organisation or device name, else address."""
     cols = ["received_at", "flow_start", "src_addr", "dst_addr", "dst_port", "bytes", "dst_reverse_dns", "dst_as_name", "dst_org_or_name"]
-    matched = _latest_answer(fx.select(*cols), dns_answers(dns_events), max_age_seconds)
+    matched = _latest_answer(fx.select(*cols), dns_answers(dns_events), max_age_seconds, splits)
     has = F.col("_dns").isNotNull()
     out = matched.select(
         "received_at", "flow_start", "src_addr", "dst_addr", "dst_port", "bytes", "dst_reverse_dns", "dst_as_name", "dst_org_or_name",
@@ -94,11 +99,12 @@ def label_destinations(flows_with_names: DataFrame) -> DataFrame:
     return flows_with_names.withColumn("dst_label_source", label_source).withColumn("dst_label", label)
 
 
-def dns_match_summary(flows: DataFrame, dns_events: DataFrame, max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS) -> DataFrame:
+def dns_match_summary(flows: DataFrame, dns_events: DataFrame, max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS,
+                      splits: int = DEFAULT_SPLITS) -> DataFrame:
     """Flows and bytes whose destination is explained by a fresh lookup, by an
     older one only ('stale'), or by none."""
     answers = dns_answers(dns_events)
-    matched = _latest_answer(flows.select("flow_start", "src_addr", "dst_addr", "bytes"), answers, max_age_seconds)
+    matched = _latest_answer(flows.select("flow_start", "src_addr", "dst_addr", "bytes"), answers, max_age_seconds, splits)
     # Existence of any earlier answer only needs the first answer time per pair.
     first = answers.groupBy(F.col("client_ip").alias("_c"), F.col("answer_ip").alias("_a")).agg(F.min("event_time").alias("_first"))
     first = bounded_broadcast(first)

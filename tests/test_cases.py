@@ -135,13 +135,13 @@ def test_no_flows_scores_85(spark):
     assert reports.flow_risk(sig).collect()[0]["risk_score"] == 85
 
 
-def _dns_case(spark, events, flow_start=t(12, 0)):
+def _dns_case(spark, events, flow_start=t(12, 0), splits=2):
     fx = spark.createDataFrame(
         [(flow_start, flow_start, "10.0.0.2", "52.10.0.1", 443, 100, "", "", "52.10.0.1")],
         "received_at timestamp, flow_start timestamp, src_addr string, dst_addr string, dst_port int, bytes long, "
         "dst_reverse_dns string, dst_as_name string, dst_org_or_name string")
     dns = spark.createDataFrame(events, "event_time timestamp, client_ip string, answer_ip string, query_name string, source string, resolver string")
-    return dns_attribution.flows_with_dns(fx, dns).collect()
+    return dns_attribution.flows_with_dns(fx, dns, splits=splits).collect()
 
 
 @pytest.mark.parametrize("events,name,age", [
@@ -156,8 +156,9 @@ def _dns_case(spark, events, flow_start=t(12, 0)):
     ([(t(12, 0), "10.0.0.2", "52.10.0.1", "now.example", "s", "r")], "now.example", 0),
     ([(t(11, 59), "10.0.0.2", "", "blank.example", "s", "r")], "", None),
 ])
-def test_dns_attribution_cases(spark, events, name, age):
-    out = _dns_case(spark, events)
+@pytest.mark.parametrize("splits", [1, 2, 5])
+def test_dns_attribution_cases(spark, events, name, age, splits):
+    out = _dns_case(spark, events, splits=splits)
     assert len(out) == 1
     r = out[0]
     assert (r["dns_query_name"], r["dns_age_seconds"]) == (name, age)
