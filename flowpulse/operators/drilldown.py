@@ -1,0 +1,59 @@
+"""Device drill-down: the panels that focus one device.
+
+Tables rank the device's traffic over a range; labels are attached to the top
+rows only.  Both ends are labelled with the AS organisation when known, else
+the device name (which falls back to the address).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowpulse.operators.enrich import label_addresses
+from flowpulse.operators.reports import _top, in_range
+
+
+def _either_end(flows: DataFrame, device: str) -> DataFrame:
+    return flows.where((F.col("src_addr") == device) | (F.col("dst_addr") == device))
+
+
+def device_conversations(flows, inv_current, ext_current, since, until, device: str, n: int = 25) -> DataFrame:
+    """The device's largest directed conversations (device at either end)."""
+    key = ["src_addr", "dst_addr", "proto", "dst_port"]
+    order = [F.col("bytes").desc(), *key]
+    top = _top(_either_end(in_range(flows, since, until), device), key, order, n)
+    out = label_addresses(top, "src_addr", "src", inv_current, ext_current)
+    out = label_addresses(out, "dst_addr", "dst", inv_current, ext_current)
+    return out.select(
+        F.col("src_org_or_name").alias("src_name"), "src_addr", F.col("dst_org_or_name").alias("dst_name"), "dst_addr",
+        "proto", "dst_port", "bytes", "flows", "packets",
+    ).orderBy(*order)
+
+
+def device_ports(flows, since, until, device: str, n: int = 20) -> DataFrame:
+    """The (protocol, destination port) pairs the device sent the most bytes to."""
+    order = [F.col("bytes").desc(), "proto", "dst_port"]
+    rows = in_range(flows, since, until).where(F.col("src_addr") == device)
+    return _top(rows, ["proto", "dst_port"], order, n).select("proto", "dst_port", "bytes", "flows", "packets")
+
+
+def device_ssh_activity(flows, inv_current, ext_current, since, until, device: str, n: int = 25) -> DataFrame:
+    """The device's largest exchanges with port 22 at either end."""
+    key = ["src_addr", "dst_addr", "proto", "src_port", "dst_port"]
+    order = [F.col("bytes").desc(), *key]
+    rows = _either_end(in_range(flows, since, until), device).where((F.col("src_port") == 22) | (F.col("dst_port") == 22))
+    top = _top(rows, key, order, n)
+    out = label_addresses(top, "src_addr", "src", inv_current, ext_current)
+    out = label_addresses(out, "dst_addr", "dst", inv_current, ext_current)
+    return out.select(
+        F.col("src_org_or_name").alias("src_name"), "src_addr", F.col("dst_org_or_name").alias("dst_name"), "dst_addr",
+        "proto", "src_port", "dst_port", "bytes", "flows",
+    ).orderBy(*order)
+
+
+def device_new_external_destinations(new_dsts: DataFrame, device: str, n: int = 25) -> DataFrame:
+    """The device's new external destinations of the last hour, largest first."""
+    order = [F.col("recent_bytes").desc(), "dst_addr", "proto", "dst_port"]
+    return new_dsts.where(F.col("src_addr") == device).orderBy(*order).limit(n).select(
+        "src_name", F.col("dst_org_or_name").alias("dst_name"), "dst_addr", "proto", "dst_port", "recent_bytes", "recent_flows")

@@ -490,3 +490,60 @@ def enrichment_coverage(spark: SparkSession, root: str, period: ReportPeriod | N
     """Coverage of AS/PTR enrichment and DNS data."""
     p, t = _rt(spark, root, period)
     return health.enrichment_coverage(t.ext_current, t.dns_events)
+
+
+# --- device drill-down ----------------------------------------------------
+
+def device_top_conversations(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """The drill-down device's 25 largest conversations over the report range."""
+    from flowpulse.operators import drilldown
+
+    p, t = _rt(spark, root, period)
+    return drilldown.device_conversations(t.flows, t.inv_current, t.ext_current, p.since, p.until, p.device)
+
+
+def device_top_ports(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """The drill-down device's 20 largest destination ports over the report range."""
+    from flowpulse.operators import drilldown
+
+    p, t = _rt(spark, root, period)
+    return drilldown.device_ports(t.flows, p.since, p.until, p.device)
+
+
+def device_ssh_activity(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """The drill-down device's 25 largest SSH exchanges over the report range."""
+    from flowpulse.operators import drilldown
+
+    p, t = _rt(spark, root, period)
+    return drilldown.device_ssh_activity(t.flows, t.inv_current, t.ext_current, p.since, p.until, p.device)
+
+
+def device_flow_rate_series(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """Records per second touching the drill-down device, in 30-second windows of the last day."""
+    p, t = _rt(spark, root, period)
+    return series.flow_rate_series(t.flows, p.day_since, p.until, device=p.device)
+
+
+def device_quic_series(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """QUIC bit rate of the drill-down device's conversations per bucket of the last day."""
+    p, t = _rt(spark, root, period)
+    return series.quic_series(t.c5_between(p.day_since, p.until), p.day_since, p.until, device=p.device)
+
+
+def device_current_hour_vs_baseline(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """The drill-down device's current-hour traffic against its baseline."""
+    p = _period(spark, period)
+    t = _baseline_tables(spark, root, p)
+    base = baselines.hourly_baseline(t.device_1h, p.baseline_as_of)
+    return baselines.current_hour_vs_baseline(t.device_1h, base, p.baseline_as_of, device=p.device)
+
+
+def device_new_external_destinations(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """The drill-down device's 25 largest new external destinations of the last hour."""
+    from flowpulse.operators import drilldown
+
+    p = _period(spark, period)
+    t = _baseline_tables(spark, root, p)
+    new = baselines.new_external_destinations(_last_hour_r5(t, p.baseline_as_of), t.r1h, t.ext_current, p.baseline_as_of,
+                                              device=p.device)
+    return drilldown.device_new_external_destinations(new, p.device)
