@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimension tables (devices, looked-up hosts) are broadcast when they hold at
-# most this many rows; larger ones fall back to a shuffled join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# most this many rows (label projections of a few short strings, so about
+# 100 MB); larger ones fall back to a shuffled join.  The Spark setting
+# ``flowpulse.broadcast.max_rows`` overrides it.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df``.
 
     The bound is proven by counting at most ``max_rows + 1`` rows, a small job
@@ -20,6 +22,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
-def is_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+def is_bounded(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` provably has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get("flowpulse.broadcast.max_rows", str(DEFAULT_BROADCAST_ROWS)))
     return df.limit(max_rows + 1).count() <= max_rows

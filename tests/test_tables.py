@@ -187,3 +187,42 @@ def test_stream_rollups_over_batches_with_late_flows_and_a_restart(spark):
     }
     for name, df in expected.items():
         assert snapshot(spark, root, name) == sorted(tuple(r) for r in df.select(*refresh.COLUMNS[name]).collect()), name
+
+
+def test_heavy_plans_shuffle_the_fact_table_once(spark):
+    root = data_root("sf0.001")
+
+    def plan(df):
+        df.write.format("noop").mode("overwrite").save()
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    # rollups: one hash exchange on the rollup key (dimensions are broadcast)
+    r5 = plan(report_tables(spark, root).r5)
+    assert r5.count("hashpartitioning(bucket_start") == 1
+    # the as-of join: one exchange on (src, dst, period) for flows and answers together
+    dns = plan(jobs.flows_with_dns(spark, root))
+    assert dns.count("hashpartitioning(src_addr") == 1
+
+
+def test_dimension_joins_fall_back_to_shuffle_above_the_bound(spark):
+    from flowpulse.operators import enrich
+
+    root = data_root("sf0.001")
+    t = report_tables(spark, root)
+    spark.conf.set("flowpulse.broadcast.max_rows", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = enrich.flows_enriched(t.flows, t.inv_current)
+        df.write.format("noop").mode("overwrite").save()
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in text and df.count() == t.flows.count()
+    finally:
+        spark.conf.unset("flowpulse.broadcast.max_rows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def report_tables(spark, root):
+    from flowpulse.plans.context import FlowTables
+    from flowpulse.plans.settings import DEFAULT_PERIOD
+
+    return FlowTables(spark, root, DEFAULT_PERIOD.as_of, DEFAULT_PERIOD.bucket_window)
