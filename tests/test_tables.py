@@ -226,3 +226,24 @@ def report_tables(spark, root):
     from flowpulse.plans.settings import DEFAULT_PERIOD
 
     return FlowTables(spark, root, DEFAULT_PERIOD.as_of, DEFAULT_PERIOD.bucket_window)
+
+
+def test_enrichment_and_dns_attribution_keep_every_flow_row(spark):
+    from flowpulse.operators import dns_attribution
+
+    for scale in ("odd", "sf0.001"):
+        t = report_tables(spark, data_root(scale))
+        n = t.flows.count()
+        assert t.fe.count() == n
+        assert t.fx.count() == n
+        assert dns_attribution.flows_with_dns(t.fx, t.dns_events).count() == n
+        summary = {r["status"]: r["flows"] for r in dns_attribution.dns_match_summary(t.flows, t.dns_events).collect()}
+        assert sum(summary.values()) == n
+
+
+def test_rollup_laws(spark):
+    t = report_tables(spark, data_root("sf0.001"))
+    total = t.flows.agg(F.sum("bytes")).first()[0]
+    assert t.r1h.agg(F.sum("bytes")).first()[0] == total
+    assert t.r1d.agg(F.sum("bytes")).first()[0] == total
+    assert t.r5.agg(F.sum("bytes")).first()[0] == t.c5.agg(F.sum("bytes")).first()[0]
