@@ -30,7 +30,12 @@ def enrichment_candidates(flows: DataFrame, limit: int = 500) -> DataFrame:
     """
     ends = flows.select(F.explode(F.array(F.col("src_addr"), F.col("dst_addr"))).alias("ip"), "bytes")
     totals = ends.groupBy("ip").agg(F.sum("bytes").alias("bytes"))
-    public = with_public_flag(totals, "ip", "_public").where(F.col("_public")).drop("_public")
+    # The flag is tied to the aggregated column so that the optimizer cannot push
+    # it below the aggregation: it is evaluated once per distinct address, not
+    # once per flow end.
+    flagged = with_public_flag(totals, "ip", "_public")
+    tied = F.when(F.col("_public"), F.coalesce(F.col("bytes"), F.lit(0))) >= F.lit(-(2**63)).cast("long")
+    public = flagged.where(tied).drop("_public")
     from pyspark.sql import Window
 
     order = [F.col("bytes").desc(), F.col("ip").asc()]
