@@ -36,13 +36,22 @@ def warehouse(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/flowpulse"
 
 
+# Folders created by this process; only paths inside them may be deleted.
+_CREATED_FOLDERS: set[str] = set()
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for one job run's tables."""
-    return f"{warehouse(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+    folder = f"{warehouse(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+    _CREATED_FOLDERS.add(folder)
+    return folder
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (Hadoop file system, any scheme)."""
+    """Delete a folder inside a run folder this process created (Hadoop file system,
+    any scheme); any other path is refused."""
+    if not any(path.startswith(folder + "/") for folder in _CREATED_FOLDERS):
+        raise PermissionError(f"refusing to delete {path}: not inside a folder created by this run")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -247,3 +247,14 @@ def test_rollup_laws(spark):
     assert t.r1h.agg(F.sum("bytes")).first()[0] == total
     assert t.r1d.agg(F.sum("bytes")).first()[0] == total
     assert t.r5.agg(F.sum("bytes")).first()[0] == t.c5.agg(F.sum("bytes")).first()[0]
+
+
+def test_deletion_is_refused_outside_folders_this_run_created(spark):
+    import pytest
+
+    from flowpulse.plans.storage import delete_path
+
+    outside = tempfile.mkdtemp(prefix="not-ours-")
+    with pytest.raises(PermissionError):
+        delete_path(spark, outside + "/received_date=2024-01-01")
+    assert os.path.isdir(outside)
