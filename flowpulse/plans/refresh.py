@@ -13,7 +13,6 @@ partition overwrite, which leaves every other date untouched.
 
 from __future__ import annotations
 
-import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from flowpulse.operators.rollups import BucketWindow
 from flowpulse.plans.settings import (
     ROLLUP_LOOKBACK_1D_DAYS, ROLLUP_LOOKBACK_1H_DAYS, ROLLUP_LOOKBACK_5M_HOURS, ReportPeriod, period_for,
 )
-from flowpulse.plans.storage import checkpoint_dir, new_run_folder
+from flowpulse.plans.storage import delete_path, new_run_folder, new_staging_folder
 from flowpulse.plans.tables import bucket_date, write_rollup
 
 TABLES = ["flow_rollup_5m", "flow_conversation_5m", "flow_rollup_1h", "flow_rollup_1d"]
@@ -77,12 +76,13 @@ def replace_buckets(spark: SparkSession, path: str, name: str, fresh: DataFrame,
         .select(*columns)
     )
     merged = kept.unionByName(fresh)
-    staging = f"{checkpoint_dir(spark).rstrip('/')}/flowpulse-staging/{name}-{uuid.uuid4().hex[:12]}"
+    staging = new_staging_folder(spark, name)
     write_rollup(merged, staging)
     staged = spark.read.parquet(staging).select(*columns)
     out = staged.withColumn("bucket_date", bucket_date(staged))
     (out.sortWithinPartitions("bucket_date", "bucket_start")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket_date").parquet(path))
+    delete_path(spark, staging)
 
 
 def _oldest_arrival_us(flows: DataFrame) -> int | None:

@@ -47,10 +47,17 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return folder
 
 
+def new_staging_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the checkpoint folder for intermediate rows of one step."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/flowpulse-staging/{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED_FOLDERS.add(folder)
+    return folder
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder inside a run folder this process created (Hadoop file system,
-    any scheme); any other path is refused."""
-    if not any(path.startswith(folder + "/") for folder in _CREATED_FOLDERS):
+    """Delete a folder created by this process, or a path inside one (Hadoop file
+    system, any scheme); any other path is refused."""
+    if not any(path == folder or path.startswith(folder + "/") for folder in _CREATED_FOLDERS):
         raise PermissionError(f"refusing to delete {path}: not inside a folder created by this run")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
