@@ -184,3 +184,13 @@ def test_latest_version_picks_newest_row_per_key(spark):
     df = spark.createDataFrame([("a", 1, "old"), ("a", 3, "new"), ("b", 2, "only"), ("a", 3, "new")], "k string, v int, x string")
     out = {r["k"]: (r["v"], r["x"]) for r in latest_version(df, ["k"], ["v", "x"]).collect()}
     assert out == {"a": (3, "new"), "b": (2, "only")}
+
+
+def test_readable_sizes_and_rates(spark):
+    from flowpulse.functions.numbers import readable_bits, readable_bytes
+
+    df = spark.createDataFrame([(0,), (512,), (1152,), (1536 * 1024,), (3 * 1024**4,)], "v long")
+    got = [r[0] for r in df.select(readable_bytes(F.col("v"))).collect()]
+    assert got == ["0.00 B", "512.00 B", "1.12 KiB", "1.50 MiB", "3.00 TiB"]
+    rates = [r[0] for r in df.select(readable_bits(F.col("v") * 8)).collect()]
+    assert rates == ["0.00 bps", "4.10 Kbps", "9.22 Kbps", "12.58 Mbps", "26.39 Tbps"]
