@@ -231,3 +231,27 @@ def conversations_bidirectional(c5: DataFrame) -> DataFrame:
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     ).select(*CONVERSATION_COLUMNS)
+
+
+DEVICE_COLUMNS = ["bucket_start", "src_addr", "src_name", "src_device_type", "bytes", "packets", "flows"]
+
+
+def device_rollup_from_flows(flows: DataFrame, inv_current: DataFrame, grain: str,
+                             window: BucketWindow = BucketWindow()) -> DataFrame:
+    """Per-source traffic of one grain ('5m', '1h' or '1d') straight from flows.
+
+    Equal to :func:`device_rollup` over the directed rollup of that grain (sums of
+    sums are sums, and names follow the address), but with one aggregation and
+    one shuffle instead of two.  For '5m' the flows are spread over buckets and
+    ``flows`` counts slices.
+    """
+    if grain == "5m":
+        slices = spread_flows(flows.select("received_at", "flow_start", "flow_end", "src_addr", "bytes", "packets"), window)
+        grouped = slices.groupBy("bucket_start", "src_addr").agg(
+            F.sum("slice_bytes").alias("bytes"), F.sum("slice_packets").alias("packets"), F.count(F.lit(1)).alias("flows"))
+    else:
+        bucket = floor_to(F.col("received_at"), 3600) if grain == "1h" else utc_date(F.col("received_at"))
+        grouped = flows.groupBy(bucket.alias("bucket_start"), "src_addr").agg(
+            F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"), F.count(F.lit(1)).alias("flows"))
+    named = attach_device(grouped, "src_addr", device_labels(inv_current), "src")
+    return named.select(*DEVICE_COLUMNS)

@@ -76,12 +76,12 @@ class FlowTables:
 
     @cached_property
     def device_5m(self) -> DataFrame:
-        return rollups.device_rollup(self.r5)
+        return rollups.device_rollup_from_flows(self.flows, self.inv_current, "5m", self.window)
 
     @cached_property
     def device_1h(self) -> DataFrame:
-        return rollups.device_rollup(self.r1h)
+        return rollups.device_rollup_from_flows(self.flows, self.inv_current, "1h")
 
     @cached_property
     def device_1d(self) -> DataFrame:
-        return rollups.device_rollup(self.r1d)
+        return rollups.device_rollup_from_flows(self.flows, self.inv_current, "1d")

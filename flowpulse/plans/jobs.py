@@ -167,6 +167,17 @@ def conversations_bidirectional(spark: SparkSession, root: str, period: ReportPe
 
 # --- baselines ------------------------------------------------------------
 
+def _last_hour_device_5m(t: FlowTables, as_of) -> DataFrame:
+    """Per-source five-minute rows of buckets in [as_of - 1 h, as_of] only."""
+    from datetime import timedelta
+
+    from flowpulse.functions.timeparts import parse_instant
+
+    now = parse_instant(as_of)
+    window = t.window.narrowed(now - timedelta(hours=1), now + timedelta(microseconds=1))
+    return rollups.device_rollup_from_flows(t.flows, t.inv_current, "5m", window)
+
+
 def _last_hour_r5(t: FlowTables, as_of) -> DataFrame:
     """Five-minute rollup rows of buckets in [as_of - 1 h, as_of] only."""
     from datetime import timedelta
@@ -248,7 +259,7 @@ def recent_top_devices(spark: SparkSession, root: str, period: ReportPeriod | No
     """The ten internal devices that sent the most in the last hour."""
     p = _period(spark, period)
     t = _baseline_tables(spark, root, p)
-    return baselines.recent_top_devices(rollups.device_rollup(_last_hour_r5(t, p.baseline_as_of)), p.baseline_as_of)
+    return baselines.recent_top_devices(_last_hour_device_5m(t, p.baseline_as_of), p.baseline_as_of)
 
 
 # --- reports --------------------------------------------------------------
@@ -388,7 +399,9 @@ def throughput_series(spark: SparkSession, root: str, period: ReportPeriod | Non
 def source_throughput_series(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Sent bit rate per five-minute bucket of the last day for the drill-down device."""
     p, t = _rt(spark, root, period)
-    return series.source_throughput_series(rollups.device_rollup(t.r5_between(p.day_since, p.until)), p.day_since, p.until, p.device)
+    day = t.window.narrowed(p.day_since, p.until)
+    return series.source_throughput_series(rollups.device_rollup_from_flows(t.flows, t.inv_current, "5m", day),
+                                            p.day_since, p.until, p.device)
 
 
 def packet_rate_series(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:

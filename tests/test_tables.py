@@ -258,3 +258,12 @@ def test_deletion_is_refused_outside_folders_this_run_created(spark):
     with pytest.raises(PermissionError):
         delete_path(spark, outside + "/received_date=2024-01-01")
     assert os.path.isdir(outside)
+
+
+def test_device_rollups_from_flows_equal_the_two_step_form(spark):
+    t = report_tables(spark, data_root("odd"))
+    pairs = [("5m", t.r5), ("1h", t.r1h), ("1d", t.r1d)]
+    for grain, rollup in pairs:
+        direct = rollups.device_rollup_from_flows(t.flows, t.inv_current, grain, t.window)
+        two_step = rollups.device_rollup(rollup)
+        assert sorted(tuple(r) for r in direct.collect()) == sorted(tuple(r) for r in two_step.collect()), grain
