@@ -267,3 +267,20 @@ def test_device_rollups_from_flows_equal_the_two_step_form(spark):
         direct = rollups.device_rollup_from_flows(t.flows, t.inv_current, grain, t.window)
         two_step = rollups.device_rollup(rollup)
         assert sorted(tuple(r) for r in direct.collect()) == sorted(tuple(r) for r in two_step.collect()), grain
+
+
+def test_baseline_report_sections(spark):
+    import json
+
+    from flowpulse.plans import report_jobs
+
+    root = data_root("sf0.01")
+    rows = report_jobs.baseline_report(spark, root).collect()
+    sections = {}
+    for r in rows:
+        sections.setdefault(r["section"], []).append(json.loads(r["row"]))
+    assert {"coverage", "rollup_health", "risk"} <= set(sections)
+    risk = sections["risk"][0]
+    want = jobs.baseline_risk(spark, root).collect()[0].asDict()
+    assert risk == want
+    assert len(sections["rollup_health"]) == 4
