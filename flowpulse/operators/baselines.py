@@ -14,9 +14,12 @@ from flowpulse.functions.addresses import is_internal
 from flowpulse.functions.numbers import safe_ratio
 from flowpulse.functions.timeparts import epoch_micros, parse_instant, ts_lit
 
+# A baseline is mature with at least this many buckets behind it.
 MIN_BUCKETS = 3
+# A new port or destination carries real traffic above 1 MiB or from 10 flows on.
 SIGNIFICANT_BYTES = 1_048_576
 SIGNIFICANT_FLOWS = 10
+# Volume anomaly: bytes above the greatest of 2 x p95, 3 x mean and this floor.
 ANOMALY_FLOOR_BYTES = 100_000_000
 
 

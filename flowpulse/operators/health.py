@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from flowpulse.functions.timeparts import date_as_timestamp, seconds_between, ts_lit
 
+# Ingest is stale when the newest arrival is more than 5 minutes old.
 STALE_LAG_SECONDS = 300
+# The 5-minute rollup is healthy while its newest bucket is at most 15 minutes old.
 ROLLUP_STALE_SECONDS = 900
 
 

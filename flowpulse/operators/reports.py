@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowpulse.functions.addresses import is_internal
-from flowpulse.functions.timeparts import epoch_micros, seconds_between, ts_lit
+from flowpulse.functions.timeparts import epoch_micros, ts_lit
 from flowpulse.operators.enrich import label_addresses
 
+# Destination ports of standard services (HTTP, HTTPS, DNS, NTP, SSH); others are "non-standard".
 STANDARD_PORTS = [80, 443, 53, 123, 22]
+# 500 MiB: a top outbound conversation above this is signalled as a large transfer.
 LARGE_TRANSFER_BYTES = 524_288_000
-STALE_LAG_SECONDS = 300
 
 def totals() -> list:
     """sum(bytes), sum(packets) and count(*) AS flows."""
@@ -285,6 +286,7 @@ def flow_signals(overview: DataFrame, health: DataFrame, large: DataFrame, nonst
     return out
 
 
+# Risk points per signal; observations weigh nothing and the sum is capped at 100.
 SIGNAL_WEIGHTS = {"no_flows": 20, "ingestion_stale": 25, "no_exporter": 40, "large_outbound_transfer": 5}
 
 

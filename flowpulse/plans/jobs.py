@@ -10,13 +10,12 @@ Jobs that maintain a table write it under a new run folder of the warehouse
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowpulse.operators import addresses, baselines, dimensions, dns_attribution, enrich, health, reports, rollups, series
+from flowpulse.operators import addresses, baselines, dimensions, dns_attribution, health, reports, rollups, series
 from flowpulse.plans.context import FlowTables
-from flowpulse.plans.settings import DEFAULT_PERIOD, ReportPeriod, period_for
+from flowpulse.plans.settings import ReportPeriod, period_for
 from flowpulse.plans.storage import new_run_folder
-from flowpulse.sources import dns, tables
+from flowpulse.sources import tables
 from flowpulse.sources.tables import FLOW_COLUMNS
 
 
