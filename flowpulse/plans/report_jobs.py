@@ -25,6 +25,8 @@ def sections_as_json(sections: dict[str, DataFrame]) -> DataFrame:
 
 
 def export_json(df: DataFrame, path: str) -> None:
+    """Write report rows as one JSON-lines file.  Report sections are one-row
+    summaries and top-n lists, so their total size is bounded by the section limits."""
     df.coalesce(1).write.mode("errorifexists").json(path)
 
 

@@ -31,11 +31,12 @@ def write_flow_table(flows: DataFrame, path: str, mode: str = "append") -> None:
     """Append flow records partitioned by ``received_date`` (UTC), sorted within
     files by (received_at, src, dst, dst_port) so time and address filters skip row groups."""
     out = flows.withColumn("received_date", utc_date(F.col("received_at")))
-    out.sortWithinPartitions(*FLOW_SORT).write.mode(mode).partitionBy("received_date").parquet(path)
+    # The partition column leads the local sort; otherwise the writer re-sorts by it alone.
+    out.sortWithinPartitions("received_date", *FLOW_SORT).write.mode(mode).partitionBy("received_date").parquet(path)
 
 
 def write_dns_table(dns_events: DataFrame, path: str, mode: str = "append") -> None:
     """Append normalised DNS events partitioned by ``event_date``, sorted by client,
     answer and time (the as-of join's access order)."""
     out = dns_events.withColumn("event_date", utc_date(F.col("event_time")))
-    out.sortWithinPartitions("client_ip", "answer_ip", "event_time").write.mode(mode).partitionBy("event_date").parquet(path)
+    out.sortWithinPartitions("event_date", "client_ip", "answer_ip", "event_time").write.mode(mode).partitionBy("event_date").parquet(path)
