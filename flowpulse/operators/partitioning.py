@@ -1,0 +1,20 @@
+"""Input parallelism for expansion-heavy operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def ensure_parallel(df: DataFrame) -> DataFrame:
+    """Round-robin split ``df`` when it has fewer partitions than the session has cores.
+
+    A small input stored as a few large row groups is otherwise spread by a few
+    tasks.  Large inputs already have many more scan tasks than cores, so they are
+    returned unchanged and no shuffle is added.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if parts < cores else df

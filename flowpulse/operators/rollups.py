@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from flowpulse.functions.numbers import half_even_share
 from flowpulse.functions.timeparts import epoch_micros, floor_to, utc_date
 from flowpulse.operators.enrich import attach_device, device_labels
+from flowpulse.operators.partitioning import ensure_parallel
 
 BUCKET_SECONDS = 300
 DIRECTED_KEY = ["bucket_start", "src_addr", "dst_addr", "proto", "dst_port"]
@@ -93,7 +94,7 @@ def spread_flows(flows: DataFrame, window: BucketWindow = BucketWindow(), size:
     if hi_bound is not None:
         hi_ts = F.timestamp_seconds(F.lit(hi_bound + size))
         df = df.where((F.col("flow_start") < hi_ts) | (F.col("received_at") < hi_ts))
-    df = flow_interval(df)
+    df = flow_interval(ensure_parallel(df))
     if keep_subsecond:
         df = df.withColumn("_e", F.greatest(F.col("_e"), F.col("_s") + 1))
     first_bucket = F.col("_s") - F.pmod(F.col("_s"), F.lit(size))
