@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flowpulse.llm.batches import SPANS, map_texts
 from flowpulse.llm.boosting import BoostedTrees
+from flowpulse.llm.samples import pick, sample_by_hash
 from flowpulse.llm.spans import Span
 
 KINDS = ("email", "ip", "card", "phone")
@@ -162,7 +163,7 @@ def lowest_precise(scores: np.ndarray, labels: np.ndarray) -> float:
 def train_selector(docs: DataFrame, doc_id: str, text: str) -> SpanSelector:
     """Trees from a bounded sample: the documents with the smallest id hashes, whole texts, and their candidates."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    chosen = rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    chosen = [row.doc_id for row in sample_by_hash(rows.select("doc_id").distinct(), SAMPLE_DOCUMENTS).collect()]
     matrix = ("array<array<double>>", pa.list_(pa.list_(pa.float64())))
 
     def labelled(content: str | None) -> list[list[float]]:
@@ -172,7 +173,7 @@ def train_selector(docs: DataFrame, doc_id: str, text: str) -> SpanSelector:
         told = [(c, known_label(content, c, strict)) for c in sorted({*strict, *candidates(content)})]
         return [[*map(float, features(content, c)), float(label)] for c, label in told if label is not None]
 
-    found = map_texts(rows.join(F.broadcast(chosen), "doc_id", "left_semi"), {"rows": matrix}, lambda: lambda texts: {"rows": [labelled(t) for t in texts]})
+    found = map_texts(pick(rows, chosen), {"rows": matrix}, lambda: lambda texts: {"rows": [labelled(t) for t in texts]})
     taken = found.select("doc_id", F.posexplode("rows")).orderBy(F.xxhash64("doc_id", "pos"), "doc_id", "pos").limit(SAMPLE_CANDIDATES).select("col").collect()
     width = len(features("", ("email", 0, 0))) + 1
     return SpanSelector(np.array([r[0] for r in taken], dtype=float).reshape(-1, width))

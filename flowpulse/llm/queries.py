@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowpulse.llm import decontaminate, personal_data, secrets, token_counts
+from flowpulse.llm import decontaminate, language, personal_data, quality, secrets, token_counts
+from flowpulse.llm.samples import fold_of
 from flowpulse.plans import storage
 
 
@@ -61,3 +62,18 @@ def find_contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which items."""
     found = decontaminate.find_benchmark_text(table(spark, root, "documents"), table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; the labels of one document in five stay unseen, to measure the scores on."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    model = quality.fit_quality(docs, labels.where(fold_of("doc_id", 5) != 0))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", (fold_of("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def identify_document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; one in four is not learned from, to measure the predictions on."""
+    docs = table(spark, root, "documents")
+    model = language.fit_languages(docs.where(fold_of("doc_id", 4) != 2))
+    return language.identify_languages(docs, model).select("doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
