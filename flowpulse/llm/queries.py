@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowpulse.llm import decontaminate, language, personal_data, quality, secrets, token_counts
+from flowpulse.llm import decontaminate, language, mixing, personal_data, quality, secrets, token_counts
 from flowpulse.llm.samples import fold_of
 from flowpulse.plans import storage
 
@@ -77,3 +77,9 @@ def identify_document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     model = language.fit_languages(docs.where(fold_of("doc_id", 4) != 2))
     return language.identify_languages(docs, model).select("doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def mix_document_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document the mix of all sources takes, beside its source's size and target."""
+    documents, mix = mixing.mix_sources(table(spark, root, "documents"))
+    return mixing.taken_words(documents, mix).select("doc_id", "size", "source_size", "target", "taken")
