@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowpulse.llm import decontaminate, language, mixing, personal_data, quality, secrets, token_counts
+from flowpulse.llm import credentials, decontaminate, language, mixing, near_texts, near_vectors, personal_data, quality, token_counts
 from flowpulse.llm.samples import fold_of
 from flowpulse.plans import storage
 
@@ -46,8 +46,8 @@ def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def find_document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document: counts and digest of the fixed formats, and all spans."""
-    found = secrets.find_secrets(table(spark, root, "documents"))
-    everything = in_order(F.concat("fixed", "guessed"), secrets.KINDS, start_first=True)
+    found = credentials.find_secrets(table(spark, root, "documents"))
+    everything = in_order(F.concat("fixed", "guessed"), credentials.KINDS, start_first=True)
     return found.select("doc_id", *(count_of(k, "fixed") for k in ("assign", "access", "hex")), F.sha2(spelled("fixed"), 256).alias("base_sha256"), spelled(everything).alias("spans"))
 
 
@@ -83,3 +83,13 @@ def mix_document_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix of all sources takes, beside its source's size and target."""
     documents, mix = mixing.mix_sources(table(spark, root, "documents"))
     return mixing.taken_words(documents, mix).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def group_near_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates of every document, and whether it is the one to keep."""
+    return near_texts.group_near_texts(table(spark, root, "documents"))
+
+
+def group_near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every embedding among those of its label with a cosine of at least 0.98."""
+    return near_vectors.near_vectors(table(spark, root, "embeddings"))
