@@ -158,7 +158,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repe
     start = F.greatest(F.col("block") * block_words - F.col("begin"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("begin"), F.col("size"))
     parts = parts.select("number", "block", "begin", "doc_id", start.alias("first"), (end - start).alias("words"))
-    return placed, filled.join(parts, ["number", "block"]).select("shard", "slot", "number", "begin", "doc_id", "first", "words")
+    return placed, filled.join(parts.hint("merge"), ["number", "block"]).select("shard", "slot", "number", "begin", "doc_id", "first", "words")
 
 
 def taken_words(documents: DataFrame, mix: DataFrame) -> DataFrame:
