@@ -30,6 +30,24 @@ def parse_quotes(text: str) -> Column:
     return F.transform(F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), "\r?\n"), parsed)
 
 
+def climb(paths: DataFrame) -> DataFrame:
+    """``paths`` (thread, turn, reply_to, up, depth) with up moved to the first message, and depth counted on the way.
+
+    Each round doubles the steps, so very long conversations take few rounds; messages that have arrived wait.
+    """
+    columns = ["thread", "turn", "reply_to", "up", "depth"]
+    moving = stored(paths, "reply-paths")
+    arrived = moving.where("up = turn")
+    moving = moving.where("up <> turn")
+    while not moving.isEmpty():
+        above = arrived.withColumn("done", F.lit(True)).union(moving.withColumn("done", F.lit(False)))
+        above = above.select("thread", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), "done")
+        climbed = stored(moving.join(above, ["thread", "up"]).select("thread", "turn", "reply_to", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "done"), "reply-paths")
+        arrived = arrived.union(climbed.where("done").select(columns))
+        moving = climbed.where("not done").select(columns)
+    return arrived
+
+
 def link_replies(messages: DataFrame, thread: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """The messages as conversations: thread, turn, role, text without quotes, reply_to, first_turn and depth.
 
@@ -48,13 +66,8 @@ def link_replies(messages: DataFrame, thread: str = "conv_id", order: str = "tur
     votes = quoted.join(first, ["thread", "said"]).where("origin < turn").groupBy("thread", "turn", "origin").agg(F.sum("size").alias("size"))
     replies = votes.groupBy("thread", "turn").agg(F.max(F.struct("size", "origin"))["origin"].alias("reply_to"))
 
-    paths = stored(parsed.select("thread", "turn").join(replies, ["thread", "turn"], "left").select("thread", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("up"), F.col("reply_to").isNotNull().cast("long").alias("depth")), "reply-paths")
-    while True:
-        above = paths.select("thread", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        climbed = stored(paths.join(above, ["thread", "up"]).select("thread", "turn", "reply_to", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("next") != F.col("up")).alias("moved")), "reply-paths")
-        paths = climbed.drop("moved")
-        if climbed.where("moved").isEmpty():
-            break
+    start = parsed.select("thread", "turn").join(replies, ["thread", "turn"], "left")
+    paths = climb(start.select("thread", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("up"), F.col("reply_to").isNotNull().cast("long").alias("depth")))
 
     own = F.trim(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n"))
     return parsed.select("thread", "turn", "role", own.alias("text")).join(paths, ["thread", "turn"]).select("thread", "turn", "role", "text", "reply_to", F.col("up").alias("first_turn"), "depth")
