@@ -28,6 +28,8 @@ RUN, SIMILARITY = 5, 0.8
 SKETCHES, PICKS = 16, 3
 #: Texts of a bucket that are all compared with each other; texts that travel to a common partner at a time.
 LEAF, PORTION = 16, 256
+#: Further sketches that divide a larger bucket.
+DIVISIONS = 3
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SKETCHES).astype(np.uint64)
 
@@ -127,15 +129,39 @@ def aligned_pairs(candidates: DataFrame, texts: DataFrame, similarity: float) ->
     return rows.repartition("a", "portion").sortWithinPartitions("a", "portion", "member").mapInArrow(align, f"a {kind}, b {kind}")
 
 
+def pairs_between_groups(level: DataFrame, groups: DataFrame) -> DataFrame:
+    """Candidates (a, b) of different ``groups`` in the buckets of ``level`` (bucket, rep, place, keys)."""
+
+    def mixed(rows: DataFrame) -> DataFrame:
+        """Rows of buckets with several groups, with the bucket's size and one member by chance."""
+        chance = F.min_by(F.struct("rep", "group"), F.xxhash64("rep", "bucket")).alias("head")
+        sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"), chance)
+        return rows.join(sizes.where("least <> most").select("bucket", "n", "head"), "bucket")
+
+    grouped = level.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left").withColumn("group", F.coalesce("component", "rep"))
+    whole = stored(mixed(grouped.drop("component")), "open-buckets")
+    further = [F.element_at("keys", (F.col("place") + k) % SKETCHES + 1) for k in range(1, DIVISIONS + 1)]
+    parts = F.array(*(F.xxhash64("bucket", *further[:k]) for k in range(1, DIVISIONS + 1)))
+    divided = stored(mixed(whole.where(F.col("n") > LEAF).select("rep", "group", F.explode(parts).alias("bucket"))), "bucket-parts")
+    buckets = whole.select("bucket", "n", "head", "rep", "group").union(divided.select("bucket", "n", "head", "rep", "group"))
+
+    small = buckets.where(F.col("n") <= LEAF).select("bucket", F.col("rep").alias("a"), "group")
+    other = small.select("bucket", F.col("a").alias("b"), F.col("group").alias("other"))
+    within = small.join(other, "bucket").where("group <> other and a < b").select("a", "b")
+    large = buckets.where((F.col("n") > LEAF) & (F.col("group") != F.col("head.group"))).select(F.col("head.rep").alias("a"), F.col("rep").alias("b"))
+    return within.union(large).distinct()
+
+
 def group_near_texts(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, group_id (the smallest doc_id of its group) and kept (whether that is the row itself) for every row.
 
     Documents whose runs of five words align to at least ``similarity`` are in one group, and so are copies, which may
     differ in letter case and punctuation; copies are compared once. A null text is alone. Ids should be distinct.
 
-    Texts that share a sketch form a bucket. All of them are compared with one member, and in buckets of up to LEAF texts
-    with each other. Larger buckets are divided by a further sketch, again and again, so that the closest texts meet;
-    texts already in one group aren't compared. No bucket is cut off, and no group is gathered in one task.
+    Texts that share a sketch form a bucket. First, all of them are compared with its first member. Then buckets that still
+    hold several groups are searched for links between these: small ones in full, larger ones after dividing them by further
+    sketches, so that the closest texts meet, and each part against one more member. No bucket is cut off, and no group is
+    gathered in one task.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
 
@@ -153,26 +179,11 @@ def group_near_texts(docs: DataFrame, similarity: float = SIMILARITY, doc_id: st
     level = stored(sketched.join(met, "bucket"), "text-buckets")
     texts = stored(rows.join(level.select(F.col("rep").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi").select(F.col("doc_id").alias("rep"), "text").dropDuplicates(["rep"]), "bucket-texts")
 
-    links = groups = None
-    for depth in range(1, SKETCHES + 1):
-        if groups is not None:
-            level = level.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
-        state = level.withColumn("group", F.coalesce("component", "rep") if groups is not None else F.col("rep"))
-        member = F.struct("rep", "group")
-        mixed = state.groupBy("bucket").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"), F.min_by(member, F.xxhash64("rep", F.lit(depth))).alias("head")).where("least <> most")
-        open_ = stored(state.join(mixed.select("bucket", "n", "head"), "bucket").select("bucket", "n", "head", "rep", "group", "place", "keys"), "open-buckets")
-        small = open_.where(F.col("n") <= LEAF).select("bucket", "rep", "group")
-        other = small.select("bucket", F.col("rep").alias("b"), F.col("group").alias("other"))
-        within = small.join(other, "bucket").where((F.col("group") != F.col("other")) & (F.col("rep") < F.col("b"))).select(F.col("rep").alias("a"), "b")
-        large = open_.where(F.col("n") > LEAF)
-        candidates = within.union(large.where(F.col("group") != F.col("head.group")).select(F.col("head.rep").alias("a"), F.col("rep").alias("b")))
-        found = stored(aligned_pairs(stored(candidates.distinct(), "text-pairs"), texts, similarity), "text-links")
-        links = found if links is None else links.union(found)
-        groups = linked_groups(links)
-        if large.isEmpty():
-            break
-        following = F.element_at("keys", (F.col("place") + depth) % SKETCHES + 1)
-        level = large.select("rep", "keys", "place", F.xxhash64("bucket", following).alias("bucket"))
+    heads = level.groupBy("bucket").agg(F.min("rep").alias("a"))
+    first = level.join(heads, "bucket").where("a <> rep").select("a", F.col("rep").alias("b")).distinct()
+    links = stored(aligned_pairs(stored(first, "text-pairs"), texts, similarity), "text-links")
+    second = stored(pairs_between_groups(level, linked_groups(links)), "text-pairs")
+    groups = linked_groups(links.union(stored(aligned_pairs(second, texts, similarity), "text-links")))
 
     reps = classes.select("content", "rep").join(groups, F.col("rep") == F.col("node"), "left").select("content", F.coalesce("component", "rep").alias("group_id"))
     grouped = classed.select("doc_id", "content").join(reps, "content", "left")

@@ -69,5 +69,5 @@ def link_replies(messages: DataFrame, thread: str = "conv_id", order: str = "tur
     start = parsed.select("thread", "turn").join(replies, ["thread", "turn"], "left")
     paths = climb(start.select("thread", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("up"), F.col("reply_to").isNotNull().cast("long").alias("depth")))
 
-    own = F.trim(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n"))
+    own = F.regexp_replace(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n"), r"^\s+|\s+$", "")
     return parsed.select("thread", "turn", "role", own.alias("text")).join(paths, ["thread", "turn"]).select("thread", "turn", "role", "text", "reply_to", F.col("up").alias("first_turn"), "depth")
