@@ -12,6 +12,7 @@ import hashlib
 import zlib
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -139,11 +140,12 @@ def pairs_between_groups(level: DataFrame, groups: DataFrame) -> DataFrame:
         return rows.join(sizes.where("least <> most").select("bucket", "n", "head"), "bucket")
 
     grouped = level.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left").withColumn("group", F.coalesce("component", "rep"))
-    whole = stored(mixed(grouped.drop("component")), "open-buckets")
-    further = [F.element_at("keys", (F.col("place") + k) % SKETCHES + 1) for k in range(1, DIVISIONS + 1)]
-    parts = F.array(*(F.xxhash64("bucket", *further[:k]) for k in range(1, DIVISIONS + 1)))
-    divided = stored(mixed(whole.where(F.col("n") > LEAF).select("rep", "group", F.explode(parts).alias("bucket"))), "bucket-parts")
-    buckets = whole.select("bucket", "n", "head", "rep", "group").union(divided.select("bucket", "n", "head", "rep", "group"))
+    parts = [stored(mixed(grouped.drop("component")), "open-buckets")]
+    for division in range(1, DIVISIONS + 1):
+        further = F.element_at("keys", (F.col("place") + division) % SKETCHES + 1)
+        smaller = parts[-1].where(F.col("n") > LEAF).select(F.xxhash64("bucket", further).alias("bucket"), "rep", "place", "keys", "group")
+        parts.append(stored(mixed(smaller), "open-buckets"))
+    buckets = reduce(DataFrame.union, (part.select("bucket", "n", "head", "rep", "group") for part in parts))
 
     small = buckets.where(F.col("n") <= LEAF).select("bucket", F.col("rep").alias("a"), "group")
     other = small.select("bucket", F.col("a").alias("b"), F.col("group").alias("other"))
