@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
+IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 
 # IPv4 ranges that are not globally routable: (first address, prefix length).
 # Private-use, "this network", loopback, link-local, IETF protocol assignments,
@@ -90,8 +90,16 @@ def _ipv4_public(value: Column) -> Column:
 
 _HEX = "[0-9A-Fa-f]{1,4}"
 # Full form, or a compressed form with a single '::'; each side holds hex groups.
-IPV6_FULL = rf"^({_HEX}:){{7}}{_HEX}$"
-IPV6_COMPRESSED = rf"^(({_HEX}:)*{_HEX})?::(({_HEX}:)*{_HEX})?$"
+IPV6_FULL = rf"^({_HEX}:){{7}}{_HEX}\z"
+IPV6_COMPRESSED = rf"^(({_HEX}:)*{_HEX})?::(({_HEX}:)*{_HEX})?\z"
+_DOTTED_TAIL = rf"^([0-9A-Fa-f:]*:)({_OCTET}(?:\.{_OCTET}){{3}})\z"
+
+
+def without_dotted_tail(addr: Column) -> Column:
+    """An IPv6 text whose last two groups are written as IPv4 with these as groups; any other text unchanged."""
+    value = ipv4_value(F.regexp_extract(addr, _DOTTED_TAIL, 2))
+    groups = F.concat_ws(":", F.hex(F.shiftright(value, 16)), F.hex(value.bitwiseAND(0xFFFF)))
+    return F.when(value.isNotNull(), F.concat(F.regexp_extract(addr, _DOTTED_TAIL, 1), groups)).otherwise(addr)
 
 
 def hextets(addr: Column) -> Column:
@@ -126,7 +134,9 @@ def _ipv6_public(hx: Column) -> Column:
 
 
 def is_valid_ipv6(addr: Column) -> Column:
-    return addr.rlike(IPV6_FULL) | (addr.rlike(IPV6_COMPRESSED) & ~addr.contains(":::"))
+    """Eight groups, or at most seven around one "::"."""
+    groups = F.size(F.filter(F.split(addr, ":"), lambda group: group != ""))
+    return addr.rlike(IPV6_FULL) | (addr.rlike(IPV6_COMPRESSED) & ~addr.contains(":::") & (groups <= 7))
 
 
 def with_public_flag(df: DataFrame, addr: str, out: str = "is_public") -> DataFrame:
@@ -136,8 +146,8 @@ def with_public_flag(df: DataFrame, addr: str, out: str = "is_public") -> DataFr
     the many range comparisons share one parse (and one generated-code method).
     """
     a = F.col(addr)
-    staged = df.withColumn("_ipv4", ipv4_value(a)).withColumn(
-        "_ipv6", F.when(F.col("_ipv4").isNull() & is_valid_ipv6(a), hextets(a))
+    staged = df.withColumn("_ipv4", ipv4_value(a)).withColumn("_text6", without_dotted_tail(a)).withColumn(
+        "_ipv6", F.when(F.col("_ipv4").isNull() & is_valid_ipv6(F.col("_text6")), hextets(F.col("_text6")))
     )
     flag = F.coalesce(
         F.when(F.col("_ipv4").isNotNull(), _ipv4_public(F.col("_ipv4")))
@@ -145,4 +155,4 @@ def with_public_flag(df: DataFrame, addr: str, out: str = "is_public") -> DataFr
         .otherwise(F.lit(False)),
         F.lit(False),
     )
-    return staged.withColumn(out, flag).drop("_ipv4", "_ipv6")
+    return staged.withColumn(out, flag).drop("_ipv4", "_text6", "_ipv6")

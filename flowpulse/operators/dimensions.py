@@ -24,11 +24,11 @@ def latest_version(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
 
 def inventory_current(device_inventory: DataFrame) -> DataFrame:
     """One row per non-empty ip: attributes of its newest row (ties: greatest mac,
-    then source, then the remaining columns), greatest last_seen over all its rows
+    then source, then the remaining attributes), greatest last_seen over all its rows
     and latest_updated_at."""
     inv = device_inventory.where(F.col("ip") != "")
     order = ["updated_at", "mac", "source", "name", "hostname", "vendor", "device_type", "network",
-             "site_id", "site_name", "last_seen", "raw_json"]
+             "site_id", "site_name"]
     newest = F.max(F.struct(*[F.col(c).alias(c) for c in order]))
     return (
         inv.groupBy("ip")

@@ -42,10 +42,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_rollup(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+def read_rollup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The stored table, or None before its first refresh; with its schema given, it may be empty."""
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("bucket_date", T.DateType())])).parquet(path)
 
 
 def scope_frame(spark: SparkSession, name: str, start_us: int, end_us: int) -> DataFrame:
@@ -63,7 +64,7 @@ def replace_buckets(spark: SparkSession, path: str, name: str, fresh: DataFrame,
     """Replace the buckets listed in ``scope`` of the table at ``path`` by ``fresh``."""
     columns = COLUMNS[name]
     fresh = fresh.select(*columns)
-    existing = read_rollup(spark, path, name)
+    existing = read_rollup(spark, path, fresh.schema)
     if existing is None:
         write_rollup(fresh, path)
         return
@@ -85,10 +86,10 @@ def replace_buckets(spark: SparkSession, path: str, name: str, fresh: DataFrame,
     delete_path(spark, staging)
 
 
-def _oldest_arrival_us(flows: DataFrame) -> int | None:
-    """Epoch microseconds of the oldest stored arrival (one aggregated number)."""
-    value = flows.agg(F.min(F.unix_micros("received_at")).alias("m")).first()["m"]
-    return None if value is None else int(value)
+def _oldest_us(flows: DataFrame) -> tuple[int | None, int | None]:
+    """Epoch microseconds of the oldest stored arrival and of the oldest start of a stored flow's interval."""
+    row = rollups.flow_interval(flows).agg(F.min(F.unix_micros("received_at")), F.min(F.unix_micros("interval_start"))).first()
+    return row[0], row[1]
 
 
 def refresh_rollups(spark: SparkSession, flows: DataFrame, inv_current: DataFrame, table_root: str, as_of,
@@ -98,14 +99,15 @@ def refresh_rollups(spark: SparkSession, flows: DataFrame, inv_current: DataFram
     ``as_of`` and replace them; return each table's state.
 
     The window start is ``as_of`` minus the look-back, floored to the bucket size,
-    but never before the bucket of the oldest stored arrival, so buckets whose
-    raw flows have expired are kept.  Five-minute inputs are the flows whose
+    but never before the oldest bucket that the stored flows reach (by arrival for
+    hours and days, by their interval for five minutes), so buckets whose raw flows
+    have expired are kept.  Five-minute inputs are the flows whose
     interval overlaps the window.  ``bucket_end`` (exclusive) optionally caps the
     five-minute buckets, e.g. at the end of the period the tables describe.
     """
     now_us = epoch_micros(as_of)
     flows = flows.where(F.col("received_at") <= ts_lit(as_of))
-    oldest = _oldest_arrival_us(flows)
+    oldest_arrival, oldest_start = _oldest_us(flows)
     lookback = {
         "flow_rollup_5m": timedelta(hours=hours_5m), "flow_conversation_5m": timedelta(hours=hours_5m),
         "flow_rollup_1h": timedelta(days=days_1h), "flow_rollup_1d": timedelta(days=days_1d),
@@ -115,6 +117,7 @@ def refresh_rollups(spark: SparkSession, flows: DataFrame, inv_current: DataFram
         size_us = BUCKET_SIZE[name] * 1_000_000
         start_us = now_us - int(lookback[name].total_seconds()) * 1_000_000
         start_us -= start_us % size_us
+        oldest = oldest_start if name in ("flow_rollup_5m", "flow_conversation_5m") else oldest_arrival
         if oldest is not None:
             start_us = max(start_us, oldest - oldest % size_us)
         start = ts_lit_us(start_us)
@@ -138,9 +141,10 @@ def table_states(spark: SparkSession, table_root: str, names: list[str] = TABLES
     """rows, first and last bucket and bytes of each stored rollup table."""
     frames = {}
     for name in names:
-        existing = read_rollup(spark, f"{table_root}/{name}", name)
+        bucket = T.DateType() if name == "flow_rollup_1d" else T.TimestampType()
+        schema = T.StructType([T.StructField("bucket_start", bucket), T.StructField("bytes", T.LongType())])
+        existing = read_rollup(spark, f"{table_root}/{name}", schema)
         if existing is None:
-            schema = T.StructType([T.StructField("bucket_start", T.TimestampType()), T.StructField("bytes", T.LongType())])
             existing = spark.createDataFrame([], schema)
         frames[name] = existing.select("bucket_start", "bytes")
     return health.rollup_health(frames)

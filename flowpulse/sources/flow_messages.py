@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowpulse.functions.json_text import STRICT, is_one_object
+
 from flowpulse.sources.tables import FLOW_COLUMNS
 
 TIME_FIELDS = ["time_received_ns", "time_flow_start_ns", "time_flow_end_ns"]
@@ -43,7 +45,7 @@ def _field_problem(name: str) -> F.Column:
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(v.startswith("-"), F.lit(f"{name}: negative"))
-        .when(~v.rlike(r"^[0-9]+$"), F.lit(f"{name}: not an integer"))
+        .when(~v.rlike(r"^[0-9]+\z"), F.lit(f"{name}: not an integer"))
         .when(~_digits_within(v, limit), F.lit(f"{name}: out of range"))
     )
 
@@ -51,9 +53,9 @@ def _field_problem(name: str) -> F.Column:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Adds ``_m`` (the message fields as text) and ``reason`` (NULL when valid)."""
     parsed = messages.withColumn(
-        "_m", F.from_json(F.col("value"), RAW_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+        "_m", F.from_json(F.col("value"), RAW_SCHEMA, STRICT)
     )
-    is_object = F.trim(F.col("value")).startswith("{")
+    is_object = is_one_object(F.col("value"))
     reason = F.when(F.col("value").isNull() | ~is_object | F.col("_m").isNull() | F.col("_m._corrupt").isNotNull(),
                     F.lit("not a complete JSON object"))
     for name in NUMERIC_FIELDS:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowpulse.functions.json_text import STRICT, is_one_object
+
 PAGE_SCHEMA = T.StructType([
     T.StructField("data", T.ArrayType(T.StringType())),
     T.StructField("_corrupt", T.StringType()),
@@ -57,11 +59,15 @@ def first_usable(*cols: F.Column) -> F.Column:
     return F.coalesce(*[usable(c) for c in cols], F.lit(""))
 
 
+#: First second after the year 9999, the last that timestamps are written with.
+END_OF_TIME = 253_402_300_800
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds ``_page`` (parsed body) and ``page_ok`` (a complete object with an array ``data``)."""
-    is_object = F.trim(F.col("body")).startswith("{")
+    is_object = is_one_object(F.col("body"))
     parsed = pages.withColumn(
-        "_page", F.from_json(F.col("body"), PAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+        "_page", F.from_json(F.col("body"), PAGE_SCHEMA, STRICT)
     )
     ok = is_object & F.col("_page").isNotNull() & F.col("_page._corrupt").isNull() & F.col("_page.data").isNotNull()
     return parsed.withColumn("page_ok", F.coalesce(ok, F.lit(False)))
@@ -88,13 +94,17 @@ def flatten_inventory_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_last_seen(text: F.Column) -> F.Column:
-    """Epoch seconds or milliseconds (above 10^10), or ISO-8601 text; else the epoch.
-    Whole seconds."""
-    number = F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.cast("double"))
-    secs = F.when(number > 1e10, number / 1000).otherwise(number)
+    """Epoch seconds or milliseconds (above 10^10), or ISO-8601 text, UTC if without offset;
+    else the epoch, also for numbers beyond the year 9999.  Whole seconds."""
+    number = F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?([eE]\+?[0-9]+)?\z"), text.cast("double"))
+    any_secs = F.when(number > 1e10, number / 1000).otherwise(number)
+    secs = F.when(any_secs < END_OF_TIME, any_secs)
+    # Times need seconds to be read.
+    timed = F.regexp_replace(F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00"))).otherwise(text), r"^(.{10}[T ][0-9]{2}:[0-9]{2})(?!:)", "$1:00")
+    zoned = text.rlike(r"(Z|[T ].*[+-][0-9]{2}:?[0-9]{2})\z")
     iso = F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"),
-        F.expr("try_cast(regexp_replace(last_seen_text, 'Z$', '+00:00') AS TIMESTAMP)"),
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"),
+        F.when(zoned, timed).otherwise(F.concat(timed, F.lit("+00:00"))).try_cast("timestamp"),
     )
     from_number = F.timestamp_seconds(F.floor(secs))
     from_iso = F.timestamp_seconds(F.unix_seconds(iso))
