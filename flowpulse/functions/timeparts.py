@@ -48,10 +48,6 @@ def floor_to(col: Column, size_seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(col) / step).cast("long") * step)
 
 
-def utc_hour_of_day(col: Column) -> Column:
-    return F.pmod(F.floor(F.unix_micros(col) / (3600 * MICROS)), 24).cast("int")
-
-
 def utc_date(col: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / (86_400 * MICROS)).cast("int"))
 

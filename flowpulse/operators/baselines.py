@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowpulse.functions.addresses import is_internal
-from flowpulse.functions.numbers import safe_ratio
+from flowpulse.functions.numbers import readable_bytes, safe_ratio
 from flowpulse.functions.timeparts import epoch_micros, parse_instant, ts_lit
 
 # A baseline is mature with at least this many buckets behind it.
@@ -117,11 +117,16 @@ def rank_vs_baseline(current: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def volume_anomalies(current: DataFrame, min_buckets: int = MIN_BUCKETS, n: int = 10) -> DataFrame:
+def _anomalous(current: DataFrame, min_buckets: int = MIN_BUCKETS) -> DataFrame:
     """Mature baselines whose current bytes exceed greatest(2 x p95, 3 x avg, 100 MB)."""
     limit = F.greatest(F.col("p95_bytes") * 2, F.col("avg_bytes") * 3, F.lit(float(ANOMALY_FLOOR_BYTES)))
+    return current.where((F.col("baseline_buckets") >= min_buckets) & (F.col("bytes") > limit))
+
+
+def volume_anomalies(current: DataFrame, min_buckets: int = MIN_BUCKETS, n: int = 10) -> DataFrame:
+    """The largest anomalies of the current hour."""
     return (
-        current.where((F.col("baseline_buckets") >= min_buckets) & (F.col("bytes") > limit))
+        _anomalous(current, min_buckets)
         .orderBy(F.col("bytes").desc(), F.col("src_addr").asc())
         .limit(n)
         .select("src_addr", "src_name", "bytes", "baseline_buckets", "avg_bytes", "p95_bytes", "ratio_to_p95", "z_bytes")
@@ -214,3 +219,20 @@ def recent_top_devices(device_5m: DataFrame, as_of, n: int = 10) -> DataFrame:
         .orderBy(F.col("bytes").desc(), F.col("src_addr").asc())
         .limit(n)
     )
+
+
+def findings(current: DataFrame, new_ports: DataFrame, new_dsts: DataFrame) -> DataFrame:
+    """Every volume anomaly, significant new port and significant new destination as one alert list with readable sizes."""
+    blank = F.lit("")
+
+    def alerts(rows: DataFrame, kind: str, size: str, dst_addr=blank, proto=F.col("proto"), dst_port=F.col("dst_port"),
+               avg_size=blank, p95_size=blank) -> DataFrame:
+        return rows.select(
+            F.lit(kind).alias("type"), "src_addr", dst_addr.alias("dst_addr"), proto.alias("proto"), dst_port.cast("int").alias("dst_port"),
+            F.col(size).alias("bytes"), readable_bytes(F.col(size)).alias("size"), avg_size.alias("avg_size"), p95_size.alias("p95_size"))
+
+    volume = alerts(_anomalous(current), "volume", "bytes", proto=blank, dst_port=F.lit(0),
+                    avg_size=readable_bytes(F.col("avg_bytes")), p95_size=readable_bytes(F.col("p95_bytes")))
+    ports = alerts(_significant(new_ports), "new_port", "recent_bytes")
+    return volume.unionByName(ports).unionByName(
+        alerts(_significant(new_dsts), "new_destination", "recent_bytes", dst_addr=F.col("dst_addr")))

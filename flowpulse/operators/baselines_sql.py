@@ -114,3 +114,17 @@ SELECT src_addr, max(src_name) AS src_name, max(src_device_type) AS src_device_t
        sum(packets)::BIGINT AS packets, sum(flows)::BIGINT AS flows
 FROM r5 WHERE bucket_start >= {NOW} - INTERVAL 1 HOUR AND bucket_start <= {NOW} AND {internal('src_addr')}
 GROUP BY src_addr ORDER BY bytes DESC, src_addr LIMIT 10"""
+
+
+def readable(x: str) -> str:
+    units = [("TiB", 4), ("GiB", 3), ("MiB", 2), ("KiB", 1)]
+    larger = " ".join(f"WHEN {x} >= {1024**n} THEN printf('%.2f {unit}', round_even(({x})::DOUBLE / {1024**n}, 2))" for unit, n in units)
+    return f"CASE {larger} ELSE printf('%.2f B', round_even(({x})::DOUBLE, 2)) END"
+
+
+BASELINE_FINDINGS = f"""SELECT 'volume' AS type, src_addr, '' AS dst_addr, '' AS proto, 0 AS dst_port, bytes, {readable('bytes')} AS size,
+    {readable('avg_bytes')} AS avg_size, {readable('p95_bytes')} AS p95_size
+FROM ({CURRENT_HOUR_VS_BASELINE}) WHERE baseline_buckets >= 3 AND bytes > greatest(2 * p95_bytes, 3 * avg_bytes, 100000000)
+UNION ALL SELECT 'new_port', src_addr, '', proto, dst_port, recent_bytes, {readable('recent_bytes')}, '', '' FROM ({NEW_DST_PORTS}) {SIGNIFICANT}
+UNION ALL SELECT 'new_destination', src_addr, dst_addr, proto, dst_port, recent_bytes, {readable('recent_bytes')}, '', ''
+FROM ({NEW_EXTERNAL_DESTINATIONS}) {SIGNIFICANT}"""

@@ -2,30 +2,27 @@
 
 For each flow, the newest DNS answer with client = src, answer = dst and
 event time <= flow_start is taken, and kept only when it is at most
-``max_age`` old.  Spark has no as-of join, so flows and DNS rows are unioned
-and scanned with ``last(..., ignorenulls)`` over a window ordered by time.
-
-Scale: a window partitioned by the address pair alone would put a hot pair
-(one backup server talking to one host) into a single task.  Because only
-answers at most ``max_age`` old can match, the window is also partitioned by
-periods of ``max_age / splits`` of flow_start, and every DNS row is copied into
-its own period and the ``splits`` following ones.  A flow in period P then sees
-every answer from periods P - splits .. P, which covers the whole ``max_age``
-before it, so the result is exact while the work is spread over (pair, period)
-groups.  More splits give smaller groups for pairs that are hot within a short
-time, at the price of more copies of each DNS row.
+``max_age`` old.
+
+Answers are grouped by (client, answer, period of ``max_age / splits``): each row
+holds the answers of its own period and the newest one of the ``splits`` periods
+before.  Flows are left-joined to these rows and never sorted or grouped, so a hot
+pair (one backup server talking to one host) is an ordinary skewed join side that
+adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowpulse.functions.timeparts import seconds_between
-from flowpulse.operators.joins import bounded_broadcast
+from flowpulse.operators.enrich import label_addresses
+from flowpulse.operators.reports import in_range, totals
+from flowpulse.sources.dns import normalized_name
 
 DEFAULT_MAX_AGE_SECONDS = 3600
-DEFAULT_SPLITS = 2
+DEFAULT_SPLITS = 12
 
 
 def dns_answers(dns_events: DataFrame) -> DataFrame:
@@ -37,26 +34,23 @@ def _latest_answer(flows: DataFrame, answers: DataFrame, max_age_seconds: int, s
     """Flow columns plus ``_dns`` (struct of time, query_name, source, resolver of
     the newest answer within ``max_age_seconds``, or NULL)."""
     period_us = -(-max_age_seconds * 1_000_000 // splits)
-    f = (
-        flows.withColumn("_t", F.col("flow_start"))
-        .withColumn("_period", F.floor(F.unix_micros("flow_start") / period_us).cast("long"))
-        .withColumn("_kind", F.lit(1))
+    own_period = F.floor(F.unix_micros("event_time") / period_us).cast("long")
+    copies = answers.select(
+        F.col("client_ip").alias("_client"), F.col("answer_ip").alias("_answer"), own_period.alias("_own"),
+        F.struct(F.col("event_time").alias("time"), "query_name", "source", "resolver").alias("_row"),
+        F.explode(F.sequence(own_period, own_period + splits)).alias("_period"),
     )
-    d = answers.select(
-        F.col("client_ip").alias("src_addr"), F.col("answer_ip").alias("dst_addr"), F.col("event_time").alias("_t"),
-        F.struct(F.col("event_time").alias("time"), "query_name", "source", "resolver").alias("_ans"),
-    ).withColumn("_p0", F.floor(F.unix_micros("_t") / period_us).cast("long"))
-    copies = F.sequence(F.col("_p0"), F.col("_p0") + splits)
-    d = d.withColumn("_period", F.explode(copies)).drop("_p0").withColumn("_kind", F.lit(0))
-    unioned = f.unionByName(d, allowMissingColumns=True)
-    w = (
-        Window.partitionBy("src_addr", "dst_addr", "_period")
-        .orderBy("_t", "_kind", "_ans.query_name", "_ans.source", "_ans.resolver")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_own = F.col("_own") == F.col("_period")
+    known = copies.groupBy("_client", "_answer", "_period").agg(
+        F.collect_set(F.when(is_own, F.col("_row"))).alias("_recent"), F.max(F.when(~is_own, F.col("_row"))).alias("_earlier"))
+    same = (
+        (F.col("src_addr") == F.col("_client")) & (F.col("dst_addr") == F.col("_answer"))
+        & (F.floor(F.unix_micros("flow_start") / period_us).cast("long") == F.col("_period"))
     )
-    scanned = unioned.withColumn("_dns", F.last("_ans", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
+    before = F.filter("_recent", lambda row: row["time"] <= F.col("flow_start"))
+    matched = flows.join(known, same, "left").withColumn("_dns", F.coalesce(F.array_max(before), F.col("_earlier")))
     fresh = F.col("_dns.time") >= F.col("flow_start") - F.expr(f"INTERVAL {int(max_age_seconds)} SECONDS")
-    return scanned.withColumn("_dns", F.when(fresh, F.col("_dns"))).drop("_t", "_period", "_kind", "_ans")
+    return matched.select(*flows.columns, F.when(fresh, F.col("_dns")).alias("_dns"))
 
 
 def flows_with_dns(fx: DataFrame, dns_events: DataFrame, max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS,
@@ -107,7 +101,6 @@ def dns_match_summary(flows: DataFrame, dns_events: DataFrame, max_age_seconds:
     matched = _latest_answer(flows.select("flow_start", "src_addr", "dst_addr", "bytes"), answers, max_age_seconds, splits)
     # Existence of any earlier answer only needs the first answer time per pair.
     first = answers.groupBy(F.col("client_ip").alias("_c"), F.col("answer_ip").alias("_a")).agg(F.min("event_time").alias("_first"))
-    first = bounded_broadcast(first)
     joined = matched.join(first, (matched["src_addr"] == first["_c"]) & (matched["dst_addr"] == first["_a"]), "left")
     status = (
         F.when(F.col("_dns").isNotNull(), "fresh")
@@ -115,3 +108,21 @@ def dns_match_summary(flows: DataFrame, dns_events: DataFrame, max_age_seconds:
         .otherwise("none")
     )
     return joined.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"))
+
+
+def labelled_destinations(flows: DataFrame, dns_events: DataFrame, inv_current: DataFrame, ext_current: DataFrame, since, until) -> DataFrame:
+    """Traffic per destination and display label over a range, largest first.
+
+    The label is the one of :func:`label_destinations`, with looked-up names normalised.  Traffic is added up per
+    destination and name before other labels are attached.
+    """
+    rows = in_range(flows, since, until).select("flow_start", "src_addr", "dst_addr", "bytes", "packets")
+    named = _latest_answer(rows, dns_answers(dns_events), DEFAULT_MAX_AGE_SECONDS)
+    grouped = named.groupBy("dst_addr", F.coalesce("_dns.query_name", F.lit("")).alias("dns_query_name")).agg(*totals())
+    labelled = label_destinations(label_addresses(grouped, "dst_addr", "dst", inv_current, ext_current))
+    looked_up = F.col("dst_label_source") == "dns-query"
+    label = F.when(looked_up, normalized_name(F.col("dns_query_name"))).otherwise(F.col("dst_label"))
+    key = ["dst_label", "dst_label_source", "dst_addr"]
+    sums = [F.sum(c).alias(c) for c in ("bytes", "packets", "flows")]
+    return labelled.withColumn("dst_label", label).groupBy(*key).agg(*sums).orderBy(
+        F.col("bytes").desc(), "dst_addr", "dst_label", "dst_label_source")

@@ -1,6 +1,6 @@
 """Reference SQL of DNS attribution, using DuckDB's native ASOF JOIN."""
 
-from flowpulse.operators.sql_fragments import AS_OF, fx
+from flowpulse.operators.sql_fragments import AS_OF, SINCE, UNTIL, fx
 
 NORMALIZED = """dns_events AS (
     SELECT event_time, client_ip, query_name,
@@ -44,3 +44,9 @@ m AS (
 SELECT CASE WHEN a_time IS NULL THEN 'none' WHEN a_time >= flow_start - INTERVAL 1 HOUR THEN 'fresh' ELSE 'stale' END AS status,
        count(*) AS flows, sum(bytes)::BIGINT AS bytes
 FROM m GROUP BY 1"""
+
+DNS_LABELLED_DESTINATIONS = f"""WITH labelled AS ({FLOWS_WITH_DNS.replace("FROM k", ", packets FROM k")})
+SELECT CASE WHEN dst_label_source = 'dns-query' THEN regexp_replace(lower(dst_label), '^\\.+|\\.+$', '', 'g') ELSE dst_label END AS dst_label,
+    dst_label_source, dst_addr, sum(bytes)::BIGINT AS bytes, sum(packets)::BIGINT AS packets, count(*) AS flows
+FROM labelled WHERE received_at >= {SINCE} AND received_at < {UNTIL} GROUP BY 1, 2, 3
+ORDER BY bytes DESC, dst_addr, 1, dst_label_source"""

@@ -2,8 +2,7 @@
 
 Labels are functions of an address.  Reports therefore aggregate raw flows first
 and attach labels to the (much smaller) aggregated rows; only queries that
-return every flow row join the dimensions onto the fact table, and then with a
-size-checked broadcast so the fact table is never shuffled for enrichment.
+return every flow row join the dimensions onto the fact table.
 """
 
 from __future__ import annotations
@@ -11,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowpulse.operators.joins import is_bounded
-
 DEVICE_FIELDS = ["name", "mac", "vendor", "device_type", "network"]
 EXTERNAL_FIELDS = ["asn", "as_name", "bgp_prefix", "country_code", "reverse_dns"]
 
@@ -25,15 +22,13 @@ def external_labels(ext_current: DataFrame) -> DataFrame:
     return ext_current.select(F.col("ip").alias("_ip"), *EXTERNAL_FIELDS)
 
 
-def attach_device(df: DataFrame, addr: str, labels: DataFrame, prefix: str, broadcast_dim: bool = False) -> DataFrame:
+def attach_device(df: DataFrame, addr: str, labels: DataFrame, prefix: str) -> DataFrame:
     """Left-join device attributes of column ``addr`` as ``{prefix}_name`` etc.
 
     The name falls back to the address when unknown or blank; the other
     attributes are '' when unknown.
     """
     dim = labels.select("_ip", *[F.col(c).alias(f"_{prefix}_{c}") for c in DEVICE_FIELDS]).withColumnRenamed("_ip", f"_{prefix}_ip")
-    if broadcast_dim:
-        dim = F.broadcast(dim)
     joined = df.join(dim, df[addr] == dim[f"_{prefix}_ip"], "left")
     name = F.col(f"_{prefix}_name")
     cols = [F.when(F.coalesce(name, F.lit("")) != "", name).otherwise(F.col(addr)).alias(f"{prefix}_name")]
@@ -41,11 +36,9 @@ def attach_device(df: DataFrame, addr: str, labels: DataFrame, prefix: str, broa
     return joined.select(*df.columns, *cols)
 
 
-def attach_external(df: DataFrame, addr: str, labels: DataFrame, prefix: str, broadcast_dim: bool = False) -> DataFrame:
+def attach_external(df: DataFrame, addr: str, labels: DataFrame, prefix: str) -> DataFrame:
     """Left-join current AS data of column ``addr``: asn 0 and '' when unknown."""
     dim = labels.select("_ip", *[F.col(c).alias(f"_{prefix}_{c}") for c in EXTERNAL_FIELDS]).withColumnRenamed("_ip", f"_{prefix}_xip")
-    if broadcast_dim:
-        dim = F.broadcast(dim)
     joined = df.join(dim, df[addr] == dim[f"_{prefix}_xip"], "left")
     cols = [F.coalesce(F.col(f"_{prefix}_asn"), F.lit(0).cast("long")).alias(f"{prefix}_asn")]
     cols += [F.coalesce(F.col(f"_{prefix}_{c}"), F.lit("")).alias(f"{prefix}_{c}") for c in EXTERNAL_FIELDS[1:]]
@@ -61,21 +54,19 @@ def org_or_name(prefix: str) -> F.Column:
 def flows_enriched(flows: DataFrame, inv_current: DataFrame) -> DataFrame:
     """Every flow row with name, mac, vendor, device type and network of both ends.
 
-    The inventory is broadcast when its size is proven small (checked once for
-    both joins); otherwise both joins are shuffled joins.
+    The planner broadcasts the inventory below ``spark.sql.autoBroadcastJoinThreshold``;
+    above it both joins are shuffled joins.
     """
     labels = device_labels(inv_current)
-    small = is_bounded(labels)
-    out = attach_device(flows, "src_addr", labels, "src", broadcast_dim=small)
-    return attach_device(out, "dst_addr", labels, "dst", broadcast_dim=small)
+    out = attach_device(flows, "src_addr", labels, "src")
+    return attach_device(out, "dst_addr", labels, "dst")
 
 
 def flows_enriched_external(fe: DataFrame, ext_current: DataFrame) -> DataFrame:
     """Enriched flows plus AS number, AS name, prefix, country and PTR of both ends."""
     labels = external_labels(ext_current)
-    small = is_bounded(labels)
-    out = attach_external(fe, "src_addr", labels, "src", broadcast_dim=small)
-    out = attach_external(out, "dst_addr", labels, "dst", broadcast_dim=small)
+    out = attach_external(fe, "src_addr", labels, "src")
+    out = attach_external(out, "dst_addr", labels, "dst")
     return out.withColumn("src_org_or_name", org_or_name("src")).withColumn("dst_org_or_name", org_or_name("dst"))
 
 

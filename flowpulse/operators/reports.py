@@ -8,7 +8,9 @@ label joins touch n rows instead of the fact table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowpulse.functions.addresses import is_internal
@@ -244,11 +246,15 @@ def flow_overview(flows: DataFrame, since, until) -> DataFrame:
     )
 
 
-def _signal(df: DataFrame, cond, severity: str, kind: str, message, item=None) -> DataFrame:
-    return df.where(cond).select(
-        F.lit(severity).alias("severity"), F.lit(kind).alias("type"),
-        (item if item is not None else F.lit(0)).cast("int").alias("item"), message.alias("message"),
-    )
+def _signals(rows: DataFrame, *checks: tuple) -> DataFrame:
+    """One row per (condition, severity, type, item, message) that holds, from a single pass over ``rows``."""
+    found = [
+        F.struct(F.coalesce(holds, F.lit(False)).alias("holds"), F.lit(severity).alias("severity"), F.lit(kind).alias("type"),
+                 item.cast("int").alias("item"), message.alias("message"))
+        for holds, severity, kind, item, message in checks
+    ]
+    raised = F.explode(F.filter(F.array(*found), lambda s: s["holds"])).alias("signal")
+    return rows.select(raised).select("signal.severity", "signal.type", "signal.item", "signal.message")
 
 
 def flow_signals(overview: DataFrame, health: DataFrame, large: DataFrame, nonstandard: DataFrame, ssh: DataFrame) -> DataFrame:
@@ -256,34 +262,29 @@ def flow_signals(overview: DataFrame, health: DataFrame, large: DataFrame, nonst
 
     ``health`` is :func:`flowpulse.operators.health.ingest_health` output.
     """
-    ov = overview
-    signals = [
-        _signal(ov, F.col("flows") == 0, "warning", "no_flows", F.lit("no flow records in the report window")),
-        _signal(health, F.col("stale"), "warning", "ingestion_stale",
-                F.when(F.col("ingest_lag_seconds").isNull(), F.lit("no flow records arrived in the last 15 minutes"))
-                .otherwise(F.format_string("newest flow record is %d s old", F.col("ingest_lag_seconds")))),
-        _signal(health, F.col("exporters_15m") == 0, "critical", "no_exporter", F.lit("no exporter seen in the last 15 minutes")),
+    whole = F.lit(0)
+    quic_share = F.when(F.col("total_bytes") > 0, F.col("udp443_bytes").cast("double") / F.col("total_bytes"))
+    lag = F.when(F.col("ingest_lag_seconds").isNull(), F.lit("no flow records arrived in the last 15 minutes")).otherwise(
+        F.format_string("newest flow record is %d s old", F.col("ingest_lag_seconds")))
+    top5 = large.orderBy(*conversation_order()).limit(5)
+    positioned = top5.withColumn("_position", F.row_number().over(Window.orderBy(*conversation_order())))
+    transfer = F.format_string("%s -> %s %s/%d sent %d bytes", "src_addr", "dst_addr", "proto", "dst_port", "bytes")
+    n = F.col("n")
+    parts = [
+        _signals(overview,
+                 (F.col("flows") == 0, "warning", "no_flows", whole, F.lit("no flow records in the report window")),
+                 (quic_share > 0.5, "observation", "udp443_share", whole,
+                  F.format_string("UDP/443 (QUIC) carries %.1f%% of bytes", quic_share * 100))),
+        _signals(health,
+                 (F.col("stale"), "warning", "ingestion_stale", whole, lag),
+                 (F.col("exporters_15m") == 0, "critical", "no_exporter", whole, F.lit("no exporter seen in the last 15 minutes"))),
+        _signals(positioned, (F.col("bytes") > LARGE_TRANSFER_BYTES, "info", "large_outbound_transfer", F.col("_position"), transfer)),
+        _signals(nonstandard.agg(F.count(F.lit(1)).alias("n")),
+                 (n > 0, "observation", "nonstandard_ports", whole, F.format_string("%d outbound conversations on non-standard ports", n))),
+        _signals(ssh.agg(F.count(F.lit(1)).alias("n")),
+                 (n > 0, "observation", "ssh_activity", whole, F.format_string("%d SSH exchanges seen", n))),
     ]
-    top5 = large.orderBy(F.col("bytes").desc(), "src_addr", "dst_addr", "proto", "dst_port").limit(5)
-    from pyspark.sql import Window
-
-    positioned = top5.withColumn("_pos", F.row_number().over(Window.orderBy(F.col("bytes").desc(), "src_addr", "dst_addr", "proto", "dst_port")))
-    signals.append(_signal(
-        positioned, F.col("bytes") > LARGE_TRANSFER_BYTES, "info", "large_outbound_transfer",
-        F.format_string("%s -> %s %s/%d sent %d bytes", F.col("src_addr"), F.col("dst_addr"), F.col("proto"), F.col("dst_port"), F.col("bytes")),
-        item=F.col("_pos"),
-    ))
-    share = F.when(F.col("total_bytes") > 0, F.col("udp443_bytes").cast("double") / F.col("total_bytes"))
-    signals.append(_signal(ov, F.coalesce(share > 0.5, F.lit(False)), "observation", "udp443_share",
-                           F.format_string("UDP/443 (QUIC) carries %.1f%% of bytes", share * 100)))
-    signals.append(_signal(nonstandard.agg(F.count(F.lit(1)).alias("n")), F.col("n") > 0, "observation", "nonstandard_ports",
-                           F.format_string("%d outbound conversations on non-standard ports", F.col("n"))))
-    signals.append(_signal(ssh.agg(F.count(F.lit(1)).alias("n")), F.col("n") > 0, "observation", "ssh_activity",
-                           F.format_string("%d SSH exchanges seen", F.col("n"))))
-    out = signals[0]
-    for s in signals[1:]:
-        out = out.unionByName(s)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Risk points per signal; observations weigh nothing and the sum is capped at 100.

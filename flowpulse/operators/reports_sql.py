@@ -19,7 +19,7 @@ GROUP BY dst_addr, dst_org_or_name, dst_device_type, dst_asn, dst_as_name, dst_c
 ORDER BY bytes DESC, dst_addr LIMIT 10"""
 
 
-def _conversations(where: str, packets: bool = True, limit: int = 10) -> str:
+def conversations(where: str, packets: bool = True, limit: int = 10) -> str:
     extra = "dst_asn, dst_country_code, " if packets else ""
     pk = "sum(packets)::BIGINT AS packets, " if packets else ""
     return f"""WITH {fx()}
@@ -30,20 +30,28 @@ GROUP BY src_addr, src_name, dst_addr, dst_org_or_name, proto, dst_port, dst_asn
 ORDER BY bytes DESC, src_addr, dst_addr, proto, dst_port LIMIT {limit}"""
 
 
-TOP_CONVERSATIONS = _conversations("TRUE")
-LARGE_OUTBOUND = _conversations(OUTBOUND)
-NONSTANDARD_EXTERNAL_PORTS = _conversations(f"{OUTBOUND} AND dst_port NOT IN (80, 443, 53, 123, 22)", packets=False)
+TOP_CONVERSATIONS = conversations("TRUE")
+LARGE_OUTBOUND = conversations(OUTBOUND)
+NONSTANDARD_EXTERNAL_PORTS = conversations(f"{OUTBOUND} AND dst_port NOT IN (80, 443, 53, 123, 22)", packets=False)
 
-SSH_ACTIVITY = f"""WITH {fx()}
+
+def ssh_activity(where: str = "TRUE", limit: int = 10) -> str:
+    return f"""WITH {fx()}
 SELECT src_name, src_addr, dst_org_or_name, dst_addr, proto, src_port, dst_port, sum(bytes)::BIGINT AS bytes,
        sum(packets)::BIGINT AS packets, count(*) AS flows
-FROM fx WHERE {RANGE} AND (src_port = 22 OR dst_port = 22)
+FROM fx WHERE {RANGE} AND (src_port = 22 OR dst_port = 22) AND {where}
 GROUP BY src_addr, src_name, dst_addr, dst_org_or_name, proto, src_port, dst_port
-ORDER BY bytes DESC, src_addr, dst_addr, proto, src_port, dst_port LIMIT 10"""
+ORDER BY bytes DESC, src_addr, dst_addr, proto, src_port, dst_port LIMIT {limit}"""
+
 
-TOP_PORTS = f"""SELECT proto, dst_port, sum(bytes)::BIGINT AS bytes, sum(packets)::BIGINT AS packets, count(*) AS flows,
+def top_ports(where: str = "TRUE", limit: int = 10) -> str:
+    return f"""SELECT proto, dst_port, sum(bytes)::BIGINT AS bytes, sum(packets)::BIGINT AS packets, count(*) AS flows,
        count(DISTINCT src_addr) AS unique_sources, count(DISTINCT dst_addr) AS unique_destinations
-FROM flows WHERE {RANGE} GROUP BY proto, dst_port ORDER BY bytes DESC, proto, dst_port LIMIT 10"""
+FROM flows WHERE {RANGE} AND {where} GROUP BY proto, dst_port ORDER BY bytes DESC, proto, dst_port LIMIT {limit}"""
+
+
+SSH_ACTIVITY = ssh_activity()
+TOP_PORTS = top_ports()
 
 TOP_INTERNAL_SOURCES = f"""WITH {fe()}
 SELECT src_name, src_addr, src_device_type, src_vendor, sum(bytes)::BIGINT AS bytes, sum(packets)::BIGINT AS packets,

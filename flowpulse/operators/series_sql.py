@@ -65,3 +65,6 @@ TOP_SERVICE_RATES = f"""WITH {rollup_5m_cte()}
 SELECT proto || '/' || dst_port::VARCHAR AS service, sum(bytes)::BIGINT AS bytes,
        sum(bytes) * 8 / 300.0 AS nominal_bps, sum(bytes) * 8 / 21600.0 AS avg_bps
 FROM r5 WHERE {WALL} GROUP BY 1 ORDER BY bytes DESC, service LIMIT 8"""
+
+SITE_THROUGHPUT_SERIES = f"""WITH {rollup_5m_cte()}
+SELECT bucket_start, sum(bytes)::BIGINT AS bytes, sum(bytes) * 8 / 300.0 AS bps FROM r5 WHERE {DAY} GROUP BY bucket_start ORDER BY bucket_start"""

@@ -10,11 +10,12 @@ Jobs that maintain a table write it under a new run folder of the warehouse
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowpulse.operators import addresses, baselines, dimensions, dns_attribution, health, reports, rollups, series
+from flowpulse.operators import addresses, baselines, dimensions, dns_attribution, health, investigation, reports, rollups, series
 from flowpulse.plans.context import FlowTables
 from flowpulse.plans.settings import ReportPeriod, period_for
-from flowpulse.plans.storage import new_run_folder
+from flowpulse.plans.storage import checkpoint_dir, new_run_folder
 from flowpulse.sources import tables
 from flowpulse.sources.tables import FLOW_COLUMNS
 
@@ -177,7 +178,7 @@ def _last_hour_device_5m(t: FlowTables, as_of) -> DataFrame:
     return rollups.device_rollup_from_flows(t.flows, t.inv_current, "5m", window)
 
 
-def _last_hour_r5(t: FlowTables, as_of) -> DataFrame:
+def last_hour_r5(t: FlowTables, as_of) -> DataFrame:
     """Five-minute rollup rows of buckets in [as_of - 1 h, as_of] only."""
     from datetime import timedelta
 
@@ -226,14 +227,14 @@ def new_dst_ports(spark: SparkSession, root: str, period: ReportPeriod | None =
     """Protocol/port pairs internal sources used in the last hour but not in 14 days."""
     p = _period(spark, period)
     t = _baseline_tables(spark, root, p)
-    return baselines.new_dst_ports(_last_hour_r5(t, p.baseline_as_of), t.r1h, p.baseline_as_of)
+    return baselines.new_dst_ports(last_hour_r5(t, p.baseline_as_of), t.r1h, p.baseline_as_of)
 
 
 def new_external_destinations(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """External destinations internal sources reached in the last hour but not in 14 days."""
     p = _period(spark, period)
     t = _baseline_tables(spark, root, p)
-    return baselines.new_external_destinations(_last_hour_r5(t, p.baseline_as_of), t.r1h, t.ext_current, p.baseline_as_of)
+    return baselines.new_external_destinations(last_hour_r5(t, p.baseline_as_of), t.r1h, t.ext_current, p.baseline_as_of)
 
 
 def significant_new_ports(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
@@ -508,26 +509,20 @@ def enrichment_coverage(spark: SparkSession, root: str, period: ReportPeriod | N
 
 def device_top_conversations(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """The drill-down device's 25 largest conversations over the report range."""
-    from flowpulse.operators import drilldown
-
     p, t = _rt(spark, root, period)
-    return drilldown.device_conversations(t.flows, t.inv_current, t.ext_current, p.since, p.until, p.device)
+    return reports.top_conversations(t.flows, t.inv_current, t.ext_current, p.since, p.until, n=25, device=p.device)
 
 
 def device_top_ports(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """The drill-down device's 20 largest destination ports over the report range."""
-    from flowpulse.operators import drilldown
-
     p, t = _rt(spark, root, period)
-    return drilldown.device_ports(t.flows, p.since, p.until, p.device)
+    return reports.top_ports(t.flows, p.since, p.until, n=20, device=p.device)
 
 
 def device_ssh_activity(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """The drill-down device's 25 largest SSH exchanges over the report range."""
-    from flowpulse.operators import drilldown
-
     p, t = _rt(spark, root, period)
-    return drilldown.device_ssh_activity(t.flows, t.inv_current, t.ext_current, p.since, p.until, p.device)
+    return reports.ssh_activity(t.flows, t.inv_current, t.ext_current, p.since, p.until, n=25, device=p.device)
 
 
 def device_flow_rate_series(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
@@ -552,10 +547,55 @@ def device_current_hour_vs_baseline(spark: SparkSession, root: str, period: Repo
 
 def device_new_external_destinations(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """The drill-down device's 25 largest new external destinations of the last hour."""
-    from flowpulse.operators import drilldown
-
     p = _period(spark, period)
     t = _baseline_tables(spark, root, p)
-    new = baselines.new_external_destinations(_last_hour_r5(t, p.baseline_as_of), t.r1h, t.ext_current, p.baseline_as_of,
+    new = baselines.new_external_destinations(last_hour_r5(t, p.baseline_as_of), t.r1h, t.ext_current, p.baseline_as_of,
                                               device=p.device)
-    return drilldown.device_new_external_destinations(new, p.device)
+    return new.orderBy(F.col("recent_bytes").desc(), "dst_addr", "proto", "dst_port").limit(25)
+
+
+# --- investigation --------------------------------------------------------
+
+def conversation_sessions(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """Whole sessions stitched from the partial records of long-lived connections."""
+    return investigation.conversation_sessions(_rt(spark, root, period)[1].flows)
+
+
+def contact_regularity(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """How evenly spaced each internal device's contacts with an external service are."""
+    return investigation.contact_regularity(_rt(spark, root, period)[1].flows)
+
+
+def ssh_exposure_spread(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """Internal hosts within reach of an outside intruder over chains of SSH connections."""
+    p, t = _rt(spark, root, period)
+    checkpoint_dir(spark)
+    return investigation.ssh_exposure(t.flows, p.since, p.until)
+
+
+def device_traffic_over_moves(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """Traffic sent per physical device, whatever addresses it held."""
+    _, t = _rt(spark, root, period)
+    return investigation.device_traffic(t.flows, t.table("device_inventory"))
+
+
+def baseline_findings(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """All findings of the baseline checks as one alert list."""
+    p = _period(spark, period)
+    t = _baseline_tables(spark, root, p)
+    recent = last_hour_r5(t, p.baseline_as_of)
+    return baselines.findings(
+        current_hour_vs_baseline(spark, root, p), baselines.new_dst_ports(recent, t.r1h, p.baseline_as_of),
+        baselines.new_external_destinations(recent, t.r1h, t.ext_current, p.baseline_as_of))
+
+
+def dns_labelled_destinations(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """Destinations by traffic under the name a reader knows them by."""
+    p, t = _rt(spark, root, period)
+    return dns_attribution.labelled_destinations(t.flows, t.dns_events, t.inv_current, t.ext_current, p.since, p.until)
+
+
+def site_throughput_series(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """Bit rate of the whole site per five-minute bucket of the last day."""
+    p, t = _rt(spark, root, period)
+    return series.throughput_series(t.r5_between(p.day_since, p.until), p.day_since, p.until)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowpulse.functions.numbers import readable_bits, readable_bytes
+from flowpulse.operators import baselines, health, reports, rollups
 from flowpulse.plans import jobs
+from flowpulse.plans.context import FlowTables
 from flowpulse.plans.settings import ReportPeriod, period_for
 from flowpulse.plans.storage import new_run_folder
 
@@ -31,7 +33,20 @@ def export_json(df: DataFrame, path: str) -> None:
 
 
 def _with_readable(df: DataFrame) -> DataFrame:
-    return df.withColumn("bytes_readable", readable_bytes(F.col("bytes"))) if "bytes" in df.columns else df
+    """Adds a readable size for every column of bytes."""
+    sizes = [c for c in ("bytes", "recent_bytes", "avg_bytes", "p95_bytes") if c in df.columns]
+    return df.withColumns({f"{c}_readable": readable_bytes(F.col(c)) for c in sizes})
+
+
+def _export_report(spark: SparkSession, name: str, sections: dict[str, DataFrame], kept: list[DataFrame]) -> DataFrame:
+    """Write the sections, release the inputs they shared and return the stored report."""
+    path = new_run_folder(spark, name)
+    try:
+        export_json(sections_as_json(sections), path)
+    finally:
+        for df in kept:
+            df.unpersist()
+    return spark.read.schema("section string, row string").json(path)
 
 
 def flow_report(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
@@ -39,23 +54,18 @@ def flow_report(spark: SparkSession, root: str, period: ReportPeriod | None = No
 
     The fact table is scanned for the overview, the ingest check and the SSH list
     (which needs source ports); every other list is derived from one
-    per-conversation totals table, checkpointed once to the shared checkpoint folder.
+    per-conversation totals table.  It, the summaries and the signals are kept while the report is written.
     """
-    from flowpulse.operators import health, reports
-    from flowpulse.plans.context import FlowTables
-    from flowpulse.plans.storage import checkpoint_dir
-
     p = period or period_for(spark)
-    checkpoint_dir(spark)
     t = FlowTables(spark, root, p.as_of, p.bucket_window)
-    conv = reports.conversation_totals(t.flows, p.since, p.until).checkpoint(eager=True)
+    conv = reports.conversation_totals(t.flows, p.since, p.until).persist()
     inv, ext = t.inv_current, t.ext_current
-    overview = reports.flow_overview(t.flows, p.since, p.until)
-    ingest = health.ingest_health(t.flows, p.as_of)
+    overview = reports.flow_overview(t.flows, p.since, p.until).persist()
+    ingest = health.ingest_health(t.flows, p.as_of).persist()
     large = reports.large_outbound(conv, inv, ext, None, None)
     odd_ports = reports.nonstandard_external_ports(conv, inv, ext, None, None)
-    ssh = reports.ssh_activity(t.flows, inv, ext, p.since, p.until)
-    signals = reports.flow_signals(overview, ingest, large, odd_ports, ssh)
+    ssh = reports.ssh_activity(t.flows, inv, ext, p.since, p.until).persist()
+    signals = reports.flow_signals(overview, ingest, large, odd_ports, ssh).persist()
     sections = {
         "overview": overview.withColumn("avg_rate_readable", readable_bits(F.col("avg_bits_per_sec"))),
         "ingest_health": ingest,
@@ -69,27 +79,34 @@ def flow_report(spark: SparkSession, root: str, period: ReportPeriod | None = No
         "signals": signals,
         "risk": reports.flow_risk(signals),
     }
-    out = sections_as_json(sections)
-    path = new_run_folder(spark, "flow_report")
-    export_json(out, path)
-    return spark.read.schema("section string, row string").json(path)
+    return _export_report(spark, "flow_report", sections, [conv, overview, ingest, ssh, signals])
 
 
 def baseline_report(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Coverage, rollup health, current-hour comparison, anomalies, novelty, recent
-    top devices and the risk score."""
+    top devices and the risk score.
+
+    Every section about devices is derived from the same device hours, last hour and history, kept while the report is written.
+    """
     p = period or period_for(spark)
+    now = p.baseline_as_of
+    t = FlowTables(spark, root, now, p.bucket_window)
+    device_hours, recent, history = t.device_1h.persist(), jobs.last_hour_r5(t, now).persist(), t.r1h.persist()
+    baseline = baselines.hourly_baseline(device_hours, now).persist()
+    current = baselines.current_hour_vs_baseline(device_hours, baseline, now).persist()
+    coverage = baselines.baseline_coverage(baseline)
+    anomalies = baselines.volume_anomalies(current)
+    ports = baselines.significant_new_ports(baselines.new_dst_ports(recent, history, now)).persist()
+    destinations = baselines.significant_new_destinations(
+        baselines.new_external_destinations(recent, history, t.ext_current, now)).persist()
     sections = {
-        "coverage": jobs.baseline_coverage(spark, root, p),
+        "coverage": coverage,
         "rollup_health": jobs.rollup_health(spark, root, p),
-        "current_vs_baseline": jobs.rank_vs_baseline(spark, root, p),
-        "volume_anomalies": jobs.volume_anomalies(spark, root, p),
-        "new_ports": jobs.significant_new_ports(spark, root, p),
-        "new_destinations": jobs.significant_new_destinations(spark, root, p),
-        "recent_top_devices": _with_readable(jobs.recent_top_devices(spark, root, p)),
-        "risk": jobs.baseline_risk(spark, root, p),
+        "current_vs_baseline": baselines.rank_vs_baseline(current),
+        "volume_anomalies": _with_readable(anomalies),
+        "new_ports": _with_readable(ports),
+        "new_destinations": _with_readable(destinations),
+        "recent_top_devices": _with_readable(baselines.recent_top_devices(rollups.device_rollup(recent), now)),
+        "risk": baselines.baseline_risk(anomalies, destinations, ports, coverage),
     }
-    out = sections_as_json(sections)
-    path = new_run_folder(spark, "baseline_report")
-    export_json(out, path)
-    return spark.read.schema("section string, row string").json(path)
+    return _export_report(spark, "baseline_report", sections, [device_hours, recent, history, baseline, current, ports, destinations])

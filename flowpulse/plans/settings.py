@@ -11,7 +11,9 @@ job accepts its own values, and a Spark setting overrides the default clock:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
+from flowpulse.functions.timeparts import parse_instant
 from flowpulse.operators.rollups import BucketWindow
 
 
@@ -38,9 +40,18 @@ ROLLUP_LOOKBACK_1D_DAYS = 60
 FLOW_RETENTION_DAYS = 7
 
 
+def period_ending(as_of: str) -> ReportPeriod:
+    """The standard ranges (ten days, last day, last six hours) up to another report clock."""
+    end = parse_instant(as_of)
+
+    def before(**length) -> str:
+        return (end - timedelta(**length)).isoformat()
+
+    return ReportPeriod(as_of=end.isoformat(), baseline_as_of=before(seconds=1), since=before(days=10), until=end.isoformat(),
+                        day_since=before(days=1), wallboard_since=before(hours=6))
+
+
 def period_for(spark) -> ReportPeriod:
-    """The default period, with the clock replaced by ``flowpulse.as_of`` when set."""
+    """The default period, or the one that ends at ``flowpulse.as_of`` when that is set."""
     as_of = spark.conf.get("flowpulse.as_of", None)
-    if not as_of:
-        return DEFAULT_PERIOD
-    return ReportPeriod(as_of=as_of, until=as_of)
+    return period_ending(as_of) if as_of else DEFAULT_PERIOD

@@ -26,8 +26,7 @@ def scale_conf(input_bytes: int, total_cores: int, split_bytes: int = 256 * MIB,
         "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
-        # Dimension joins are broadcast only after an explicit size check
-        # (flowpulse.operators.joins); the planner's own threshold stays modest.
+        # Devices and looked-up hosts up to this size are broadcast to join every flow row.
         "spark.sql.autoBroadcastJoinThreshold": str(64 * MIB),
         "spark.sql.session.timeZone": "UTC",
     }

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowpulse.functions.timeparts import utc_date
-
 DNS_EVENT_COLUMNS = [
     "event_time", "client_ip", "query_name", "normalized_query_name", "query_type", "response_code",
     "answer_ip", "answer_type", "ttl", "resolver", "source", "ingest_batch_id", "raw_event", "ingested_at",
 ]
 
 
+def normalized_name(name: F.Column) -> F.Column:
+    """A DNS name in lower case, without outer dots."""
+    return F.regexp_replace(F.lower(name), r"^\.+|\.+$", "")
+
+
 def normalize_dns_queries(dns_queries: DataFrame) -> DataFrame:
     """Explode answers (a failed lookup keeps one row with answer ''), lower-case
     the name and strip its outer dots, default answer_type and ttl.
@@ -29,7 +32,7 @@ def normalize_dns_queries(dns_queries: DataFrame) -> DataFrame:
         "event_time",
         "client_ip",
         "query_name",
-        F.regexp_replace(F.lower(F.col("query_name")), r"^\.+|\.+$", "").alias("normalized_query_name"),
+        normalized_name(F.col("query_name")).alias("normalized_query_name"),
         "query_type",
         "response_code",
         F.coalesce(F.col("answer_ip"), F.lit("")).alias("answer_ip"),
@@ -41,7 +44,3 @@ def normalize_dns_queries(dns_queries: DataFrame) -> DataFrame:
         "raw_event",
         "ingested_at",
     )
-
-
-def with_event_date(dns_events: DataFrame) -> DataFrame:
-    return dns_events.withColumn("event_date", utc_date(F.col("event_time")))

@@ -11,10 +11,12 @@ store is needed.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowpulse.functions.timeparts import floor_to, ts_lit, utc_date
+from flowpulse.functions.timeparts import date_as_timestamp, floor_to, ts_lit, utc_date
 from flowpulse.operators import rollups
 from flowpulse.operators.dimensions import inventory_current
 from flowpulse.operators.rollups import BucketWindow
@@ -36,36 +38,28 @@ def touched_buckets(batch: DataFrame, window: BucketWindow) -> dict[str, DataFra
 
 
 GRAIN_TABLES = {"5m": ["flow_rollup_5m", "flow_conversation_5m"], "1h": ["flow_rollup_1h"], "1d": ["flow_rollup_1d"]}
+GRAIN_SECONDS = {"5m": rollups.BUCKET_SECONDS, "1h": 3600, "1d": 86_400}
 
 
-def _earliest(scope: DataFrame, grain: str):
-    """The earliest touched bucket as a timestamp literal, or None when nothing is touched."""
-    if grain == "1d":
-        day = scope.agg(F.min(F.unix_date("bucket_start")).alias("m")).first()["m"]
-        return None if day is None else F.timestamp_seconds(F.lit(int(day) * 86_400))
-    us = scope.agg(F.min(F.unix_micros("bucket_start")).alias("m")).first()["m"]
-    return None if us is None else F.timestamp_micros(F.lit(int(us)))
-
+def touched_range(scope: DataFrame, grain: str) -> tuple[datetime, datetime] | None:
+    """From the first touched bucket's start to the last one's end, or None when nothing is touched."""
+    start = date_as_timestamp(F.col("bucket_start")) if grain == "1d" else F.col("bucket_start")
+    first, last = scope.agg(F.min(F.unix_seconds(start)), F.max(F.unix_seconds(start))).first()
+    if first is None:
+        return None
+    return datetime.fromtimestamp(first, timezone.utc), datetime.fromtimestamp(last + GRAIN_SECONDS[grain], timezone.utc)
 
-def recompute(stored: DataFrame, inv: DataFrame, name: str, scope: DataFrame, first, window: BucketWindow) -> DataFrame:
-    """The rows of table ``name`` for the buckets in ``scope``, from all stored flows.
 
-    Stored flows are first narrowed with the earliest touched bucket ``first`` (a
-    pushed-down range filter): a flow can only reach a bucket that its interval
-    end, or its arrival, is not before.
-    """
-    if name in ("flow_rollup_5m", "flow_conversation_5m"):
-        stored = stored.where((F.col("flow_end") > first) | (F.col("received_at") > first - F.expr("INTERVAL 1 SECOND")))
-    else:
-        stored = stored.where(F.col("received_at") >= first)
+def recompute(stored: DataFrame, inv: DataFrame, name: str, scope: DataFrame, touched: tuple[datetime, datetime],
+              window: BucketWindow) -> DataFrame:
+    """The rows of table ``name`` for the buckets in ``scope``, from the stored flows that reach the range ``touched``."""
     if name == "flow_rollup_5m":
-        rows = rollups.rollup_5m(stored, inv, window)
+        rows = rollups.rollup_5m(stored, inv, window.narrowed(*touched))
     elif name == "flow_conversation_5m":
-        rows = rollups.conversation_5m(stored, inv, window)
-    elif name == "flow_rollup_1h":
-        rows = rollups.rollup_1h(stored, inv)
+        rows = rollups.conversation_5m(stored, inv, window.narrowed(*touched))
     else:
-        rows = rollups.rollup_1d(stored, inv)
+        arrived = stored.where((F.col("received_at") >= ts_lit(touched[0])) & (F.col("received_at") < ts_lit(touched[1])))
+        rows = rollups.rollup_1h(arrived, inv) if name == "flow_rollup_1h" else rollups.rollup_1d(arrived, inv)
     return rows.join(scope, "bucket_start", "left_semi")
 
 
@@ -74,15 +68,12 @@ def make_batch_handler(spark: SparkSession, stored_flows, inv, table_root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("received_at") <= ts_lit(as_of))
         for grain, scope in touched_buckets(batch, window).items():
-            # Cut the lineage back to the micro-batch: the scope is reused by
-            # several jobs and must not be recomputed from the batch each time.
-            kept_scope = scope.checkpoint(eager=True)
-            first = _earliest(kept_scope, grain)
-            if first is None:
-                continue
-            for name in GRAIN_TABLES[grain]:
-                fresh = recompute(stored_flows(), inv, name, kept_scope, first, window)
-                replace_buckets(spark, f"{table_root}/{name}", name, fresh, kept_scope)
+            scope = scope.persist()  # several jobs use it; a lost part is computed again from the batch
+            touched = touched_range(scope, grain)
+            for name in GRAIN_TABLES[grain] if touched else []:
+                fresh = recompute(stored_flows(), inv, name, scope, touched, window)
+                replace_buckets(spark, f"{table_root}/{name}", name, fresh, scope)
+            scope.unpersist()
 
     return handle
 

@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with a reference result."""
+"""Comparison of a Spark result with a reference result: column names, and rows in any order."""
 
 from __future__ import annotations
 
@@ -21,15 +21,18 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, bool):
         return v
-    if isinstance(v, float):
-        return float(f"{v:.9g}")
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
 
 
 def rows_of(records) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=lambda t: tuple((x is None, str(x)) for x in t))
+    """Normalised rows, sorted; numbers that differ in late digits only sort alike."""
+
+    def place(x):
+        return (x is None, f"{x:.9g}" if isinstance(x, float) else str(x))
+
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=lambda row: tuple(place(x) for x in row))
 
 
 def spark_rows(df):
@@ -41,6 +44,7 @@ def duck_rows(con, sql: str):
 
 
 def assert_same(spark_df, con, sql: str):
+    assert spark_df.columns == [c[0] for c in con.execute(f"DESCRIBE {sql}").fetchall()]
     got = spark_rows(spark_df)
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"

@@ -199,17 +199,16 @@ def test_heavy_plans_shuffle_the_fact_table_once(spark):
     # rollups: one hash exchange on the rollup key (dimensions are broadcast)
     r5 = plan(report_tables(spark, root).r5)
     assert r5.count("hashpartitioning(bucket_start") == 1
-    # the as-of join: one exchange on (src, dst, period) for flows and answers together
+    # the as-of join: flows meet the grouped answers without being shuffled or sorted
     dns = plan(jobs.flows_with_dns(spark, root))
-    assert dns.count("hashpartitioning(src_addr") == 1
+    assert "hashpartitioning(src_addr" not in dns and "Window" not in dns
 
 
-def test_dimension_joins_fall_back_to_shuffle_above_the_bound(spark):
+def test_dimension_joins_are_shuffled_above_the_broadcast_threshold(spark):
     from flowpulse.operators import enrich
 
     root = data_root("sf0.001")
     t = report_tables(spark, root)
-    spark.conf.set("flowpulse.broadcast.max_rows", "1")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = enrich.flows_enriched(t.flows, t.inv_current)
@@ -217,7 +216,6 @@ def test_dimension_joins_fall_back_to_shuffle_above_the_bound(spark):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in text and df.count() == t.flows.count()
     finally:
-        spark.conf.unset("flowpulse.broadcast.max_rows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
