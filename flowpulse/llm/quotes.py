@@ -1,12 +1,13 @@
 """Turn messages that quote each other into reply-ordered conversations without the quotes.
 
-Quoted lines are marked by ">" once for each level. A quoted passage belongs to the message that said it first in the same
-thread; the message that a reply quotes most, by length, is the one it answers. DataFrame operations only.
+Quoted lines are marked by ">" once for each level. A quoted passage belongs to the last message before that said it in the
+same thread; the message that a reply quotes most, by length, is the one it answers. Quotes within quotes count where the
+outer ones are of nothing known. DataFrame operations only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowpulse.llm.tables import stored
@@ -61,10 +62,12 @@ def link_replies(messages: DataFrame, thread: str = "conv_id", order: str = "tur
     parsed = stored(known.select("thread", "turn", "message.role", "message.lines"), "parsed-messages")
     passages = stored(parsed.select("thread", "turn", F.inline("lines")).select("thread", "turn", "level", normalised_hash(F.col("line")).alias("said"), F.length("line").alias("size")).where("said is not null"), "passages")
 
-    first = passages.where("level = 0").groupBy("thread", "said").agg(F.min("turn").alias("origin"))
-    quoted = passages.where("level = 1").groupBy("thread", "said", "turn").agg(F.sum("size").alias("size"))
-    votes = quoted.join(first, ["thread", "said"]).where("origin < turn").groupBy("thread", "turn", "origin").agg(F.sum("size").alias("size"))
-    replies = votes.groupBy("thread", "turn").agg(F.max(F.struct("size", "origin"))["origin"].alias("reply_to"))
+    lines = passages.groupBy("thread", "said", "turn", "level").agg(F.sum("size").alias("size"))
+    # A message's own lines come after its quotes, so that it never quotes itself.
+    before = Window.partitionBy("thread", "said").orderBy("turn", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    origin = F.last(F.when(F.col("level") == 0, F.col("turn")), ignorenulls=True).over(before)
+    votes = lines.withColumn("origin", origin).where("level > 0 and origin is not null").groupBy("thread", "turn", "level", "origin").agg(F.sum("size").alias("size"))
+    replies = votes.groupBy("thread", "turn").agg(F.max(F.struct(-F.col("level"), "size", "origin"))["origin"].alias("reply_to"))
 
     start = parsed.select("thread", "turn").join(replies, ["thread", "turn"], "left")
     paths = climb(start.select("thread", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("up"), F.col("reply_to").isNotNull().cast("long").alias("depth")))

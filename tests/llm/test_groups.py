@@ -109,3 +109,10 @@ def test_quotes(spark):
         ("t", 0, 0, 0, None, "Shall we meet?\nOn Monday?"), ("t", 0, 1, 1, 0, "Yes."), ("t", 0, 1, 2, 0, "No."), ("t", 0, 2, 3, 1, "Fine!"),
         ("u", 0, 0, 0, None, "Yes."), ("u", 1, 0, 1, None, ""),
     ]
+
+
+def test_nested_quotes_and_repeated_lines(spark):
+    """A made-up mail thread: one reply keeps only a nested quote, another quotes the later of two equal lines."""
+    rows = [(0, "Shall we meet?"), (1, "Yes.\n> Shall we meet?"), (2, "Where?\n> Yes."), (3, "Yes.\n> Where?"), (4, "Good.\n> Yes."), (5, "Late.\n>> Where?"), (6, "Yes.\n> Yes.\n>> Where?")]
+    found = quotes.link_replies(spark.createDataFrame([("t", turn, "a", text) for turn, text in rows], "conv_id string, turn long, role string, text string"))
+    assert {r.turn: r.reply_to for r in found.collect()} == {0: None, 1: 0, 2: 1, 3: 2, 4: 3, 5: 2, 6: 3}
