@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowpulse.llm.batches import DOUBLE, TEXT, map_texts
-from flowpulse.llm.samples import pick, sample_by_hash
+from flowpulse.llm.samples import pick, sample_of_each
 
-#: Labelled documents to learn from, and passes over them.
-SAMPLE, PASSES = 4000, 2
+#: Labelled documents to learn from, shared equally by the languages; the bound for each if they are many; passes.
+SAMPLE, EACH, PASSES = 4000, 50, 2
 ORDERS, SLOTS = (1, 2, 3), 1 << 14
 #: Step size, its smoothing, and the penalties on the sum and on the squares of the weights.
 RATE, SMOOTH, L1, L2 = 1.0, 1.0, 0.02, 0.02
@@ -47,7 +47,7 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 class LanguageModel:
     def __init__(self, documents: list[tuple[np.ndarray, np.ndarray]], languages: list[str]) -> None:
-        """documents: slots and counts in a mixed order, every fifth of them held out for the temperature."""
+        """documents: slots and counts in a mixed order, every fifth of a language held out for the temperature."""
         self.names = sorted(set(languages))
         seen = np.bincount(np.concatenate([slots for slots, _ in documents]), minlength=SLOTS) if documents else np.zeros(SLOTS)
         self.rarity = np.log((1 + len(documents)) / (1 + seen)) + 1
@@ -55,7 +55,7 @@ class LanguageModel:
         if len(self.names) > 1:
             target = np.eye(len(self.names))[[self.names.index(x) for x in languages]]
             rows = [(slots, self._scaled(slots, counts)) for slots, counts in documents]
-            held = np.arange(len(rows)) % 5 == 4
+            held = np.cumsum(target, axis=0)[target > 0] % 5 == 0
             self._learn([r for r, h in zip(rows, held, strict=True) if not h], target[~held])
             if held.any():
                 self._calibrate(np.array([x @ self.weights[slots] for (slots, x), h in zip(rows, held, strict=True) if h]), target[held])
@@ -91,9 +91,9 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Learn from at most SAMPLE of ``docs``, whole texts; rows with a null language or text are left out."""
+    """Learn every language of ``docs`` from a bounded sample of whole texts; rows with a null language or text are left out."""
     told = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
-    ids = sample_by_hash(told.select("doc_id", "lang").dropDuplicates(["doc_id"]), SAMPLE).collect()
+    ids = sample_of_each(told.groupBy("doc_id").agg(F.min("lang").alias("lang")), "lang", SAMPLE, EACH).collect()
     languages = {row.doc_id: row.lang for row in ids}
     texts = pick(told.select("doc_id", "text"), languages)
 

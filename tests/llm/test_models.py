@@ -1,6 +1,7 @@
 """Token counts against the library, classifiers by held-out accuracy, and their results for odd rows."""
 
 import os
+import random
 
 import pytest
 
@@ -39,3 +40,12 @@ def test_languages_of_unseen_documents(spark, folder, documents):
     assert sum(r.lang_pred == r.lang for r in found) >= 0.97 * len(found) > 0
     model = language.fit_languages(queries.table(spark, folder, "documents").where(fold_of("doc_id", 4) != 2))
     assert {(r.lang_pred, r.score) for r in language.identify_languages(documents([None, "", "12 !!"]), model).collect()} == {("und", 0.0)}
+
+
+def test_rare_languages_are_learned(documents):
+    rng = random.Random(5)
+    write = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
+    common, rare = [write("abcdefgh") for _ in range(12_000)], [write("αβγδεζηθ") for _ in range(3)]
+    model = language.fit_languages(documents(common + rare, lang=["en"] * len(common) + ["el"] * len(rare)))
+    assert model.names == ["el", "en"]
+    assert [model.predict(write(letters))[0] for letters in ("αβγδεζηθ", "abcdefgh")] == ["el", "en"]
