@@ -131,19 +131,39 @@ def _name_ends(grouped: DataFrame, inv_current: DataFrame, ends: list[tuple[str,
     return out
 
 
+def _sums(size: str, start: str, end: str) -> list[F.Column]:
+    """Sums, count and outermost times of the rows of a group."""
+    return [F.sum(f"{size}bytes").alias("bytes"), F.sum(f"{size}packets").alias("packets"), F.count(F.lit(1)).alias("flows"),
+            F.min(start).alias("first_seen"), F.max(end).alias("last_seen")]
+
+
+def merge_totals(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Totals of one key that were added up in several parts, as one row: sums of sums are sums."""
+    return rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("bytes", "packets", "flows")],
+                                  F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
+def name_directed(totals: DataFrame, inv_current: DataFrame) -> DataFrame:
+    """Directed totals with the names and device types of both ends."""
+    return _name_ends(totals, inv_current, [("src_addr", "src"), ("dst_addr", "dst")]).select(*ROLLUP_COLUMNS)
+
+
+def name_conversations(totals: DataFrame, inv_current: DataFrame) -> DataFrame:
+    """Conversation totals with the names and device types of both endpoints."""
+    named = _name_ends(totals, inv_current, [("endpoint_a_addr", "endpoint_a"), ("endpoint_b_addr", "endpoint_b")])
+    return named.select(*CONVERSATION_COLUMNS)
+
+
+def directed_totals_5m(flows: DataFrame, window: BucketWindow = BucketWindow()) -> DataFrame:
+    """Slices summed per (five-minute bucket, src, dst, proto, dst_port)."""
+    slices = spread_flows(flows.select("received_at", "flow_start", "flow_end", "src_addr", "dst_addr", "proto", "dst_port", "bytes", "packets"), window)
+    return slices.groupBy(*DIRECTED_KEY).agg(*_sums("slice_", "interval_start", "interval_end"))
+
+
 def rollup_5m(flows: DataFrame, inv_current: DataFrame, window: BucketWindow = BucketWindow()) -> DataFrame:
     """Directed five-minute rollup: slices summed per (bucket, src, dst, proto, dst_port);
     ``flows`` counts slices; first/last seen are the unfloored interval bounds."""
-    slices = spread_flows(flows.select("received_at", "flow_start", "flow_end", "src_addr", "dst_addr", "proto", "dst_port", "bytes", "packets"), window)
-    grouped = slices.groupBy(*DIRECTED_KEY).agg(
-        F.sum("slice_bytes").alias("bytes"),
-        F.sum("slice_packets").alias("packets"),
-        F.count(F.lit(1)).alias("flows"),
-        F.min("interval_start").alias("first_seen"),
-        F.max("interval_end").alias("last_seen"),
-    )
-    named = _name_ends(grouped, inv_current, [("src_addr", "src"), ("dst_addr", "dst")])
-    return named.select(*ROLLUP_COLUMNS)
+    return name_directed(directed_totals_5m(flows, window), inv_current)
 
 
 def canonicalize_conversations(flows: DataFrame) -> DataFrame:
@@ -158,48 +178,35 @@ def canonicalize_conversations(flows: DataFrame) -> DataFrame:
     )
 
 
-def conversation_5m(flows: DataFrame, inv_current: DataFrame, window: BucketWindow = BucketWindow()) -> DataFrame:
-    """Undirected five-minute rollup: endpoint a is the smaller address as text,
-    the service port is the smaller of the two ports, so both directions merge."""
+def conversation_totals_5m(flows: DataFrame, window: BucketWindow = BucketWindow()) -> DataFrame:
+    """Slices summed per five-minute bucket and undirected conversation."""
     slices = spread_flows(
         flows.select("received_at", "flow_start", "flow_end", "src_addr", "dst_addr", "proto", "src_port", "dst_port", "bytes", "packets"),
         window,
     )
-    grouped = canonicalize_conversations(slices).groupBy(*CONVERSATION_KEY).agg(
-        F.sum("slice_bytes").alias("bytes"),
-        F.sum("slice_packets").alias("packets"),
-        F.count(F.lit(1)).alias("flows"),
-        F.min("interval_start").alias("first_seen"),
-        F.max("interval_end").alias("last_seen"),
-    )
-    named = _name_ends(grouped, inv_current, [("endpoint_a_addr", "endpoint_a"), ("endpoint_b_addr", "endpoint_b")])
-    return named.select(*CONVERSATION_COLUMNS)
+    return canonicalize_conversations(slices).groupBy(*CONVERSATION_KEY).agg(*_sums("slice_", "interval_start", "interval_end"))
 
 
-def _arrival_rollup(flows: DataFrame, inv_current: DataFrame, bucket) -> DataFrame:
-    grouped = (
-        flows.withColumn("bucket_start", bucket)
-        .groupBy(*DIRECTED_KEY)
-        .agg(
-            F.sum("bytes").alias("bytes"),
-            F.sum("packets").alias("packets"),
-            F.count(F.lit(1)).alias("flows"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
-    )
-    named = _name_ends(grouped, inv_current, [("src_addr", "src"), ("dst_addr", "dst")])
-    return named.select(*ROLLUP_COLUMNS)
+def conversation_5m(flows: DataFrame, inv_current: DataFrame, window: BucketWindow = BucketWindow()) -> DataFrame:
+    """Undirected five-minute rollup: endpoint a is the smaller address as text,
+    the service port is the smaller of the two ports, so both directions merge."""
+    return name_conversations(conversation_totals_5m(flows, window), inv_current)
+
+
+def arrival_totals(flows: DataFrame, grain: str) -> DataFrame:
+    """Whole records summed per arrival hour ('1h') or date ('1d') and directed key."""
+    bucket = floor_to(F.col("received_at"), 3600) if grain == "1h" else utc_date(F.col("received_at"))
+    return flows.withColumn("bucket_start", bucket).groupBy(*DIRECTED_KEY).agg(*_sums("", "received_at", "received_at"))
 
 
 def rollup_1h(flows: DataFrame, inv_current: DataFrame) -> DataFrame:
     """Whole records grouped by arrival hour and the directed key."""
-    return _arrival_rollup(flows, inv_current, floor_to(F.col("received_at"), 3600))
+    return name_directed(arrival_totals(flows, "1h"), inv_current)
 
 
 def rollup_1d(flows: DataFrame, inv_current: DataFrame) -> DataFrame:
     """Whole records grouped by arrival date (UTC) and the directed key."""
-    return _arrival_rollup(flows, inv_current, utc_date(F.col("received_at")))
+    return name_directed(arrival_totals(flows, "1d"), inv_current)
 
 
 def device_rollup(rollup: DataFrame) -> DataFrame:
@@ -233,6 +240,12 @@ def conversations_bidirectional(c5: DataFrame) -> DataFrame:
     ).select(*CONVERSATION_COLUMNS)
 
 
+def device_totals(totals: DataFrame, inv_current: DataFrame) -> DataFrame:
+    """Traffic sent per (bucket, source) from directed totals, which may hold a key in several parts."""
+    grouped = totals.groupBy("bucket_start", "src_addr").agg(*[F.sum(c).alias(c) for c in ("bytes", "packets", "flows")])
+    return attach_device(grouped, "src_addr", device_labels(inv_current), "src").select(*DEVICE_COLUMNS)
+
+
 DEVICE_COLUMNS = ["bucket_start", "src_addr", "src_name", "src_device_type", "bytes", "packets", "flows"]
 
 

@@ -174,8 +174,7 @@ def _last_hour_device_5m(t: FlowTables, as_of) -> DataFrame:
     from flowpulse.functions.timeparts import parse_instant
 
     now = parse_instant(as_of)
-    window = t.window.narrowed(now - timedelta(hours=1), now + timedelta(microseconds=1))
-    return rollups.device_rollup_from_flows(t.flows, t.inv_current, "5m", window)
+    return t.device_5m_between(now - timedelta(hours=1), now + timedelta(microseconds=1))
 
 
 def last_hour_r5(t: FlowTables, as_of) -> DataFrame:
@@ -399,9 +398,7 @@ def throughput_series(spark: SparkSession, root: str, period: ReportPeriod | Non
 def source_throughput_series(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """Sent bit rate per five-minute bucket of the last day for the drill-down device."""
     p, t = _rt(spark, root, period)
-    day = t.window.narrowed(p.day_since, p.until)
-    return series.source_throughput_series(rollups.device_rollup_from_flows(t.flows, t.inv_current, "5m", day),
-                                            p.day_since, p.until, p.device)
+    return series.source_throughput_series(t.device_5m_between(p.day_since, p.until), p.day_since, p.until, p.device)
 
 
 def packet_rate_series(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:

@@ -45,8 +45,11 @@ def duck_rows(con, sql: str):
 
 def assert_same(spark_df, con, sql: str):
     assert spark_df.columns == [c[0] for c in con.execute(f"DESCRIBE {sql}").fetchall()]
-    got = spark_rows(spark_df)
-    want = duck_rows(con, sql)
+    assert_rows(spark_rows(spark_df), duck_rows(con, sql))
+
+
+def assert_rows(got: list[tuple], want: list[tuple]):
+    """Both hold the same rows; numbers may differ in their last digits."""
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert len(g) == len(w), f"column count {len(g)} != {len(w)}"
