@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowpulse.llm import credentials, decontaminate, language, mixing, near_texts, near_vectors, personal_data, quality, token_counts
+from flowpulse.llm import credentials, decontaminate, language, mixing, near_texts, near_vectors, personal_data, quality, sharding, token_counts, whitening
 from flowpulse.llm.samples import fold_of
 from flowpulse.plans import storage
 
@@ -93,3 +93,16 @@ def group_near_documents(spark: SparkSession, root: str) -> DataFrame:
 def group_near_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links and group of every embedding among those of its label with a cosine of at least 0.98."""
     return near_vectors.near_vectors(table(spark, root, "embeddings"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every sound embedding by whitened component, with how much variance a component explains."""
+    found = whitening.whiten_vectors(table(spark, root, "embeddings"))
+    each = found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "entry"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "entry.whitened", "entry.explained", "identity_error")
+
+
+def shard_all_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Eight shards of near equal bytes, with every document's slot in its shard."""
+    sharded = sharding.shard_documents(table(spark, root, "documents"), 8)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
