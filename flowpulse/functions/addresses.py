@@ -4,17 +4,20 @@ Two notions are used on purpose:
 
 * ``is_internal``: the site's own networks, decided on the text of the address
   (10/8, 172.16/12 and 192.168/16).  Anything else, IPv6 included, is external.
-* ``with_public_flag``: the address is a valid IPv4 or IPv6 literal that is globally
+* ``is_public``: the address is a valid IPv4 or IPv6 literal that is globally
   routable, i.e. not private, documentation, loopback, link-local, multicast,
   reserved or unspecified.  Shared address space (100.64/10) counts as public.
   The ranges follow the tables of Python's ``ipaddress`` module.
 
-Both are built from ``rlike``/``split``/integer comparisons so that they stay
-inside whole-stage code generation.
+Both are built from ``rlike``/``split``/integer comparisons, without Python
+workers.  A parsed address is bound once, so that an expression stays short
+wherever the planner copies it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,20 +142,34 @@ def is_valid_ipv6(addr: Column) -> Column:
     return addr.rlike(IPV6_FULL) | (addr.rlike(IPV6_COMPRESSED) & ~addr.contains(":::") & (groups <= 7))
 
 
+def bits(addr: Column) -> Column:
+    """The address as text of 32 (IPv4) or 128 (IPv6) binary digits, so that a prefix of it is a prefix of the text; NULL unless valid."""
+
+    def binary(number: Column, digits: int) -> Column:
+        return F.lpad(F.bin(number), digits, "0")
+
+    def ipv6(text: Column) -> Column:
+        return F.when(is_valid_ipv6(text), F.array_join(F.transform(hextets(text), lambda group: binary(group, 16)), ""))
+
+    return _bound(ipv4_value(addr), lambda v4: F.when(v4.isNotNull(), binary(v4, 32)).otherwise(_bound(without_dotted_tail(addr), ipv6)))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used, and wherever the planner moves the expression."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def is_public(addr: Column) -> Column:
+    """Whether the text is a valid, globally routable IPv4 or IPv6 address; false for null."""
+
+    def public_ipv6(text: Column) -> Column:
+        groups = F.when(is_valid_ipv6(text), hextets(text))
+        return _bound(groups, lambda hx: F.when(hx.isNotNull(), _ipv6_public(hx)))
+
+    flag = _bound(ipv4_value(addr), lambda v4: F.when(v4.isNotNull(), _ipv4_public(v4)).otherwise(_bound(without_dotted_tail(addr), public_ipv6)))
+    return F.coalesce(flag, F.lit(False))
+
+
 def with_public_flag(df: DataFrame, addr: str, out: str = "is_public") -> DataFrame:
-    """Adds boolean ``out``: ``addr`` is a valid, globally routable IPv4 or IPv6 address.
-
-    The parsed forms are projected once into helper columns and then tested, so
-    the many range comparisons share one parse (and one generated-code method).
-    """
-    a = F.col(addr)
-    staged = df.withColumn("_ipv4", ipv4_value(a)).withColumn("_text6", without_dotted_tail(a)).withColumn(
-        "_ipv6", F.when(F.col("_ipv4").isNull() & is_valid_ipv6(F.col("_text6")), hextets(F.col("_text6")))
-    )
-    flag = F.coalesce(
-        F.when(F.col("_ipv4").isNotNull(), _ipv4_public(F.col("_ipv4")))
-        .when(F.col("_ipv6").isNotNull(), _ipv6_public(F.col("_ipv6")))
-        .otherwise(F.lit(False)),
-        F.lit(False),
-    )
-    return staged.withColumn(out, flag).drop("_ipv4", "_text6", "_ipv6")
+    """Adds boolean ``out``: ``addr`` is a valid, globally routable IPv4 or IPv6 address."""
+    return df.withColumn(out, is_public(F.col(addr)))

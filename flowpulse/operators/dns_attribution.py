@@ -22,7 +22,7 @@ from flowpulse.operators.reports import in_range, totals
 from flowpulse.sources.dns import normalized_name
 
 DEFAULT_MAX_AGE_SECONDS = 3600
-DEFAULT_SPLITS = 12
+DEFAULT_SPLITS = 2
 
 
 def dns_answers(dns_events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowpulse.operators import addresses, baselines, dimensions, dns_attribution, health, investigation, reports, rollups, series
+from flowpulse.operators import addresses, baselines, dimensions, dns_attribution, health, investigation, prefixes, reports, rollups, series
 from flowpulse.plans.context import FlowTables
 from flowpulse.plans.settings import ReportPeriod, period_for
 from flowpulse.plans.storage import checkpoint_dir, new_run_folder
@@ -114,6 +114,12 @@ def enrichment_candidates(spark: SparkSession, root: str, period: ReportPeriod |
     return addresses.enrichment_candidates(flows, limit)
 
 
+def as_traffic_by_prefix(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """External traffic per network operator, naming also addresses that were never looked up themselves."""
+    _, t = _rt(spark, root, period)
+    return prefixes.traffic_by_operator(t.flows, t.table("ip_enrichment"), t.table("lookup_answers"))
+
+
 # --- rollups --------------------------------------------------------------
 
 def _store_rollup(spark: SparkSession, df: DataFrame, name: str, columns: list[str]) -> DataFrame:
