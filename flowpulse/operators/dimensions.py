@@ -8,7 +8,7 @@ a struct whose first field is the version, so the aggregation is partial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 INVENTORY_ATTRIBUTES = ["mac", "name", "hostname", "vendor", "device_type", "network", "site_id", "site_name", "source"]
@@ -52,3 +52,21 @@ def external_current(ip_enrichment: DataFrame) -> DataFrame:
 
 def list_known_devices(inv_current: DataFrame) -> DataFrame:
     return inv_current.select("ip", "name", "device_type", "vendor", "network", "source", "last_seen").orderBy("ip")
+
+
+def address_holders(device_inventory: DataFrame) -> DataFrame:
+    """Which device (mac) held an address from when to when, by the repeated inventory syncs.
+
+    A period is an unbroken run of syncs that name one mac for the address; where a sync names several, the greatest counts.
+    ``name`` is the newest one that the device bore in the period.
+    """
+    known = device_inventory.where("ip <> '' and mac <> ''")
+    named = known.groupBy("ip", "updated_at", "mac").agg(F.collect_set(F.when(F.col("name") != "", F.col("name"))).alias("names"))
+    syncs = named.groupBy("ip", "updated_at").agg(F.max(F.struct("mac", "names")).alias("held")).select("ip", "updated_at", "held.*")
+    in_time = Window.partitionBy("ip").orderBy("updated_at")
+    turns = syncs.withColumn("turn", ~F.col("mac").eqNullSafe(F.lag("mac").over(in_time)))
+    runs = turns.withColumn("run", F.count_if("turn").over(in_time)).groupBy("ip", "run", "mac").agg(
+        F.min("updated_at").alias("valid_from"), F.max(F.when(F.size("names") > 0, F.struct("updated_at", F.array_max("names").alias("name")))).alias("newest"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("names")))).cast("long").alias("names"), F.count("*").alias("syncs"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("ip").orderBy("valid_from"))
+    return runs.select("ip", "valid_from", valid_to.alias("valid_to"), "mac", F.coalesce("newest.name", F.lit("")).alias("name"), "names", "syncs")

@@ -126,3 +126,34 @@ def device_traffic(flows: DataFrame, inventory: DataFrame) -> DataFrame:
     names = inventory.where(F.col("mac") != "").groupBy("mac").agg(F.max(F.struct("updated_at", "name"))["name"].alias("name"))
     return devices.join(names, "mac", "left").select(
         "mac", F.coalesce("name", F.lit("")).alias("name"), "bytes", "packets", "flows", "addresses")
+
+
+def device_fanout(flows: DataFrame, hours: int = 24) -> DataFrame:
+    """How many distinct destinations, services and ports each internal device contacted in the trailing ``hours``, for every hour with flows.
+
+    The counts are exact.  Something contacted in an hour counts until ``hours`` have passed without it, so each such spell adds
+    1 where it begins and takes 1 where it ends, and running sums per device give all counts: no hour is compared with others,
+    and what moves is one row for each thing and hour, as in the hourly rollup.
+    """
+    hour = F.floor(F.unix_seconds("received_at") / 3600).cast("long")
+    used = flows.where(is_internal(F.col("src_addr"))).groupBy("src_addr", hour.alias("hour"), "dst_addr", "proto", "dst_port").agg(F.count("*").alias("flows"))
+    none = F.lit(None)
+    kinds = {"destinations": ("dst_addr", none, none), "services": ("dst_addr", "proto", "dst_port"), "ports": (none, "proto", "dst_port")}
+    things = [
+        F.struct(F.lit(kind).alias("kind"), *[(c if c is none else F.col(c)).cast(t).alias(n) for c, t, n in zip(parts, ("string", "string", "int"), ("address", "protocol", "port"), strict=True)])
+        for kind, parts in kinds.items()]
+    seen = used.select("src_addr", "hour", F.explode(F.array(*things)).alias("thing")).distinct()
+    in_time = Window.partitionBy("src_addr", "thing").orderBy("hour")
+    begins = F.coalesce(F.col("hour") - F.lag("hour").over(in_time) >= hours, F.lit(True))
+    ends = F.coalesce(F.lead("hour").over(in_time) - F.col("hour") >= hours, F.lit(True))
+    steps = F.array(F.when(begins, F.struct("hour", F.lit(1).alias("step"))), F.when(ends, F.struct((F.col("hour") + hours).alias("hour"), F.lit(-1).alias("step"))))
+    spells = seen.select("src_addr", "thing.kind", F.array_compact(steps).alias("steps"))
+    changes = spells.select("src_addr", "kind", F.explode("steps").alias("change")).select("src_addr", "kind", "change.*")
+    moves = changes.groupBy("src_addr", "hour").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("step")).otherwise(0)).alias(kind) for kind in kinds], F.lit(0).cast("long").alias("flows"))
+    totals = used.groupBy("src_addr", "hour").agg(*[F.lit(0).cast("long").alias(kind) for kind in kinds], F.sum("flows").alias("flows"))
+    by_hour = moves.unionByName(totals).groupBy("src_addr", "hour").agg(*[F.sum(c).alias(c) for c in (*kinds, "flows")])
+    device = Window.partitionBy("src_addr").orderBy("hour")
+    running = by_hour.select(
+        "src_addr", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), *[F.sum(kind).over(device).alias(kind) for kind in kinds],
+        F.sum("flows").over(device.rangeBetween(1 - hours, 0)).alias("trailing"), "flows")
+    return running.where("flows > 0").select("src_addr", "hour_start", *kinds, F.col("trailing").alias("flows"))

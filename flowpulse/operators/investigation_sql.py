@@ -58,3 +58,26 @@ FROM m LEFT JOIN n USING (mac) GROUP BY mac"""
 STREAM_FIRST_CONTACTS = f"""SELECT src_addr, dst_addr, min(received_at) AS first_seen, arg_min(proto, (received_at, proto, dst_port)) AS proto,
     arg_min(dst_port, (received_at, proto, dst_port)) AS dst_port
 FROM flows WHERE received_at <= {AS_OF} AND {internal('src_addr')} AND NOT {internal('dst_addr')} GROUP BY src_addr, dst_addr"""
+
+DEVICE_FANOUT = f"""WITH f AS (
+    SELECT src_addr, epoch_us(received_at) // 3600000000 AS hour, dst_addr, proto, dst_port, count(*) AS n
+    FROM flows WHERE received_at <= {AS_OF} AND {internal('src_addr')} GROUP BY ALL
+),
+h AS (SELECT DISTINCT src_addr, hour FROM f)
+SELECT h.src_addr, to_timestamp(h.hour * 3600) AS hour_start, count(DISTINCT f.dst_addr) AS destinations,
+    count(DISTINCT (f.dst_addr, f.proto, f.dst_port)) AS services, count(DISTINCT (f.proto, f.dst_port)) AS ports, sum(n)::BIGINT AS flows
+FROM h JOIN f ON f.src_addr = h.src_addr AND f.hour BETWEEN h.hour - 23 AND h.hour GROUP BY h.src_addr, h.hour"""
+
+VOLUME_ALARMS = f"""WITH f AS (
+    SELECT src_addr, received_at, to_timestamp(epoch_us(received_at) // 3600000000 * 3600) AS hour_start, bytes
+    FROM flows WHERE received_at <= {AS_OF} AND {internal('src_addr')}
+),
+h AS (SELECT src_addr, hour_start, sum(bytes)::BIGINT AS bytes FROM f GROUP BY 1, 2),
+b AS (
+    SELECT h.src_addr, h.hour_start, count(*) AS baseline_hours, greatest(2 * quantile_cont(e.bytes::DOUBLE, 0.95), 3 * avg(e.bytes), 100000000) AS threshold
+    FROM h JOIN h e ON e.src_addr = h.src_addr AND e.hour_start < h.hour_start AND hour(e.hour_start) = hour(h.hour_start)
+    GROUP BY h.src_addr, h.hour_start HAVING count(*) >= 3
+),
+r AS (SELECT *, sum(bytes) OVER (PARTITION BY src_addr, hour_start ORDER BY received_at RANGE UNBOUNDED PRECEDING) AS running FROM f)
+SELECT r.src_addr, r.hour_start, min(received_at) AS alarm_at, min(running)::BIGINT AS bytes, baseline_hours, threshold
+FROM r JOIN b ON b.src_addr = r.src_addr AND b.hour_start = r.hour_start WHERE running > threshold GROUP BY r.src_addr, r.hour_start, baseline_hours, threshold"""

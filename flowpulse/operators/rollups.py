@@ -199,6 +199,12 @@ def arrival_totals(flows: DataFrame, grain: str) -> DataFrame:
     return flows.withColumn("bucket_start", bucket).groupBy(*DIRECTED_KEY).agg(*_sums("", "received_at", "received_at"))
 
 
+def device_hour_totals(flows: DataFrame) -> DataFrame:
+    """Whole records summed per arrival hour and source: what the baselines are learned from."""
+    hour = floor_to(F.col("received_at"), 3600)
+    return flows.groupBy(hour.alias("bucket_start"), "src_addr").agg(*_sums("", "received_at", "received_at"))
+
+
 def rollup_1h(flows: DataFrame, inv_current: DataFrame) -> DataFrame:
     """Whole records grouped by arrival hour and the directed key."""
     return name_directed(arrival_totals(flows, "1h"), inv_current)

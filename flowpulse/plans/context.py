@@ -77,7 +77,8 @@ class FlowTables:
 
     def _per_device(self, grain: str, window: BucketWindow = BucketWindow()) -> DataFrame:
         if self.history:
-            return rollups.device_totals(self.history.partial_totals(f"flow_rollup_{grain}", window, self.as_of), self.inv_current)
+            name = "flow_device_1h" if grain == "1h" else f"flow_rollup_{grain}"
+            return rollups.device_totals(self.history.partial_totals(name, window, self.as_of), self.inv_current)
         return rollups.device_rollup_from_flows(self.flows, self.inv_current, grain, window)
 
     @cached_property

@@ -41,6 +41,7 @@ ROLLUPS = {
     "flow_rollup_5m": Rollup(rollups.DIRECTED_KEY, rollups.directed_totals_5m),
     "flow_conversation_5m": Rollup(rollups.CONVERSATION_KEY, rollups.conversation_totals_5m),
     "flow_rollup_1h": Rollup(rollups.DIRECTED_KEY, lambda flows, _: rollups.arrival_totals(flows, "1h"), 3600),
+    "flow_device_1h": Rollup(["bucket_start", "src_addr"], lambda flows, _: rollups.device_hour_totals(flows), 3600),
     "flow_rollup_1d": Rollup(rollups.DIRECTED_KEY, lambda flows, _: rollups.arrival_totals(flows, "1d"), 86_400),
 }
 
@@ -84,7 +85,7 @@ class FlowHistory:
             table = self.rollups[name]
             through = table.properties.get("through")
             if through is None or through < end:
-                table.append(ROLLUPS[name].totals(self._arrived(through, _at(end)), self._kept(self.window, end)), ["bucket_start", *ROLLUPS[name].key[1:3]], through=end)
+                table.append(ROLLUPS[name].totals(self._arrived(through, _at(end)), self._kept(self.window, end)), ROLLUPS[name].key[:3], through=end)
 
     def expire_flows(self, as_of, days: int = RETENTION["flows"][0]) -> None:
         """Drop raw flows received by ``as_of`` minus ``days``, but none that a rollup of this store still has to take in."""

@@ -44,6 +44,11 @@ def external_current(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.external_current(tables.read_table(spark, root, "ip_enrichment"))
 
 
+def address_holder_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which device held an address from when to when, for audits."""
+    return dimensions.address_holders(tables.read_table(spark, root, "device_inventory"))
+
+
 def list_known_devices(spark: SparkSession, root: str) -> DataFrame:
     """Known devices ordered by address, without traffic figures."""
     return dimensions.list_known_devices(inventory_current(spark, root))
@@ -582,6 +587,11 @@ def device_traffic_over_moves(spark: SparkSession, root: str, period: ReportPeri
     return investigation.device_traffic(t.flows, t.table("device_inventory"))
 
 
+def device_fanout_24h(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
+    """How many destinations, services and ports each internal device contacted in the trailing 24 hours, hour by hour."""
+    return investigation.device_fanout(_rt(spark, root, period)[1].flows)
+
+
 def baseline_findings(spark: SparkSession, root: str, period: ReportPeriod | None = None) -> DataFrame:
     """All findings of the baseline checks as one alert list."""
     p = _period(spark, period)

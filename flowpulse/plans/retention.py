@@ -20,6 +20,7 @@ RETENTION = {
     "flow_rollup_5m": (30, "bucket_start"),
     "flow_conversation_5m": (30, "bucket_start"),
     "flow_rollup_1h": (180, "bucket_start"),
+    "flow_device_1h": (180, "bucket_start"),
     "flow_rollup_1d": (365, "bucket_start"),
     "dns_events": (30, "event_time"),
     "external_ip_enrichment": (30, "updated_at"),
@@ -73,7 +74,7 @@ def enforce_retention(stored: dict[str, VersionedTable], as_of) -> DataFrame:
 
 
 def stored_tables(spark: SparkSession, folder: str) -> dict[str, VersionedTable]:
-    """The seven tables with a retention period under ``folder``."""
+    """The tables with a retention period under ``folder``."""
     from flowpulse.plans.history import FlowHistory
 
     history = FlowHistory(spark, folder)
@@ -92,8 +93,8 @@ def enforce_table_retention(spark: SparkSession, root: str, as_of: str = "2026-0
     folder = new_run_folder(spark, "retention")
     history = FlowHistory(spark, folder, p.bucket_window)
     history.append_flows(tables.read_table(spark, root, "flows"), p.as_of)
-    history.extend_rollups()
+    history.extend_rollups(["flow_rollup_5m", "flow_conversation_5m", "flow_rollup_1h", "flow_rollup_1d"])
     stored = stored_tables(spark, folder)
     stored["dns_events"].append(dns.normalize_dns_queries(tables.read_table(spark, root, "dns_queries")), ["client_ip", "answer_ip", "event_time"])
     stored["external_ip_enrichment"].append(tables.read_table(spark, root, "ip_enrichment"), ["ip"])
-    return enforce_retention(stored, as_of)
+    return enforce_retention({name: table for name, table in stored.items() if table.exists}, as_of)

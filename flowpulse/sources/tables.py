@@ -59,6 +59,10 @@ ENRICHMENT_COLUMNS = [
 ]
 
 
+# Files that one batch of a stream reads, by their size.
+BATCH_BYTES = 8 * 2**30
+
+
 def table_path(root: str, name: str) -> str:
     """The dataset path of table ``name`` under ``root`` (``name.parquet`` preferred)."""
     candidate = root.rstrip("/") + "/" + name + ".parquet"
@@ -106,6 +110,13 @@ def stream_source(path: str) -> tuple[str, dict]:
     return path, {}
 
 
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A landed dataset as a stream whose batches hold about ``batch_bytes`` of files, or so many files."""
+    folder, options = stream_source(path)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", batch_bytes)
+    return spark.readStream.schema(schema).options(**options).option(*limit).parquet(folder)
+
+
 def scan_flows(spark: SparkSession, root: str, since, until, device: str | None = None) -> DataFrame:
     """Flow records with ``since <= received_at < until`` (partition-pruned when the
     table is day-partitioned), optionally only those with ``device`` at either end."""

@@ -27,10 +27,9 @@ def first_contacts(rows: DataFrame) -> DataFrame:
 
 
 def watch_first_contacts(spark: SparkSession, flows_path: str, contact_table: str, checkpoint: str, as_of,
-                         files_per_batch: int = 1, available_now: bool = True):
+                         files_per_batch: int | None = None, available_now: bool = True):
     """Start the stream that appends new and corrected first contacts to ``contact_table``; returns the query."""
-    folder, options = tables.stream_source(flows_path)
-    flows = spark.readStream.schema(FLOW_SCHEMA).options(**options).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    flows = tables.stream_table(spark, flows_path, FLOW_SCHEMA, files_per_batch)
     outbound = flows.where((F.col("received_at") <= ts_lit(as_of)) & is_internal(F.col("src_addr")) & ~is_internal(F.col("dst_addr")))
     found = first_contacts(outbound.withColumnRenamed("received_at", "first_seen"))
 

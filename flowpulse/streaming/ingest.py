@@ -28,10 +28,9 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str = "fl
     )
 
 
-def landed_messages(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def landed_messages(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed topic files (Parquet, one row per message) read as a stream."""
-    folder, options = tables.stream_source(path)
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return tables.stream_table(spark, path, MESSAGE_SCHEMA, files_per_batch)
 
 
 def start_ingest(messages: DataFrame, flow_table: str, quarantine_table: str, checkpoint: str, available_now: bool = True):

@@ -79,15 +79,14 @@ def make_batch_handler(spark: SparkSession, stored_flows, inv, table_root: str,
 
 
 def run_stream_rollups(spark: SparkSession, flows_path: str, inv: DataFrame, table_root: str, checkpoint: str,
-                       window: BucketWindow, as_of, files_per_batch: int = 1, available_now: bool = True):
+                       window: BucketWindow, as_of, files_per_batch: int | None = None, available_now: bool = True):
     """Start the stream over the flow table at ``flows_path`` that keeps the rollup
     tables under ``table_root`` current; returns the query."""
     def stored():
         return tables.restrict_arrivals(spark.read.schema(FLOW_SCHEMA).parquet(flows_path), until=as_of)
 
     handler = make_batch_handler(spark, stored, inv, table_root, window, as_of)
-    folder, options = tables.stream_source(flows_path)
-    stream = spark.readStream.schema(FLOW_SCHEMA).options(**options).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    stream = tables.stream_table(spark, flows_path, FLOW_SCHEMA, files_per_batch)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()

@@ -5,9 +5,11 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from flowpulse.operators.baselines import hourly_baseline
 from flowpulse.operators.rollups import BucketWindow
 from flowpulse.plans import jobs
 from flowpulse.plans.compaction import ADDRESS_FILTERS, compact, compact_flows
+from flowpulse.plans.context import FlowTables
 from flowpulse.plans.history import FlowHistory, run_upkeep
 from flowpulse.plans.novelty import ContactIndex
 from flowpulse.plans.retention import enforce_retention, expire_rows, stored_tables
@@ -81,7 +83,7 @@ def test_retention_a_second_time(spark, tmp_path):
     history.extend_rollups()
     stored = {name: table for name, table in stored_tables(spark, str(tmp_path)).items() if table.exists}
     reports = [{r.table_name: (r.rows_before, r.rows_expired, r.rows_kept) for r in enforce_retention(stored, "2026-04-03T12:00:00Z").collect()} for _ in range(2)]
-    assert reports[0] == {"flows": (10, 10, 0), "flow_rollup_5m": (10, 4, 6), "flow_conversation_5m": (10, 4, 6), "flow_rollup_1h": (10, 0, 10), "flow_rollup_1d": (10, 0, 10)}
+    assert reports[0] == {"flows": (10, 10, 0), "flow_rollup_5m": (10, 4, 6), "flow_conversation_5m": (10, 4, 6), "flow_rollup_1h": (10, 0, 10), "flow_device_1h": (10, 0, 10), "flow_rollup_1d": (10, 0, 10)}
     assert {name: (before, expired) for name, (before, expired, _) in reports[1].items()} == {name: (kept, 0) for name, (_, _, kept) in reports[0].items()}
 
 
@@ -129,6 +131,19 @@ def test_jobs_give_the_same_from_stored_rollups(spark, stored_history, job):
     assert_rows(spark_rows(found), wanted)
 
 
+def test_baselines_grow_by_the_hour(spark, tmp_path):
+    flows = spark.read.parquet(f"{data_root('sf0.001')}/flows.parquet")
+    history = FlowHistory(spark, str(tmp_path))
+    for hour in (4, 20, 21, 22):
+        now = datetime(2026, 3, 9, hour, 59, 59, tzinfo=UTC)
+        history.append_flows(flows, now)
+        history.extend_rollups(["flow_device_1h"])
+        t = FlowTables(spark, data_root("sf0.001"), now, history=str(tmp_path))
+        plain = FlowTables(spark, data_root("sf0.001"), now)
+        assert_rows(spark_rows(hourly_baseline(t.device_1h, now)), spark_rows(hourly_baseline(plain.device_1h, now)))
+        assert not [f for f in t.device_1h.inputFiles() if "/flows/" in f]
+
+
 def test_finished_hours_read_no_flows(spark, stored_history):
     history, _ = stored_history
     until = "2026-03-10T20:10:00Z"
