@@ -154,15 +154,71 @@ def pairs_between_groups(level: DataFrame, groups: DataFrame) -> DataFrame:
     return within.union(large).distinct()
 
 
+def links_of_block(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """For a block of texts (rep, group, left, text): links from each left one to every other group that it is near to."""
+
+    def find(block: pa.Table) -> pa.Table:
+        reps, groups, left = (block[name].to_pylist() for name in ("rep", "group", "left"))
+        runs = [labelled_runs(words(text)) for text in block["text"].to_pylist()]
+        others = [k for k in range(len(reps)) if not left[k]]
+        lengths = np.array([len(runs[k]) for k in others])
+        everything = np.concatenate([runs[k] for k in others]) if others else np.zeros(0, dtype=np.uint64)
+        order = np.argsort(everything, kind="stable")
+        everything, owner = everything[order], np.repeat(np.arange(len(others)), lengths)[order]
+        found = []
+        for x in range(len(reps)) if others else []:
+            if not left[x]:
+                continue
+            first, last = (np.searchsorted(everything, runs[x], side) for side in ("left", "right"))
+            hits = last - first
+            places = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+            shared = np.bincount(owner[places], minlength=len(others))
+            possible = np.flatnonzero(shared >= similarity * (len(runs[x]) + lengths) / (1 + similarity))
+            joined = {groups[x]}
+            for k in possible[np.argsort(-shared[possible], kind="stable")].tolist():
+                y = others[k]
+                if groups[y] not in joined and aligned_share(runs[x], runs[y], similarity) >= similarity:
+                    joined.add(groups[y])
+                    found.append((reps[x], reps[y]))
+        kind = block.schema.field("rep").type
+        return pa.table([pa.array([pair[k] for pair in found], type=kind) for k in (0, 1)], names=["a", "b"])
+
+    return find
+
+
+def links_in_large_buckets(level: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The links between different ``groups`` that large buckets still hold, all of them found.
+
+    Two texts of different groups are not both in the bucket's largest one.  So the texts outside it are compared with all of
+    the bucket, in blocks: the runs that two texts share are counted, and only where they suffice for the similarity are the
+    texts aligned, the closest first, until one links the groups.
+    """
+    member = level.select("bucket", "rep").join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
+    member = stored(member.select("bucket", "rep", F.coalesce("component", "rep").alias("group")), "large-buckets")
+    parts = member.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("most"), F.count("*").alias("groups")).where((F.col("n") > LEAF) & (F.col("groups") > 1))
+    blocks = lambda count: F.ceil(count / PORTION)
+    open_members = member.join(sizes.select("bucket", "n", "most"), "bucket").withColumn("left", F.col("group") != F.col("most.group"))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), blocks(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("rep"), blocks(count))
+    outside = F.col("n") - F.col("most.n")
+    columns = ["bucket", "rep", "group"]
+    rows = open_members.where("left").select(*columns, F.lit(True).alias("left"), own(outside).alias("row"), every(F.col("n")).alias("column"))
+    rows = stored(rows.union(open_members.select(*columns, F.lit(False).alias("left"), every(outside).alias("row"), own(F.col("n")).alias("column"))), "large-buckets")
+    kind = level.schema["rep"].dataType.simpleString()
+    return texts.join(rows.hint("shuffle_hash"), "rep").groupBy("bucket", "row", "column").applyInArrow(links_of_block(similarity), f"a {kind}, b {kind}")
+
+
 def group_near_texts(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, group_id (the smallest doc_id of its group) and kept (whether that is the row itself) for every row.
 
     Documents whose runs of five words align to at least ``similarity`` are in one group, and so are copies, which may
-    differ in letter case and punctuation; copies are compared once. A null text is alone. Ids should be distinct.
+    differ in letter case and punctuation; copies are compared once. A null text is alone. Rows that share an id share its group.
 
     Texts that share a sketch form a bucket. First, all of them are compared with its first member. Then buckets that still
     hold several groups are searched for links between these: small ones in full, larger ones after dividing them by further
-    sketches, so that the closest texts meet, and each part against one more member. No bucket is cut off, and no group is
+    sketches, so that the closest texts meet, and each part against one more member. What large buckets then still hold in
+    different groups is compared in full, in blocks. So every link between texts that share a sketch is found, and no group is
     gathered in one task.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
@@ -185,7 +241,11 @@ def group_near_texts(docs: DataFrame, similarity: float = SIMILARITY, doc_id: st
     first = level.join(heads, "bucket").where("a <> rep").select("a", F.col("rep").alias("b")).distinct()
     links = stored(aligned_pairs(stored(first, "text-pairs"), texts, similarity), "text-links")
     second = stored(pairs_between_groups(level, linked_groups(links)), "text-pairs")
-    groups = linked_groups(links.union(stored(aligned_pairs(second, texts, similarity), "text-links")))
+    links = links.union(stored(aligned_pairs(second, texts, similarity), "text-links"))
+    groups = linked_groups(links)
+    rest = stored(links_in_large_buckets(level, groups, texts, similarity), "text-links")
+    if not rest.isEmpty():
+        groups = linked_groups(links.union(rest))
 
     reps = classes.select("content", "rep").join(groups, F.col("rep") == F.col("node"), "left").select("content", F.coalesce("component", "rep").alias("group_id"))
     grouped = classed.select("doc_id", "content").join(reps, "content", "left")
@@ -194,6 +254,9 @@ def group_near_texts(docs: DataFrame, similarity: float = SIMILARITY, doc_id: st
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, without those that have a near-duplicate with a smaller id."""
-    spare = group_near_texts(docs, similarity, doc_id, text).where("not kept").select(F.col("doc_id").alias("spare_id"))
-    return docs.join(stored(spare, "spare-texts").hint("shuffle_hash"), F.col(doc_id) == F.col("spare_id"), "left_anti")
+    """The rows of ``docs``, all columns, without those that have a near-duplicate with a smaller id; one of the rows that share an id."""
+    grouped = group_near_texts(docs, similarity, doc_id, text)
+    spare = stored(grouped.where("not kept").select(F.col("doc_id").alias("spare_id")), "spare-texts").hint("shuffle_hash")
+    kept = docs.join(spare, docs[doc_id] == spare["spare_id"], "left_anti")
+    repeated = docs.where(F.col(doc_id).isNotNull()).groupBy(doc_id).count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.where(F.col(doc_id).isNull()).unionByName(kept.where(F.col(doc_id).isNotNull()).dropDuplicates([doc_id]))

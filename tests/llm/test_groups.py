@@ -47,6 +47,48 @@ def test_near_texts_find_the_links_of_a_full_comparison(spark):
     assert sum(found[i] != truth[i] for i in truth) <= 0.001 * len(truth)
 
 
+def test_every_link_of_a_large_family_is_found(spark):
+    """A made-up family: copies of one text with up to a fifth of it changed, so that many are near to few others."""
+    rng = random.Random(8)
+    texts = []
+    for k in range(2500):
+        own = [f"w{n}" for n in range(200)]
+        for n in rng.sample(range(200), min(9, int(rng.expovariate(0.2)) + 2)):
+            own[n] = f"x{rng.randrange(40)}"
+        texts.append(" ".join(own))
+    runs = [near_texts.labelled_runs(near_texts.words(text)) for text in texts]
+    ids = {run: k for k, run in enumerate(sorted({run for own in runs for run in own.tolist()}))}
+    holds = np.zeros((len(texts), len(ids)), dtype=np.float32)
+    for k, own in enumerate(runs):
+        holds[k, [ids[run] for run in own.tolist()]] = 1
+    shared = holds @ holds.T
+    near = np.argwhere(np.triu(shared >= 0.8 * (2 * 196 - shared), 1)).tolist()
+    truth = linked([p for p in near if near_texts.aligned_share(runs[p[0]], runs[p[1]]) >= 0.8], len(texts))
+    found = near_texts.group_near_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(set(truth)) > 20 and [r.group_id for r in sorted(found)] == truth
+
+
+def linked(links, size):
+    """The smallest number that each of ``size`` nodes is linked with, by path halving."""
+    head = list(range(size))
+
+    def top(n):
+        while head[n] != n:
+            head[n] = n = head[head[n]]
+        return n
+
+    for a, b in links:
+        low, high = sorted((top(a), top(b)))
+        head[high] = low
+    return [top(n) for n in range(size)]
+
+
+def test_one_of_repeated_rows_is_kept(documents):
+    docs = documents(["some words here", "other words there", "Some words, here!", None])
+    docs = docs.union(docs).withColumnRenamed("score", "spare_id")
+    assert sorted(r.doc_id for r in near_texts.keep_one_of_each(docs).collect()) == [0, 1, 3]
+
+
 @pytest.mark.parametrize("cell_size", [4000, 20])
 def test_near_vectors(spark, monkeypatch, cell_size):
     monkeypatch.setattr(near_vectors, "CELL_SIZE", cell_size)
