@@ -6,7 +6,6 @@ at zero; a temperature fitted on held-out documents makes the probabilities hone
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
@@ -23,7 +22,6 @@ ORDERS, SLOTS = (1, 2, 3), 1 << 14
 #: Step size, its smoothing, and the penalties on the sum and on the squares of the weights.
 RATE, SMOOTH, L1, L2 = 1.0, 1.0, 0.02, 0.02
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
@@ -83,7 +81,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and probability; "und" and 0 for a text without letters, or if no language was learned."""
-        if not text or not self.names or not _LETTER.search(text):
+        if not text or not self.names or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         slots, counts = ngram_counts(text)
         chances = softmax(self._scaled(slots, counts) @ self.weights[slots] / self.temperature)

@@ -22,6 +22,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 #: A source is repeated so often at most.
 MOST_REPEATS = 3
 BLOCK_WORDS, SHARD_SLOTS = 64, 16_384
+#: Output shards that one task fills, and the most tasks, beyond which each fills more.
+SHARDS_A_TASK, MOST_TASKS = 8, 10_000
 #: Runs of documents, or lengths of runs of shards, whose sizes are added up side by side.
 RUNS = 1024
 _BLANKS = r"\x20\x09-\x0D"
@@ -110,7 +112,7 @@ def draw_shards(spark: SparkSession, shares: pd.DataFrame, seed: int) -> DataFra
     return spark.range(ceil(total / SHARD_SLOTS)).mapInPandas(draw, "shard long, number long, count long, place long")
 
 
-def fill_slots(shards: DataFrame, blocks: pd.Series, most_repeats: int, seed: int) -> DataFrame:
+def fill_slots(shards: DataFrame, tasks: int, blocks: pd.Series, most_repeats: int, seed: int) -> DataFrame:
     """shard, slot, number and block for every slot; blocks: how many a source has, by its number.
 
     A slot for which a source has no use left, as its blocks were all taken ``most_repeats`` times, stays out.
@@ -126,7 +128,8 @@ def fill_slots(shards: DataFrame, blocks: pd.Series, most_repeats: int, seed: in
                 slot = shuffled(place + np.arange(len(n)), SHARD_SLOTS, seed + int(shard))
                 yield pd.DataFrame({"shard": shard, "slot": slot, "number": number, "block": block})
 
-    return shards.mapInPandas(fill, "shard long, slot long, number long, block long")
+    # A shard's few rows become thousands of slots, so tasks are dealt by the number of shards, not by bytes.
+    return shards.repartition(min(MOST_TASKS, tasks), "shard").mapInPandas(fill, "shard long, slot long, number long, block long")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, doc_id: str = "doc_id", source: str = "source", text: str = "text", block_words: int = BLOCK_WORDS, seed: int = 7) -> tuple[DataFrame, DataFrame]:
@@ -151,7 +154,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repe
     slots = (targets["target"] * blocks / targets["source_size"].clip(lower=1)).to_numpy()
     shards = draw_shards(spark, pd.DataFrame({"number": targets["number"], "slots": slots}), seed)
     counted = starts(shards.withColumn("run", F.floor(F.col("shard") / RUNS)), "number", "run", ["shard"], "count", "first")
-    filled = fill_slots(counted, pd.Series(blocks.to_numpy(), index=targets["number"]), most_repeats, seed)
+    filled = fill_slots(counted, ceil(slots.sum() / SHARD_SLOTS / SHARDS_A_TASK) or 1, pd.Series(blocks.to_numpy(), index=targets["number"]), most_repeats, seed)
 
     reach = F.sequence(F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words))
     parts = placed.where("size > 0").select("number", "begin", "doc_id", "size", F.explode(reach).alias("block"))
@@ -171,8 +174,11 @@ def taken_words(documents: DataFrame, mix: DataFrame) -> DataFrame:
 def mixed_texts(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The mix as text: shard, slot, doc_id, first and text, with the blanks that follow each word.
 
-    Document ids must be distinct here. A document's parts are gathered, cut from its text in one go, and dealt out.
+    A document's parts are gathered, cut from its text in one go, and dealt out. Of rows that share an id, which should be
+    copies, the text of one serves for all.
     """
+    if not docs.groupBy(doc_id).count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates([doc_id])
     parts = mix.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "first", "words")).alias("parts"))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(parts.hint("shuffle_hash"), "doc_id")
     pieces = rows.withColumn("pieces", F.regexp_extract_all("text", F.lit(f"[^{_BLANKS}]+[{_BLANKS}]*"), F.lit(0)))

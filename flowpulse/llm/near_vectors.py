@@ -9,6 +9,7 @@ of bounded size; a block yields counts and one link per vector, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from math import ceil, sqrt
 
 import numpy as np
@@ -89,12 +90,22 @@ def compare_block(threshold: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return compare
 
 
+def place_in_cells(classes: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Distinct vectors of one length with their cells, which are learned from a sample of them."""
+    sample = [row.vector for row in sample_by_hash(classes, SAMPLE, "rep").select("vector").collect()]
+    largest = classes.groupBy("label").count().agg(F.max("count")).head()[0] or 0
+    centres = learn_cells(unit(np.array(sample, dtype=float)) if sample else np.zeros((0, 1)), min(MOST_CELLS, ceil(largest / CELL_SIZE) + 1))
+    types = {f.name: f.dataType.simpleString() for f in classes.schema}
+    placed = classes.mapInPandas(assign_cells(centres, threshold), f"label {types['label']}, rep {types['rep']}, copies long, vector {types['vector']}, cell long, home boolean")
+    return placed.withColumn("cell", F.col("cell") + F.lit(width * 2**32))
+
+
 def near_vectors(rows: DataFrame, threshold: float = 0.98, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """vec_id, n_links, component_id and kept for every row.
 
     n_links: other vectors of the same label with a cosine of at least ``threshold``; component_id: the smallest vec_id
     reachable by links; kept: whether that is the row itself. Rows with a null label, and vectors that are null, empty,
-    zero or hold null or non-finite components, link with nothing; so do vectors of another length than the commonest.
+    zero or hold null or non-finite components, link with nothing. Vectors of different lengths don't link.
     Equal vectors are compared once and count as often as they occur. Ids should be distinct; rows that share one share
     its links.
     """
@@ -102,14 +113,10 @@ def near_vectors(rows: DataFrame, threshold: float = 0.98, vec_id: str = "vec_id
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
     sound = plain.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite)
     everything = stored(sound.groupBy("label", "vector").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "vector-classes")
-    widths = everything.groupBy(F.size("vector").alias("width")).agg(F.sum("copies").alias("n")).orderBy(F.desc("n"), "width").head()
-    classes = everything.where(F.size("vector") == (widths.width if widths else 0))
-
-    sample = [row.vector for row in sample_by_hash(classes, SAMPLE, "rep").select("vector").collect()]
-    largest = classes.groupBy("label").count().agg(F.max("count")).head()[0] or 0
-    centres = learn_cells(unit(np.array(sample, dtype=float)) if sample else np.zeros((0, 1)), min(MOST_CELLS, ceil(largest / CELL_SIZE) + 1))
-    types = {f.name: f.dataType.simpleString() for f in classes.schema}
-    placed = stored(classes.mapInPandas(assign_cells(centres, threshold), f"label {types['label']}, rep {types['rep']}, copies long, vector {types['vector']}, cell long, home boolean"), "vector-cells")
+    widths = [row.width for row in everything.select(F.size("vector").alias("width")).distinct().orderBy("width").collect()]
+    types = {f.name: f.dataType.simpleString() for f in everything.schema}
+    # Each length of vectors is a space with cells of its own.
+    placed = stored(reduce(DataFrame.union, [place_in_cells(everything.where(F.size("vector") == width), width, threshold) for width in widths or [0]]), "vector-cells")
 
     sizes = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     cells = placed.join(sizes, ["label", "cell"]).withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")))
@@ -122,7 +129,7 @@ def near_vectors(rows: DataFrame, threshold: float = 0.98, vec_id: str = "vec_id
 
     counts = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = linked_groups(found.select(F.col("rep").alias("a"), F.col("head").alias("b")))
-    known = classes.join(counts, "rep", "left").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+    known = everything.join(counts, "rep", "left").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     known = known.select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component_id"))
     out = plain.join(known, ["label", "vector"], "left")
     component = F.coalesce("component_id", "vec_id")

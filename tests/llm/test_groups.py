@@ -103,6 +103,9 @@ def test_near_vectors(spark, monkeypatch, cell_size):
     found = {r.vec_id: r for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     for i, *_ in rows:
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (sum(i in x for x in links), group[i], group[i] == i)
+    short = [(400 + k, [1.0, 0.1 * (k // 2), 2.0], 0) for k in range(4)]
+    mixed = {r.vec_id: r for r in near_vectors.near_vectors(spark.createDataFrame(rows + short, "vec_id long, embedding array<double>, label int")).collect()}
+    assert all(mixed[i] == found[i] for i in found) and [mixed[400 + k].n_links for k in range(4)] == [3] * 4
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
 
 
@@ -123,6 +126,9 @@ def test_mix(documents):
     texts = mixing.mixed_texts(docs, mix).collect()
     assert sum(len(r.text.split()) for r in texts) == sum(r.taken for r in rows)
     assert all(r.text.split()[0] == f"w{r['first']}" for r in texts)
+    twice = docs.union(docs.limit(9))
+    placed, mix = mixing.mix_sources(twice)
+    assert sum(len(r.text.split()) for r in mixing.mixed_texts(twice, mix).collect()) == sum(r.taken for r in mixing.taken_words(placed, mix).collect())
     assert mixing.mix_sources(docs.limit(0))[1].count() == 0
 
 

@@ -39,7 +39,7 @@ def test_languages_of_unseen_documents(spark, folder, documents):
     found = queries.identify_document_languages(spark, folder).where("held_out").join(queries.table(spark, folder, "documents"), "doc_id").collect()
     assert sum(r.lang_pred == r.lang for r in found) >= 0.97 * len(found) > 0
     model = language.fit_languages(queries.table(spark, folder, "documents").where(fold_of("doc_id", 4) != 2))
-    assert {(r.lang_pred, r.score) for r in language.identify_languages(documents([None, "", "12 !!"]), model).collect()} == {("und", 0.0)}
+    assert {(r.lang_pred, r.score) for r in language.identify_languages(documents([None, "", "12 !!", "½ ² ①"]), model).collect()} == {("und", 0.0)}
 
 
 def test_rare_languages_are_learned(documents):
