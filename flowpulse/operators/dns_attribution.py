@@ -30,7 +30,7 @@ def dns_answers(dns_events: DataFrame) -> DataFrame:
     return dns_events.where(F.col("answer_ip") != "")
 
 
-def _latest_answer(flows: DataFrame, answers: DataFrame, max_age_seconds: int, splits: int = DEFAULT_SPLITS) -> DataFrame:
+def latest_answer(flows: DataFrame, answers: DataFrame, max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS, splits: int = DEFAULT_SPLITS) -> DataFrame:
     """Flow columns plus ``_dns`` (struct of time, query_name, source, resolver of
     the newest answer within ``max_age_seconds``, or NULL)."""
     period_us = -(-max_age_seconds * 1_000_000 // splits)
@@ -59,7 +59,7 @@ def flows_with_dns(fx: DataFrame, dns_events: DataFrame, max_age_seconds: int =
     destination within ``max_age_seconds`` before it started, and a destination
     label: DNS name, else PTR, else AS organisation or device name, else address."""
     cols = ["received_at", "flow_start", "src_addr", "dst_addr", "dst_port", "bytes", "dst_reverse_dns", "dst_as_name", "dst_org_or_name"]
-    matched = _latest_answer(fx.select(*cols), dns_answers(dns_events), max_age_seconds, splits)
+    matched = latest_answer(fx.select(*cols), dns_answers(dns_events), max_age_seconds, splits)
     has = F.col("_dns").isNotNull()
     out = matched.select(
         "received_at", "flow_start", "src_addr", "dst_addr", "dst_port", "bytes", "dst_reverse_dns", "dst_as_name", "dst_org_or_name",
@@ -98,7 +98,7 @@ def dns_match_summary(flows: DataFrame, dns_events: DataFrame, max_age_seconds:
     """Flows and bytes whose destination is explained by a fresh lookup, by an
     older one only ('stale'), or by none."""
     answers = dns_answers(dns_events)
-    matched = _latest_answer(flows.select("flow_start", "src_addr", "dst_addr", "bytes"), answers, max_age_seconds, splits)
+    matched = latest_answer(flows.select("flow_start", "src_addr", "dst_addr", "bytes"), answers, max_age_seconds, splits)
     # Existence of any earlier answer only needs the first answer time per pair.
     first = answers.groupBy(F.col("client_ip").alias("_c"), F.col("answer_ip").alias("_a")).agg(F.min("event_time").alias("_first"))
     joined = matched.join(first, (matched["src_addr"] == first["_c"]) & (matched["dst_addr"] == first["_a"]), "left")
@@ -116,13 +116,18 @@ def labelled_destinations(flows: DataFrame, dns_events: DataFrame, inv_current:
     The label is the one of :func:`label_destinations`, with looked-up names normalised.  Traffic is added up per
     destination and name before other labels are attached.
     """
-    rows = in_range(flows, since, until).select("flow_start", "src_addr", "dst_addr", "bytes", "packets")
-    named = _latest_answer(rows, dns_answers(dns_events), DEFAULT_MAX_AGE_SECONDS)
-    grouped = named.groupBy("dst_addr", F.coalesce("_dns.query_name", F.lit("")).alias("dns_query_name")).agg(*totals())
+    labelled = labelled_traffic(in_range(flows, since, until), dns_events, inv_current, ext_current)
+    return labelled.orderBy(F.col("bytes").desc(), "dst_addr", "dst_label", "dst_label_source")
+
+
+def labelled_traffic(flows: DataFrame, dns_events: DataFrame, inv_current: DataFrame, ext_current: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Traffic per destination and display label, and per ``by`` columns of the flows."""
+    rows = flows.select("flow_start", "src_addr", "dst_addr", "bytes", "packets")
+    named = latest_answer(rows, dns_answers(dns_events), DEFAULT_MAX_AGE_SECONDS)
+    grouped = named.groupBy(*by, "dst_addr", F.coalesce("_dns.query_name", F.lit("")).alias("dns_query_name")).agg(*totals())
     labelled = label_destinations(label_addresses(grouped, "dst_addr", "dst", inv_current, ext_current))
     looked_up = F.col("dst_label_source") == "dns-query"
     label = F.when(looked_up, normalized_name(F.col("dns_query_name"))).otherwise(F.col("dst_label"))
-    key = ["dst_label", "dst_label_source", "dst_addr"]
+    key = [*by, "dst_label", "dst_label_source", "dst_addr"]
     sums = [F.sum(c).alias(c) for c in ("bytes", "packets", "flows")]
-    return labelled.withColumn("dst_label", label).groupBy(*key).agg(*sums).orderBy(
-        F.col("bytes").desc(), "dst_addr", "dst_label", "dst_label_source")
+    return labelled.withColumn("dst_label", label).groupBy(*key).agg(*sums)

@@ -1,6 +1,6 @@
 """Reference SQL of DNS attribution, using DuckDB's native ASOF JOIN."""
 
-from flowpulse.operators.sql_fragments import AS_OF, SINCE, UNTIL, fx
+from flowpulse.operators.sql_fragments import AS_OF, SINCE, UNTIL, fx, internal
 
 NORMALIZED = """dns_events AS (
     SELECT event_time, client_ip, query_name,
@@ -50,3 +50,14 @@ SELECT CASE WHEN dst_label_source = 'dns-query' THEN regexp_replace(lower(dst_la
     dst_label_source, dst_addr, sum(bytes)::BIGINT AS bytes, sum(packets)::BIGINT AS packets, count(*) AS flows
 FROM labelled WHERE received_at >= {SINCE} AND received_at < {UNTIL} GROUP BY 1, 2, 3
 ORDER BY bytes DESC, dst_addr, 1, dst_label_source"""
+
+UNRESOLVED_CONTACTS = f"""WITH {NORMALIZED},
+f AS (
+    SELECT src_addr, dst_addr, bytes, received_at, EXISTS (
+        SELECT 1 FROM dns_events d WHERE d.answer_ip <> '' AND d.client_ip = flows.src_addr AND d.answer_ip = flows.dst_addr
+            AND d.event_time <= flows.flow_start AND d.event_time >= flows.flow_start - INTERVAL 1 HOUR) AS resolved
+    FROM flows WHERE received_at <= {AS_OF} AND {internal('src_addr')} AND NOT {internal('dst_addr')}
+)
+SELECT src_addr, dst_addr, count(*) FILTER (NOT resolved) AS unresolved_flows, sum(bytes) FILTER (NOT resolved)::BIGINT AS unresolved_bytes,
+    min(received_at) FILTER (NOT resolved) AS first_received, count(*) FILTER (resolved) AS resolved_flows
+FROM f GROUP BY 1, 2 HAVING unresolved_flows > 0"""

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from flowpulse.sources.tables import FLOW_SCHEMA
-from flowpulse.streaming import alarms, contacts
+from flowpulse.streaming import alarms, contacts, unresolved
 from tests.compare import spark_rows
 
 UTC = timezone.utc
@@ -74,3 +74,30 @@ def test_first_contacts_after_a_stop(spark, tmp_path, monkeypatch):
     land(spark, landed, [flow(START, 1, dst="93.184.216.1", port=9), flow(START + timedelta(days=9), 1, dst="93.184.216.9", port=7)])
     for _ in range(2):
         assert run() == before | {"93.184.216.1": (1, 9), "93.184.216.9": (10, 7)}
+
+
+LOOKUP = ("event_time timestamp, client_ip string, query_name string, query_type string, response_code string, answers array<string>, answer_type string, "
+          "ttl long, resolver string, source string, ingest_batch_id string, raw_event string, ingested_at timestamp")
+
+
+def lookup(at):
+    return (at, "10.0.0.1", "a.example", "A", "NOERROR", ["93.184.216.1"], None, 60, "r", "s", "b", "{}", at)
+
+
+@pytest.mark.parametrize("order", ["ffddd", "dddff", "dfdfd"])
+def test_contacts_are_matched_in_any_order_and_once(spark, tmp_path, monkeypatch, order):
+    midnight, hour, second = START + timedelta(days=3), timedelta(hours=1), timedelta(seconds=1)
+    # Looked up exactly an hour before, on the day before; at the same time; an hour and a second before; and an internal address.
+    flows = [[flow(midnight + hour / 3, 5), flow(midnight - 3 * hour, 7)], [flow(midnight - 2 * hour + second, 11)] * 2 + [flow(midnight, 1, dst="10.9.9.9")]]
+    lookups = [[lookup(midnight - hour * 2 / 3)], [lookup(midnight - 3 * hour)], [lookup(midnight - 2 * hour + 2 * second)]]
+    state = unresolved.UnresolvedContacts(spark, str(tmp_path))
+    batches = {"f": (state.take_flows, FLOW_SCHEMA, iter(enumerate(flows))), "d": (state.take_lookups, LOOKUP, iter(enumerate(lookups)))}
+    for kind in order:
+        take, schema, rest = batches[kind]
+        number, rows = next(rest)
+        with monkeypatch.context() as broken:  # the batch is stored, stops before it is judged, and comes again
+            broken.setattr(state, "_judge", lambda days: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                take(spark.createDataFrame(rows, schema), number)
+        take(spark.createDataFrame(rows, schema), number)
+    assert [tuple(r) for r in state.report().drop("first_received").collect()] == [("10.0.0.1", "93.184.216.1", 2, 22, 2)]
