@@ -29,6 +29,8 @@ RUN, SIMILARITY = 5, 0.8
 SKETCHES, PICKS = 16, 3
 #: Texts of a bucket that are all compared with each other; texts that travel to a common partner at a time.
 LEAF, PORTION = 16, 256
+#: Texts on either side of a comparison within a large bucket.
+BLOCK = 1024
 #: Further sketches that divide a larger bucket.
 DIVISIONS = 3
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -197,7 +199,7 @@ def links_in_large_buckets(level: DataFrame, groups: DataFrame, texts: DataFrame
     member = stored(member.select("bucket", "rep", F.coalesce("component", "rep").alias("group")), "large-buckets")
     parts = member.groupBy("bucket", "group").agg(F.count("*").alias("n"))
     sizes = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("most"), F.count("*").alias("groups")).where((F.col("n") > LEAF) & (F.col("groups") > 1))
-    blocks = lambda count: F.ceil(count / PORTION)
+    blocks = lambda count: F.ceil(count / BLOCK)
     open_members = member.join(sizes.select("bucket", "n", "most"), "bucket").withColumn("left", F.col("group") != F.col("most.group"))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), blocks(count) - 1))
     own = lambda count: F.pmod(F.xxhash64("rep"), blocks(count))
