@@ -154,16 +154,21 @@ def name_conversations(totals: DataFrame, inv_current: DataFrame) -> DataFrame:
     return named.select(*CONVERSATION_COLUMNS)
 
 
-def directed_totals_5m(flows: DataFrame, window: BucketWindow = BucketWindow()) -> DataFrame:
-    """Slices summed per (five-minute bucket, src, dst, proto, dst_port)."""
-    slices = spread_flows(flows.select("received_at", "flow_start", "flow_end", "src_addr", "dst_addr", "proto", "dst_port", "bytes", "packets"), window)
-    return slices.groupBy(*DIRECTED_KEY).agg(*_sums("slice_", "interval_start", "interval_end"))
+def _slices_in(flows: DataFrame, window: BucketWindow, buckets: DataFrame | None) -> DataFrame:
+    slices = spread_flows(flows, window)
+    return slices if buckets is None else slices.join(buckets, "bucket_start", "left_semi")
 
 
-def rollup_5m(flows: DataFrame, inv_current: DataFrame, window: BucketWindow = BucketWindow()) -> DataFrame:
+def directed_totals_5m(flows: DataFrame, window: BucketWindow = BucketWindow(), buckets: DataFrame | None = None) -> DataFrame:
+    """Slices summed per (five-minute bucket, src, dst, proto, dst_port); with ``buckets``, only for these bucket starts."""
+    columns = ["received_at", "flow_start", "flow_end", "src_addr", "dst_addr", "proto", "dst_port", "bytes", "packets"]
+    return _slices_in(flows.select(*columns), window, buckets).groupBy(*DIRECTED_KEY).agg(*_sums("slice_", "interval_start", "interval_end"))
+
+
+def rollup_5m(flows: DataFrame, inv_current: DataFrame, window: BucketWindow = BucketWindow(), buckets: DataFrame | None = None) -> DataFrame:
     """Directed five-minute rollup: slices summed per (bucket, src, dst, proto, dst_port);
     ``flows`` counts slices; first/last seen are the unfloored interval bounds."""
-    return name_directed(directed_totals_5m(flows, window), inv_current)
+    return name_directed(directed_totals_5m(flows, window, buckets), inv_current)
 
 
 def canonicalize_conversations(flows: DataFrame) -> DataFrame:
@@ -178,19 +183,17 @@ def canonicalize_conversations(flows: DataFrame) -> DataFrame:
     )
 
 
-def conversation_totals_5m(flows: DataFrame, window: BucketWindow = BucketWindow()) -> DataFrame:
-    """Slices summed per five-minute bucket and undirected conversation."""
-    slices = spread_flows(
-        flows.select("received_at", "flow_start", "flow_end", "src_addr", "dst_addr", "proto", "src_port", "dst_port", "bytes", "packets"),
-        window,
-    )
+def conversation_totals_5m(flows: DataFrame, window: BucketWindow = BucketWindow(), buckets: DataFrame | None = None) -> DataFrame:
+    """Slices summed per five-minute bucket and undirected conversation; with ``buckets``, only for these bucket starts."""
+    columns = ["received_at", "flow_start", "flow_end", "src_addr", "dst_addr", "proto", "src_port", "dst_port", "bytes", "packets"]
+    slices = _slices_in(flows.select(*columns), window, buckets)
     return canonicalize_conversations(slices).groupBy(*CONVERSATION_KEY).agg(*_sums("slice_", "interval_start", "interval_end"))
 
 
-def conversation_5m(flows: DataFrame, inv_current: DataFrame, window: BucketWindow = BucketWindow()) -> DataFrame:
+def conversation_5m(flows: DataFrame, inv_current: DataFrame, window: BucketWindow = BucketWindow(), buckets: DataFrame | None = None) -> DataFrame:
     """Undirected five-minute rollup: endpoint a is the smaller address as text,
     the service port is the smaller of the two ports, so both directions merge."""
-    return name_conversations(conversation_totals_5m(flows, window), inv_current)
+    return name_conversations(conversation_totals_5m(flows, window, buckets), inv_current)
 
 
 def arrival_totals(flows: DataFrame, grain: str) -> DataFrame:

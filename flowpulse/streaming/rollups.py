@@ -11,7 +11,9 @@ store is needed.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,28 +40,50 @@ def touched_buckets(batch: DataFrame, window: BucketWindow) -> dict[str, DataFra
 
 
 GRAIN_TABLES = {"5m": ["flow_rollup_5m", "flow_conversation_5m"], "1h": ["flow_rollup_1h"], "1d": ["flow_rollup_1d"]}
+MOST_RANGES = 20
 GRAIN_SECONDS = {"5m": rollups.BUCKET_SECONDS, "1h": 3600, "1d": 86_400}
 
 
-def touched_range(scope: DataFrame, grain: str) -> tuple[datetime, datetime] | None:
-    """From the first touched bucket's start to the last one's end, or None when nothing is touched."""
+Range = tuple[datetime, datetime]
+
+
+def touched_ranges(scope: DataFrame, grain: str) -> list[Range]:
+    """The touched buckets as ranges of time without gaps; beyond MOST_RANGES, those with the smallest gaps between them are joined.
+
+    Only distinct bucket starts pass through the driver, and those of a batch are few.
+    """
     start = date_as_timestamp(F.col("bucket_start")) if grain == "1d" else F.col("bucket_start")
-    first, last = scope.agg(F.min(F.unix_seconds(start)), F.max(F.unix_seconds(start))).first()
-    if first is None:
-        return None
-    return datetime.fromtimestamp(first, timezone.utc), datetime.fromtimestamp(last + GRAIN_SECONDS[grain], timezone.utc)
-
-
-def recompute(stored: DataFrame, inv: DataFrame, name: str, scope: DataFrame, touched: tuple[datetime, datetime],
-              window: BucketWindow) -> DataFrame:
-    """The rows of table ``name`` for the buckets in ``scope``, from the stored flows that reach the range ``touched``."""
-    if name == "flow_rollup_5m":
-        rows = rollups.rollup_5m(stored, inv, window.narrowed(*touched))
-    elif name == "flow_conversation_5m":
-        rows = rollups.conversation_5m(stored, inv, window.narrowed(*touched))
+    starts = sorted(row[0] for row in scope.select(F.unix_seconds(start)).collect())
+    size = GRAIN_SECONDS[grain]
+    gaps = sorted((later - earlier for earlier, later in zip(starts, starts[1:]) if later - earlier > size), reverse=True)
+    bridged = max([size, *gaps[MOST_RANGES - 1 : MOST_RANGES]])
+    ranges: list[list[int]] = []
+    for second in starts:
+        if ranges and second - ranges[-1][1] + size <= bridged:
+            ranges[-1][1] = second + size
+        else:
+            ranges.append([second, second + size])
+    return [(datetime.fromtimestamp(first, timezone.utc), datetime.fromtimestamp(end, timezone.utc)) for first, end in ranges]
+
+
+def reaching(flows: DataFrame, ranges: list[Range], grain: str) -> DataFrame:
+    """The stored flows that can reach a bucket in one of the ranges; the scan skips what lies between them."""
+    conditions = []
+    for first, end in ranges:
+        arrived = (F.col("received_at") >= ts_lit(first - timedelta(seconds=1))) & (F.col("received_at") < ts_lit(end))
+        ran = (F.col("flow_end") > ts_lit(first)) & (F.col("flow_start") < ts_lit(end))
+        conditions.append(arrived | ran if grain == "5m" else arrived)
+    return flows.where(reduce(or_, conditions))
+
+
+def recompute(stored: DataFrame, inv: DataFrame, name: str, grain: str, scope: DataFrame, ranges: list[Range], window: BucketWindow) -> DataFrame:
+    """The rows of table ``name`` for the buckets in ``scope``, from the stored flows that reach them."""
+    flows = reaching(stored, ranges, grain)
+    if grain == "5m":
+        touched = window.narrowed(ranges[0][0], ranges[-1][1])
+        rows = rollups.rollup_5m(flows, inv, touched, scope) if name == "flow_rollup_5m" else rollups.conversation_5m(flows, inv, touched, scope)
     else:
-        arrived = stored.where((F.col("received_at") >= ts_lit(touched[0])) & (F.col("received_at") < ts_lit(touched[1])))
-        rows = rollups.rollup_1h(arrived, inv) if name == "flow_rollup_1h" else rollups.rollup_1d(arrived, inv)
+        rows = rollups.rollup_1h(flows, inv) if grain == "1h" else rollups.rollup_1d(flows, inv)
     return rows.join(scope, "bucket_start", "left_semi")
 
 
@@ -69,9 +93,9 @@ def make_batch_handler(spark: SparkSession, stored_flows, inv, table_root: str,
         batch = batch.where(F.col("received_at") <= ts_lit(as_of))
         for grain, scope in touched_buckets(batch, window).items():
             scope = scope.persist()  # several jobs use it; a lost part is computed again from the batch
-            touched = touched_range(scope, grain)
-            for name in GRAIN_TABLES[grain] if touched else []:
-                fresh = recompute(stored_flows(), inv, name, scope, touched, window)
+            ranges = touched_ranges(scope, grain)
+            for name in GRAIN_TABLES[grain] if ranges else []:
+                fresh = recompute(stored_flows(), inv, name, grain, scope, ranges, window)
                 replace_buckets(spark, f"{table_root}/{name}", name, fresh, scope)
             scope.unpersist()
 

@@ -74,8 +74,8 @@ def test_every_bound_follows_the_report_clock():
 
 def test_a_late_flow_recomputes_only_its_own_buckets(spark):
     from flowpulse.operators.rollups import BucketWindow
-    from flowpulse.streaming.rollups import touched_buckets, touched_range
+    from flowpulse.streaming.rollups import touched_buckets, touched_ranges
 
     late = flows_df(spark, [flow(t(2, 7), t(2, 1), t(2, 6))])
-    ranges = {grain: touched_range(scope, grain) for grain, scope in touched_buckets(late, BucketWindow()).items()}
-    assert ranges == {"5m": (t(2, 0), t(2, 10)), "1h": (t(2, 0), t(3, 0)), "1d": (t(0, 0), t(0, 0) + timedelta(days=1))}
+    ranges = {grain: touched_ranges(scope, grain) for grain, scope in touched_buckets(late, BucketWindow()).items()}
+    assert ranges == {"5m": [(t(2, 0), t(2, 10))], "1h": [(t(2, 0), t(3, 0))], "1d": [(t(0, 0), t(0, 0) + timedelta(days=1))]}

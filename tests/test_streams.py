@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from flowpulse.sources.tables import FLOW_SCHEMA
-from flowpulse.streaming import alarms, contacts, unresolved
+from flowpulse.streaming import alarms, contacts, rollups, unresolved
 from tests.compare import spark_rows
 
 UTC = timezone.utc
@@ -101,3 +101,20 @@ def test_contacts_are_matched_in_any_order_and_once(spark, tmp_path, monkeypatch
                 take(spark.createDataFrame(rows, schema), number)
         take(spark.createDataFrame(rows, schema), number)
     assert [tuple(r) for r in state.report().drop("first_received").collect()] == [("10.0.0.1", "93.184.216.1", 2, 22, 2)]
+
+
+def test_a_late_flow_leaves_the_days_between_unread(spark):
+    stored = spark.createDataFrame([flow(START + timedelta(hours=h), 1) for h in range(240)], FLOW_SCHEMA)
+    late, now = START + timedelta(hours=3), START + timedelta(days=9, hours=5)
+    batch = spark.createDataFrame([flow(late, 1), *[flow(now + timedelta(minutes=5 * k), 1) for k in range(30)]], FLOW_SCHEMA)
+    for grain, scope in rollups.touched_buckets(batch, rollups.BucketWindow()).items():
+        ranges = rollups.touched_ranges(scope, grain)
+        days = {r.received_at.day for r in rollups.reaching(stored, ranges, grain).collect()}
+        assert len(ranges) == 2 and days == {1, 10}
+
+
+def test_many_touched_ranges_are_joined_over_the_smallest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(rollups, "MOST_RANGES", 2)
+    hours = [0, 1, 4, 9, 11, 40]
+    scope = spark.createDataFrame([(START + timedelta(hours=h),) for h in hours], "bucket_start timestamp")
+    assert [((a - START).total_seconds() / 3600, (b - START).total_seconds() / 3600) for a, b in rollups.touched_ranges(scope, "1h")] == [(0, 12), (40, 41)]
