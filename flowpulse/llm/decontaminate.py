@@ -5,12 +5,14 @@ The items' word windows form a hash set that every task receives; each document
 
 from __future__ import annotations
 
-from collections import defaultdict
+from array import array
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,68 +31,96 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WindowIndex:
-    """Word windows of benchmark items. Words are numbered, so equal numbers are equal words and every hit is exact."""
+    """Word windows of benchmark items, as places in one array of numbered words.
 
-    def __init__(self) -> None:
+    Equal numbers are equal words, and a hash only tells where to compare, so every hit is exact. A window costs some 20
+    bytes, and each distinct word its entry in the vocabulary.
+    """
+
+    def __init__(self, window: int) -> None:
+        self.window = window
         self.vocabulary: dict[bytes, int] = {}
-        self.items: dict[tuple[int, ...], set[str]] = defaultdict(set)
-        self.hashes: dict[int, np.ndarray] = {}
+        self.names: list[str | None] = []
+        self.lengths = array("q")
+        self.words: array | np.ndarray = array("I")
+        self.places: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
-    def add(self, item: str | None, text: str | None, window: int) -> None:
-        ids = tuple(self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text))
-        size = min(window, len(ids))
-        for i in range(len(ids) - size + 1 if ids else 0):
-            self.items[ids[i : i + size]].update([] if item is None else [item])
+    def add(self, item: str | None, text: str | None) -> None:
+        before = len(self.words)
+        self.words.extend(self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text))
+        self.names.append(item)
+        self.lengths.append(len(self.words) - before)
 
     def seal(self) -> WindowIndex:
-        """Sorted hashes by window length, to find the few places worth an exact look-up."""
-        by_size = defaultdict(list)
-        for key in self.items:
-            by_size[len(key)].append(key)
-        self.items = dict(self.items)
-        self.hashes = {size: np.unique(self._hash(np.array(keys, dtype=np.uint64), size, axis=1)[:, 0]) for size, keys in by_size.items()}
+        """For each window length the sorted hashes, where their windows start, and the items these belong to."""
+        self.words = np.array(self.words, dtype=np.uint32)
+        lengths = np.array(self.lengths, dtype=np.int64)
+        sizes = np.minimum(self.window, lengths)
+        item = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(self.words))
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            start = np.flatnonzero((sizes[item] == size) & (left >= size))
+            hashes = self._hash(self.words, size)[start]
+            order = np.lexsort((start, item[start], hashes))
+            start, hashes = start[order], hashes[order]
+            again = np.append(False, (hashes[1:] == hashes[:-1]) & (item[start][1:] == item[start][:-1]))
+            for k in range(size):  # a window that its item repeats is kept once
+                again[1:] &= self.words[start[1:] + k] == self.words[start[:-1] + k]
+            self.places[size] = (hashes[~again], start[~again].astype(np.int32 if len(self.words) < 2**31 else np.int64), item[start[~again]])
         return self
 
     @staticmethod
-    def _hash(ids: np.ndarray, size: int, axis: int = 0) -> np.ndarray:
-        """A hash of each run of ``size`` ids along the axis."""
-        n = ids.shape[axis] - size + 1
-        total = np.zeros((*ids.shape[:axis], n), dtype=np.uint64)
+    def _hash(ids: np.ndarray, size: int) -> np.ndarray:
+        """A hash of each run of ``size`` ids."""
+        n = len(ids) - size + 1
+        total = np.zeros(n, dtype=np.uint64)
         for k in range(size):
-            total = total * _MIX + ids[..., k : k + n]
+            total = total * _MIX + ids[k : k + n]
         return total
 
     def find(self, tokens: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word ranges where windows occur, and the items that they belong to."""
-        ids = np.fromiter(map(self.vocabulary.get, tokens, [0] * len(tokens)), dtype=np.uint64, count=len(tokens))
+        ids = np.fromiter(map(self.vocabulary.get, tokens, repeat(0)), dtype=np.uint32, count=len(tokens))
         unknown = np.concatenate([[0], np.cumsum(ids == 0)])
-        ranges, found = [], set()
-        for size, known in self.hashes.items():
+        ranges, found, seen = [], set(), {}
+        for size, (hashes, start, item) in self.places.items():
             if len(ids) < size or not (unknown[size:] == unknown[:-size]).any():
                 continue
             got = self._hash(ids, size)
-            near = known[np.minimum(np.searchsorted(known, got), len(known) - 1)]
-            for i in np.flatnonzero((near == got) & (unknown[size:] == unknown[:-size])).tolist():
-                if (items := self.items.get(tuple(ids[i : i + size].tolist()))) is not None:
+            first = np.searchsorted(hashes, got)
+            near = (hashes[np.minimum(first, len(hashes) - 1)] == got) & (unknown[size:] == unknown[:-size])
+            for i in np.flatnonzero(near).tolist():
+                passage = ids[i : i + size]
+                if (key := passage.tobytes()) not in seen:
+                    alike = slice(first[i], np.searchsorted(hashes, got[i], side="right"))
+                    same = np.ones(alike.stop - alike.start, dtype=bool)
+                    for k in range(size):
+                        same &= self.words[start[alike] + k] == passage[k]
+                    seen[key] = same.any()
+                    found.update(self.names[x] for x in item[alike][same].tolist())
+                if seen[key]:
                     ranges.append((i, i + size))
-                    found |= items
-        return ranges, found
+        return ranges, found - {None}
 
 
-def build_indexes(benchmark: DataFrame, item_id: str, text: str, window: int, max_windows: int) -> Iterator[WindowIndex]:
-    """Items are read one by one; no index much exceeds ``max_windows``, so neither the driver nor a task holds more."""
-    index = WindowIndex()
+def share_indexes(benchmark: DataFrame, item_id: str, text: str, window: int, max_windows: int) -> Iterator[Broadcast]:
+    """Indexes of the whole benchmark, each broadcast and dropped before the next is begun.
+
+    Items are read one by one and no index exceeds ``max_windows`` by more than one item, so neither the driver nor a
+    task holds more at a time.
+    """
+    context = benchmark.sparkSession.sparkContext
+    index = WindowIndex(window)
     for item, content in benchmark.select(F.col(item_id).cast("string"), F.col(text).cast("string")).toLocalIterator():
-        index.add(item, content, window)
-        if len(index.items) >= max_windows:
-            yield index.seal()
-            index = WindowIndex()
-    yield index.seal()
+        index.add(item, content)
+        if len(index.words) >= max_windows:
+            yield context.broadcast(index.seal())
+            index = WindowIndex(window)
+    yield context.broadcast(index.seal())
 
 
-def scan(docs: DataFrame, index: WindowIndex, doc_id: str, text: str) -> DataFrame:
+def scan(docs: DataFrame, shared: Broadcast, doc_id: str, text: str) -> DataFrame:
     """For each document its words, the numbers of hit words, the items and the passages found through one index."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def prepare() -> Callable[[list], dict]:
         def find(texts: list) -> dict[str, list]:
@@ -118,7 +148,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, doc_id: str = "do
     have no words; an item without words never occurs; an empty benchmark gives documents without hits. A benchmark of
     more than ``max_windows`` windows is searched in several scans.
     """
-    indexes = list(build_indexes(benchmark, item_id, item_text, window, max_windows))
+    indexes = list(share_indexes(benchmark, item_id, item_text, window, max_windows))
     if len(indexes) == 1:
         found = scan(docs, indexes[0], doc_id, text)
     else:
@@ -136,8 +166,7 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "te
     A line break takes the place of a passage. If cutting joins words to a new window, that is cut too. Documents that
     have words, but none left after cutting, are dropped; null and wordless texts stay as they are.
     """
-    for index in build_indexes(benchmark, item_id, item_text, window, max_windows):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+    for shared in share_indexes(benchmark, item_id, item_text, window, max_windows):
 
         def prepare(shared=shared) -> Callable[[list], tuple[list, list[bool]]]:
             def clean(content: str | None) -> str | None:
