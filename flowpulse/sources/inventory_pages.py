@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowpulse.functions.json_text import STRICT, is_one_object
+from flowpulse.functions.json_text import STRICT, floats_as_text, floats_restored, is_one_object
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("data", T.ArrayType(T.StringType())),
@@ -67,7 +67,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds ``_page`` (parsed body) and ``page_ok`` (a complete object with an array ``data``)."""
     is_object = is_one_object(F.col("body"))
     parsed = pages.withColumn(
-        "_page", F.from_json(F.col("body"), PAGE_SCHEMA, STRICT)
+        "_page", F.from_json(floats_as_text(F.col("body")), PAGE_SCHEMA, STRICT)
     )
     ok = is_object & F.col("_page").isNotNull() & F.col("_page._corrupt").isNull() & F.col("_page.data").isNotNull()
     return parsed.withColumn("page_ok", F.coalesce(ok, F.lit(False)))
@@ -90,7 +90,7 @@ def flatten_inventory_pages(pages: DataFrame) -> DataFrame:
     return with_site.select(
         "site_id", "site_name", "endpoint", "page_offset", "fetched_at",
         F.posexplode(F.col("_page.data")).alias("item_index", "item"),
-    ).select("site_id", "site_name", "endpoint", "page_offset", "fetched_at", F.col("item_index").cast("int"), "item")
+    ).select("site_id", "site_name", "endpoint", "page_offset", "fetched_at", F.col("item_index").cast("int"), floats_restored(F.col("item")).alias("item"))
 
 
 def parse_last_seen(text: F.Column) -> F.Column:
