@@ -57,6 +57,26 @@ def test_spreading_conserves_bytes_within_half_a_byte_per_slice(spark):
         assert abs(total - r[9]) <= n / 2
 
 
+def shuffled_rows(plan):
+    """Rows that an executed plan wrote to shuffles."""
+    written = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+@pytest.mark.parametrize("totals", [rollups.directed_totals_5m, rollups.conversation_totals_5m])
+def test_long_flows_are_shuffled_by_the_hour_not_by_the_bucket(spark, totals):
+    rows = [flow(t(0, 0, day=2), t(0, 0), t(0, 0, day=2), dst=f"93.184.216.{i}", b=288 * 7) for i in range(3)]
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = totals(flows_df(spark, rows), BucketWindow(t(0, 0), t(0, 0, day=2)))
+        assert [(r["bytes"], r["flows"]) for r in df.collect()] == [(7, 1)] * 3 * 288
+        assert shuffled_rows(df._jdf.queryExecution().executedPlan()) == 3 * 24
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def test_window_clips_an_epoch_start(spark):
     epoch = datetime(1970, 1, 1, tzinfo=UTC)
     rows = [flow(t(0, 10), epoch, t(0, 10), b=10**12)]
