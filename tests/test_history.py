@@ -1,5 +1,6 @@
 """Stored tables over time: versions, upkeep, expiry, compaction and reports that outlive the raw flows (made-up flows)."""
 
+import re
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -152,6 +153,21 @@ def test_finished_hours_read_no_flows(spark, stored_history):
     assert since and all("received_date=2026-03-1" in f for f in since)
 
 
+def test_totals_are_shuffled_once_on_their_way_to_storage(spark, tmp_path, monkeypatch):
+    history = FlowHistory(spark, str(tmp_path))
+    start = datetime(2026, 3, 1, tzinfo=UTC)
+    history.append_flows(flows_df(spark, [flow(start + timedelta(hours=h)) for h in range(50)]), start + timedelta(days=3))
+    plans = []
+
+    def replace(table, dates, rows, sort=(), spread=None, **_):
+        dealt = spread(rows) if spread else rows.hint("rebalance", "bucket_start")
+        plans.append(dealt._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(VersionedTable, "replace", replace)
+    history.extend_rollups(["flow_rollup_5m", "flow_conversation_5m", "flow_rollup_1h", "flow_rollup_1d"])
+    assert [len(re.findall(r"\bExchange ", plan)) for plan in plans] == [1] * 4
+
+
 def test_compaction(spark, tmp_path):
     history = FlowHistory(spark, str(tmp_path))
     start = datetime(2026, 3, 1, tzinfo=UTC)
