@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowpulse.plans.tables import FLOW_SORT
 from flowpulse.plans.versions import VersionedTable
 
-FILE_BYTES = 256 * 1024 * 1024
+FILE_BYTES = 128 * 1024 * 1024
 # Look-ups of one device skip the row groups whose Bloom filters lack its address.
 ADDRESS_FILTERS = {f"parquet.bloom.filter.{name}#{column}": "true" for column in ("src_addr", "dst_addr") for name in ("enabled", "adaptive.enabled")}
 
@@ -16,8 +18,8 @@ ADDRESS_FILTERS = {f"parquet.bloom.filter.{name}#{column}": "true" for column in
 def compact(table: VersionedTable, time_column: str, sort: list[str], options: dict[str, str] | None = None, file_bytes: int = FILE_BYTES) -> list[str]:
     """Rewrite each date that has more files than its size needs; returns these dates.
 
-    A large date is cut into equal parts of the day, one file each, so that files keep to a time range.  All dates change in
-    one version, so readers meet either the small files or the merged ones; a second call finds nothing to do.
+    A large date is cut into equal parts of the day, one file and one task each, so that files keep to a time range.  All dates
+    change in one version, so readers meet either the small files or the merged ones; a second call finds nothing to do.
     """
     sizes = table.file_sizes()
     wanted = {date: max(1, -(-sum(found) // file_bytes)) for date, found in sizes.items()}
@@ -25,10 +27,15 @@ def compact(table: VersionedTable, time_column: str, sort: list[str], options: d
     if not crowded:
         return []
 
+    first = dict(zip(crowded, accumulate((wanted[date] for date in crowded), initial=0)))
+
     def spread(rows: DataFrame) -> DataFrame:
-        parts = F.element_at(F.create_map(*[F.lit(x) for date in crowded for x in (date, wanted[date])]), F.col(table.partition).cast("string"))
+        def of_date(numbers: dict[str, int]) -> F.Column:
+            return F.element_at(F.create_map(*[F.lit(x) for date in crowded for x in (date, numbers[date])]), F.col(table.partition).cast("string"))
+
         second = F.pmod(F.unix_seconds(time_column), F.lit(86_400))
-        return rows.repartition(sum(wanted[date] for date in crowded), table.partition, F.floor(second * parts / 86_400))
+        part = of_date(first) + F.floor(second * of_date(wanted) / 86_400)
+        return rows.repartitionById(sum(wanted[date] for date in crowded), part.cast("int"))
 
     table.replace(crowded, table.read(dates=crowded).drop(table.partition), sort, spread, options)
     return crowded

@@ -183,6 +183,22 @@ def test_compaction(spark, tmp_path):
     assert compact(history.flows, "received_at", FLOW_SORT) == [] and history.flows._newest()[0] == version
 
 
+def test_compaction_writes_each_file_in_a_task_of_its_own(spark, tmp_path):
+    table = FlowHistory(spark, str(tmp_path)).flows
+    start = datetime(2026, 3, 1, tzinfo=UTC)
+    for half in (0, 12):
+        table.append(flows_df(spark, [flow(start + timedelta(days=d, hours=half)) for d in range(12)]), FLOW_SORT)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # of partitions as small as these
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        assert len(compact(table, "received_at", FLOW_SORT)) == 12
+    finally:
+        spark.conf.set(merging, before)
+    tasks = [re.search(r"part-(\d+)", path).group(1) for path in table.read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 12
+
+
 def rows_scanned(df) -> int:
     """Rows that the Parquet scan of ``df`` hands on, after it skipped row groups."""
     df.collect()
