@@ -196,9 +196,9 @@ def test_heavy_plans_shuffle_the_fact_table_once(spark):
         df.write.format("noop").mode("overwrite").save()
         return df._jdf.queryExecution().executedPlan().toString()
 
-    # rollups: one hash exchange on the rollup key (dimensions are broadcast)
+    # rollups: one exchange of flows by hour and rollup key, none of their slices (dimensions are broadcast)
     r5 = plan(report_tables(spark, root).r5)
-    assert r5.count("hashpartitioning(bucket_start") == 1
+    assert r5.count("rangepartitioning(bucket_hour") == 1 and r5.count("hashpartitioning(bucket_start") == 0
     # the as-of join: flows meet the grouped answers without being shuffled or sorted
     dns = plan(jobs.flows_with_dns(spark, root))
     assert "hashpartitioning(src_addr" not in dns and "Window" not in dns
