@@ -26,7 +26,7 @@ from flowpulse.plans.settings import (
     ROLLUP_LOOKBACK_1D_DAYS, ROLLUP_LOOKBACK_1H_DAYS, ROLLUP_LOOKBACK_5M_HOURS, ReportPeriod, period_for,
 )
 from flowpulse.plans.storage import delete_path, new_run_folder, new_staging_folder
-from flowpulse.plans.tables import bucket_date, write_rollup
+from flowpulse.plans.tables import ROLLUP_FILES, bucket_date, write_rollup
 
 TABLES = ["flow_rollup_5m", "flow_conversation_5m", "flow_rollup_1h", "flow_rollup_1d"]
 BUCKET_SIZE = {"flow_rollup_5m": 300, "flow_conversation_5m": 300, "flow_rollup_1h": 3600, "flow_rollup_1d": 86400}
@@ -82,7 +82,7 @@ def replace_buckets(spark: SparkSession, path: str, name: str, fresh: DataFrame,
     staged = spark.read.parquet(staging).select(*columns)
     out = staged.withColumn("bucket_date", bucket_date(staged))
     (out.sortWithinPartitions("bucket_date", "bucket_start")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket_date").parquet(path))
+        .write.mode("overwrite").options(partitionOverwriteMode="dynamic", **ROLLUP_FILES).partitionBy("bucket_date").parquet(path))
     delete_path(spark, staging)
 
 

@@ -81,9 +81,10 @@ def recompute(stored: DataFrame, inv: DataFrame, name: str, grain: str, scope: D
     flows = reaching(stored, ranges, grain)
     if grain == "5m":
         touched = window.narrowed(ranges[0][0], ranges[-1][1])
-        rows = rollups.rollup_5m(flows, inv, touched, scope) if name == "flow_rollup_5m" else rollups.conversation_5m(flows, inv, touched, scope)
+        tasks = rollups.tasks_for(rollups.count_slices(flows, touched))
+        rows = (rollups.rollup_5m if name == "flow_rollup_5m" else rollups.conversation_5m)(flows, inv, touched, scope, tasks)
     else:
-        rows = rollups.rollup_1h(flows, inv) if grain == "1h" else rollups.rollup_1d(flows, inv)
+        rows = (rollups.rollup_1h if grain == "1h" else rollups.rollup_1d)(flows, inv, rollups.tasks_for(flows.count()))
     return rows.join(scope, "bucket_start", "left_semi")
 
 

@@ -204,6 +204,34 @@ def test_heavy_plans_shuffle_the_fact_table_once(spark):
     assert "hashpartitioning(src_addr" not in dns and "Window" not in dns
 
 
+def test_streamed_rollups_are_added_up_by_tasks_of_bounded_size(spark, monkeypatch):
+    from flowpulse.streaming import rollups as streamed
+
+    monkeypatch.setattr(rollups, "ROWS_PER_TASK", 50)
+    t = report_tables(spark, data_root("sf0.001"))
+    most = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for grain, scope in streamed.touched_buckets(t.flows, t.window).items():
+        ranges = streamed.touched_ranges(scope, grain)
+        for name in streamed.GRAIN_TABLES[grain]:
+            fresh = streamed.recompute(t.flows, t.inv_current, name, grain, scope, ranges, t.window)
+            assert fresh.select(F.spark_partition_id()).distinct().count() > most, name
+
+
+def test_rollup_files_are_well_compressed(spark, tmp_path):
+    import pyarrow.dataset
+
+    write_rollup(report_tables(spark, data_root("sf0.001")).r1h, str(tmp_path / "rollup"))
+    for part in pyarrow.dataset.dataset(str(tmp_path / "rollup"), format="parquet").get_fragments():
+        assert part.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_slices_are_counted_from_the_times_of_flows(spark):
+    for scale in ("odd", "sf0.001"):
+        t = report_tables(spark, data_root(scale))
+        made = rollups.spread_flows(t.flows, t.window).count()
+        assert made <= rollups.count_slices(t.flows, t.window) <= made + t.flows.count()
+
+
 def test_dimension_joins_are_shuffled_above_the_broadcast_threshold(spark):
     from flowpulse.operators import enrich
 
