@@ -66,18 +66,25 @@ def exporter_series(flows: DataFrame, since, until, seconds: int = 30) -> DataFr
     return rows.groupBy("window_start").agg(F.count_distinct("sampler_address").alias("exporters")).orderBy("window_start")
 
 
+def _newest_bucket(rollup: DataFrame, *columns: str) -> DataFrame:
+    """The newest bucket and its sums, as one row (nulls for an empty rollup).
+
+    Every bucket is added up and the newest of these few sums taken, so that the rollup is computed once and not a second
+    time to look for the bucket.
+    """
+    buckets = rollup.groupBy("bucket_start").agg(*[F.sum(c).alias(c) for c in columns])
+    return buckets.agg(F.max(F.struct("bucket_start", *columns)).alias("newest")).select("newest.*")
+
+
 def latest_bucket_stats(r5: DataFrame, c5: DataFrame) -> DataFrame:
     """Bit rate and packet rate of the rollup's newest bucket and the summed
     conversation slices of the conversation table's newest bucket; 0 when empty."""
-    newest = r5.agg(F.max("bucket_start").alias("_b"))
-    stats = newest.join(r5, r5["bucket_start"] == newest["_b"], "left").agg(
-        F.max("_b").alias("bucket_start"),
-        (F.coalesce(F.sum("bytes"), F.lit(0)) * 8 / BUCKET_SECONDS).alias("bps"),
-        (F.coalesce(F.sum("packets"), F.lit(0)) / BUCKET_SECONDS).alias("pps"),
+    stats = _newest_bucket(r5, "bytes", "packets").select(
+        "bucket_start",
+        (F.coalesce("bytes", F.lit(0)) * 8 / BUCKET_SECONDS).alias("bps"),
+        (F.coalesce("packets", F.lit(0)) / BUCKET_SECONDS).alias("pps"),
     )
-    newest_c = c5.agg(F.max("bucket_start").alias("_cb"))
-    conv = newest_c.join(c5, c5["bucket_start"] == newest_c["_cb"], "left").agg(
-        F.coalesce(F.sum("flows"), F.lit(0)).cast("long").alias("conversation_flows"))
+    conv = _newest_bucket(c5, "flows").select(F.coalesce("flows", F.lit(0)).cast("long").alias("conversation_flows"))
     return stats.crossJoin(conv)
 
 

@@ -204,6 +204,12 @@ def test_heavy_plans_shuffle_the_fact_table_once(spark):
     assert "hashpartitioning(src_addr" not in dns and "Window" not in dns
 
 
+def test_the_newest_bucket_is_found_without_computing_the_rollups_twice(spark):
+    df = jobs.latest_bucket_stats(spark, data_root("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    assert df._jdf.queryExecution().executedPlan().toString().count("rangepartitioning(bucket_hour") == 2
+
+
 def test_streamed_rollups_are_added_up_by_tasks_of_bounded_size(spark, monkeypatch):
     from flowpulse.streaming import rollups as streamed
 
