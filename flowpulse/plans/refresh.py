@@ -127,10 +127,12 @@ def refresh_rollups(spark: SparkSession, flows: DataFrame, inv_current: DataFram
             # Exact overlap pre-filter: an interval ends at flow_end, or at
             # received_at + 1 s when it has no duration.
             source = flows.where((F.col("flow_end") > start) | (F.col("received_at") > start - F.expr("INTERVAL 1 SECOND")))
-            fresh = (rollups.rollup_5m if name == "flow_rollup_5m" else rollups.conversation_5m)(source, inv_current, window)
+            tasks = rollups.tasks_for(rollups.count_slices(source, window))
+            fresh = (rollups.rollup_5m if name == "flow_rollup_5m" else rollups.conversation_5m)(source, inv_current, window, tasks=tasks)
         else:
             source = flows.where(F.col("received_at") >= start)
-            fresh = (rollups.rollup_1h if name == "flow_rollup_1h" else rollups.rollup_1d)(source, inv_current)
+            tasks = rollups.tasks_for(source.count())
+            fresh = (rollups.rollup_1h if name == "flow_rollup_1h" else rollups.rollup_1d)(source, inv_current, tasks)
         if oldest is None:
             fresh = fresh.limit(0)
         replace_buckets(spark, f"{table_root}/{name}", name, fresh, scope_frame(spark, name, start_us, now_us))

@@ -210,6 +210,20 @@ def test_the_newest_bucket_is_found_without_computing_the_rollups_twice(spark):
     assert df._jdf.queryExecution().executedPlan().toString().count("rangepartitioning(bucket_hour") == 2
 
 
+def stored_parts(spark, path):
+    """Numbers of the tasks that wrote a stored table."""
+    files = spark.read.parquet(path).select(F.input_file_name().alias("file")).distinct()
+    return files.select(F.regexp_extract("file", r"part-(\d+)", 1)).distinct().count()
+
+
+def test_refreshed_rollups_are_added_up_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rollups, "ROWS_PER_TASK", 20)
+    t = report_tables(spark, data_root("sf0.001"))
+    refresh.refresh_rollups(spark, t.flows, t.inv_current, str(tmp_path), t.as_of)
+    most = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # what the session's setting alone would give
+    assert all(stored_parts(spark, f"{tmp_path}/{name}") > most for name in refresh.TABLES)
+
+
 def test_streamed_rollups_are_added_up_by_tasks_of_bounded_size(spark, monkeypatch):
     from flowpulse.streaming import rollups as streamed
 
