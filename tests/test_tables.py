@@ -210,6 +210,20 @@ def test_the_newest_bucket_is_found_without_computing_the_rollups_twice(spark):
     assert df._jdf.queryExecution().executedPlan().toString().count("rangepartitioning(bucket_hour") == 2
 
 
+def test_finished_conversations_are_not_shuffled_to_drop_copies(spark, monkeypatch):
+    monkeypatch.setattr(rollups, "ROWS_PER_TASK", 1000)
+    t = report_tables(spark, data_root("sf0.001"))
+    df = jobs.conversations_bidirectional(spark, data_root("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning(bucket_hour") == 1 and "hashpartitioning(bucket_start" not in plan
+    # rows stored twice count once, whether they lie together already or not
+    gathered = rollups.gathered_conversation_5m(t.flows, t.inv_current, t.window)
+    expected = sorted(map(tuple, t.c5.collect()))
+    for stored in (gathered, t.c5):
+        assert sorted(map(tuple, rollups.conversations_bidirectional(stored.unionByName(stored)).collect())) == expected
+
+
 def stored_parts(spark, path):
     """Numbers of the tasks that wrote a stored table."""
     files = spark.read.parquet(path).select(F.input_file_name().alias("file")).distinct()
